@@ -2,11 +2,53 @@
 
 Each statement runs over views named after the input tables (``txn_raw``,
 ``txn_documents``, ...).  The SQL lives beside the operator that computes the
-same result; this module only gathers it by query name.
+same result; this module composes the layers and gathers the statements by
+query name.
 """
 
 from __future__ import annotations
 
+from fraudlake import DEFAULT_RUN_TS
+from fraudlake.operators.daily import DAILY_FROM_NORMALIZED_SQL
+from fraudlake.operators.marts import (
+    FRAUD_ANALYSIS_FROM_LAYERS_SQL,
+    FRAUD_SEGMENTS_FROM_DAILY_SQL,
+    HIGH_RISK_USERS_FROM_USERS_SQL,
+    SUMMARY_WEIGHTED_FROM_LAYERS_SQL,
+    TRANSACTION_SUMMARY_FROM_DAILY_SQL,
+)
+from fraudlake.operators.normalize import NORMALIZED_FROM_STAGED_SQL
+from fraudlake.operators.staging import STAGED_TRANSACTIONS_SQL
+from fraudlake.operators.users import USERS_FROM_NORMALIZED_SQL
+
+
+def _layers_sql(final: str, run_ts: str = DEFAULT_RUN_TS) -> str:
+    """``final`` with the staged, normalized, daily and users layers as CTEs."""
+    sql = f"""
+with staged as ({STAGED_TRANSACTIONS_SQL}),
+normalized as ({NORMALIZED_FROM_STAGED_SQL}),
+daily as ({DAILY_FROM_NORMALIZED_SQL}),
+users as ({USERS_FROM_NORMALIZED_SQL})
+{final}
+"""
+    return sql.replace("{run_ts}", run_ts)
+
 
 def oracle_queries() -> dict[str, str]:
-    return {}
+    from fraudlake.operators import audits, dashboard, service
+
+    found = {
+        "build_staged": STAGED_TRANSACTIONS_SQL.replace("{run_ts}", DEFAULT_RUN_TS),
+        "build_normalized": _layers_sql("select * from normalized"),
+        "build_daily": _layers_sql("select * from daily"),
+        "build_user_profiles": _layers_sql("select * from users"),
+        "fraud_analysis": _layers_sql(FRAUD_ANALYSIS_FROM_LAYERS_SQL),
+        "fraud_segments": _layers_sql(FRAUD_SEGMENTS_FROM_DAILY_SQL),
+        "high_risk_users": _layers_sql(HIGH_RISK_USERS_FROM_USERS_SQL),
+        "transaction_summary": _layers_sql(TRANSACTION_SUMMARY_FROM_DAILY_SQL),
+        "summary_weighted": _layers_sql(SUMMARY_WEIGHTED_FROM_LAYERS_SQL),
+    }
+    for module in (dashboard, service, audits):
+        for name, sql in getattr(module, "ORACLES", {}).items():
+            found[name] = _layers_sql(sql)
+    return found
