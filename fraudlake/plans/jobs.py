@@ -12,11 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fraudlake import DEFAULT_RUN_TS
-from fraudlake.operators import marts
+from fraudlake.operators import audits, dashboard, marts, quality, service
 from fraudlake.plans.layers import Layers
 from fraudlake.session import configure, new_workspace
 from fraudlake.sources.store import TableStore
-from fraudlake.sources.tables import read_raw
+from fraudlake.sources.tables import read_documents, read_raw, table_path
+
+SCHEMA_DRIFT_CUTOFF = "2026-03-15 00:00:00"
 
 
 def _store(spark: SparkSession, job: str) -> TableStore:
@@ -78,3 +80,184 @@ def summary_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary mart with weighted means and the true user count."""
     layers = _layers(spark, data_dir, "summary_weighted")
     return marts.summary_weighted(layers.daily, layers.users)
+
+
+# -- dashboard, over the flat raw table as stored ----------------------------------------
+
+def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline counters: count, fraud count and percent with status, amount."""
+    configure(spark)
+    return dashboard.dashboard_kpis(read_raw(spark, data_dir))
+
+
+def count_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per exact event timestamp in the day before 2026-03-31."""
+    configure(spark)
+    return dashboard.count_over_time(read_raw(spark, data_dir))
+
+
+def hourly_transaction_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions, fraud and amount per hour of event time."""
+    configure(spark)
+    return dashboard.hourly_transaction_counts(read_raw(spark, data_dir))
+
+
+def count_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per stored transaction type."""
+    configure(spark)
+    return dashboard.count_by_type(read_raw(spark, data_dir))
+
+
+def fraud_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fraud rows per stored merchant category, largest first."""
+    configure(spark)
+    return dashboard.fraud_by_category(read_raw(spark, data_dir))
+
+
+def risk_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean stored risk score per merchant category, highest first."""
+    configure(spark)
+    return dashboard.risk_by_category(read_raw(spark, data_dir))
+
+
+def recent_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 newest flat rows."""
+    configure(spark)
+    return dashboard.recent_transactions(read_raw(spark, data_dir))
+
+
+def top_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 user ids with the most rows."""
+    configure(spark)
+    return dashboard.top_users(read_raw(spark, data_dir))
+
+
+# -- service, over the document collection -----------------------------------------------
+
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    configure(spark)
+    return read_documents(spark, table_path(data_dir, "txn_documents"))
+
+
+def api_transaction_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The service's overall statistics, exact."""
+    return service.transaction_stats(_documents(spark, data_dir))
+
+
+def approx_stats_unique_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The service's statistics with an estimated distinct-user count."""
+    return service.transaction_stats_approx(_documents(spark, data_dir))
+
+
+def api_recent_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 newest documents without their store id."""
+    return service.recent_documents(_documents(spark, data_dir))
+
+
+def validate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents breaking the record rules, with every reason."""
+    return service.document_violations(_documents(spark, data_dir))
+
+
+def extraction_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per arrival day, documents a half-hourly time-filtered extraction misses."""
+    return audits.extraction_gap_audit(_documents(spark, data_dir))
+
+
+# -- audits over the raw table and the layers --------------------------------------------
+
+def dropped_by_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows that lose staging's deduplication, with their winners."""
+    configure(spark)
+    return audits.dropped_by_dedup(read_raw(spark, data_dir), DEFAULT_RUN_TS)
+
+
+def rejected_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged rows that normalization drops, with reasons."""
+    return audits.rejected_transactions(_layers(spark, data_dir).staged)
+
+
+def json_blob_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing blobs, missing keys and non-numeric coordinates in raw JSON."""
+    configure(spark)
+    return audits.json_blob_errors(read_raw(spark, data_dir))
+
+
+def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """JSON keys added, removed or retyped across the 2026-03-15 load cutoff."""
+    configure(spark)
+    return audits.schema_drift(spark, read_raw(spark, data_dir), SCHEMA_DRIFT_CUTOFF)
+
+
+def freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per raw load, event-to-load lag and rows over the one-hour target."""
+    configure(spark)
+    return audits.freshness(read_raw(spark, data_dir))
+
+
+def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Totals of every layer, to reconcile them."""
+    layers = _layers(spark, data_dir, "layer_reconciliation")
+    return audits.layer_reconciliation(
+        layers.raw, layers.staged, layers.normalized, layers.daily, layers.users
+    )
+
+
+def daily_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily groups sharing a text merge key."""
+    return audits.daily_key_collisions(_layers(spark, data_dir).daily)
+
+
+def metric_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days whose transaction count is far from its trailing 7-day mean."""
+    return audits.metric_anomalies(_layers(spark, data_dir).daily)
+
+
+# -- checks -----------------------------------------------------------------------------
+
+def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged rows with a NULL in a required column."""
+    return quality.check_not_null(_layers(spark, data_dir).staged)
+
+
+def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trimmed transaction ids repeated in the raw table."""
+    configure(spark)
+    return quality.check_unique(read_raw(spark, data_dir))
+
+
+def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged currencies and types outside the accepted sets."""
+    return quality.check_accepted_values(_layers(spark, data_dir).staged)
+
+
+def check_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw negative amounts and out-of-range risk scores."""
+    configure(spark)
+    return quality.check_range(read_raw(spark, data_dir))
+
+
+def check_amount_signs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily groups with a negative amount measure."""
+    return quality.check_amount_signs(_layers(spark, data_dir).daily)
+
+
+def check_fraud_rate_bound(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily groups with a fraud rate above one."""
+    return quality.check_fraud_rate_bound(_layers(spark, data_dir).daily)
+
+
+def check_daily_fraud_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily groups whose stored fraud rate disagrees with their counts."""
+    return quality.check_daily_fraud_rate(_layers(spark, data_dir).daily)
+
+
+def check_user_fraud_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users whose stored fraud rate disagrees with their counts."""
+    return quality.check_user_fraud_rate(_layers(spark, data_dir).users)
+
+
+def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All 56 rules over every layer, without stopping."""
+    layers = _layers(spark, data_dir, "quality_report")
+    return quality.quality_report({name: layers.layer(name) for name in quality.LAYER_ORDER})

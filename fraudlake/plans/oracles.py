@@ -35,7 +35,7 @@ users as ({USERS_FROM_NORMALIZED_SQL})
 
 
 def oracle_queries() -> dict[str, str]:
-    from fraudlake.operators import audits, dashboard, service
+    from fraudlake.operators import audits, dashboard, quality, service
 
     found = {
         "build_staged": STAGED_TRANSACTIONS_SQL.replace("{run_ts}", DEFAULT_RUN_TS),
@@ -48,7 +48,7 @@ def oracle_queries() -> dict[str, str]:
         "transaction_summary": _layers_sql(TRANSACTION_SUMMARY_FROM_DAILY_SQL),
         "summary_weighted": _layers_sql(SUMMARY_WEIGHTED_FROM_LAYERS_SQL),
     }
-    for module in (dashboard, service, audits):
+    for module in (dashboard, service, audits, quality):
         for name, sql in getattr(module, "ORACLES", {}).items():
             found[name] = _layers_sql(sql)
     return found
