@@ -29,12 +29,13 @@ def keep_valid(staged: DataFrame) -> DataFrame:
     )
 
 
-def normalize(staged: DataFrame, loaded_at: Column) -> DataFrame:
+def normalize(staged: DataFrame, loaded_at: Column, carry: tuple[str, ...] = ()) -> DataFrame:
     """Valid staged rows with bands, event date and the given load time.
 
-    Extra columns of ``staged`` (such as ``source_id``) are dropped.
+    Extra columns of ``staged`` are dropped unless named in ``carry``.
     """
     return keep_valid(staged).select(
+        *carry,
         *[c for c in NORMALIZED_COLUMNS if c not in (
             "amount_category", "risk_category", "transaction_date", "loaded_at")],
         amount_category(F.col("amount")).alias("amount_category"),

@@ -10,15 +10,21 @@ shared checkpoint folder (see :mod:`fraudlake.session`).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fraudlake import DEFAULT_RUN_TS
 from fraudlake.operators import audits, dashboard, marts, quality, service
+from fraudlake.operators.daily import daily_transactions
+from fraudlake.operators.users import user_profiles
+from fraudlake.plans import incremental, ingest, replay
 from fraudlake.plans.layers import Layers
 from fraudlake.session import configure, new_workspace
 from fraudlake.sources.store import TableStore
-from fraudlake.sources.tables import read_documents, read_raw, table_path
+from fraudlake.sources import generate, lines
+from fraudlake.sources.tables import read_documents, read_raw, read_table, table_path
 
 SCHEMA_DRIFT_CUTOFF = "2026-03-15 00:00:00"
+GENERATOR_SEED = 42
 
 
 def _store(spark: SparkSession, job: str) -> TableStore:
@@ -261,3 +267,140 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """All 56 rules over every layer, without stopping."""
     layers = _layers(spark, data_dir, "quality_report")
     return quality.quality_report({name: layers.layer(name) for name in quality.LAYER_ORDER})
+
+
+# -- ingestion ----------------------------------------------------------------------------
+
+def ingest_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load new documents into the raw table; returns the appended rows."""
+    configure(spark)
+    root = new_workspace(spark, "ingest_documents")
+    docs = read_documents(spark, table_path(data_dir, "txn_documents"))
+    return ingest.ingest_documents(spark, docs, root, data_dir, DEFAULT_RUN_TS).appended
+
+
+def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offered, quarantined, inserted and skipped counts of one document load."""
+    configure(spark)
+    root = new_workspace(spark, "load_audit")
+    docs = read_documents(spark, table_path(data_dir, "txn_documents"))
+    return ingest.ingest_documents(spark, docs, root, data_dir, DEFAULT_RUN_TS).audit
+
+
+def read_document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parsed documents of the JSON-lines export; bad lines are quarantined."""
+    configure(spark)
+    store = _store(spark, "read_document_lines")
+    docs, bad = lines.read_document_lines(read_table(spark, data_dir, "doc_lines"))
+    store.write(bad, "bad_lines")
+    return docs
+
+
+def ingest_document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the JSON-lines export into the raw table; returns the appended rows."""
+    configure(spark)
+    root = new_workspace(spark, "ingest_document_lines")
+    export = read_table(spark, data_dir, "doc_lines")
+    return ingest.ingest_document_lines(spark, export, root, data_dir, DEFAULT_RUN_TS).appended
+
+
+def create_from_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents created from endpoint requests, appended to the collection."""
+    configure(spark)
+    root = new_workspace(spark, "create_from_requests")
+    created, _, _ = ingest.create_documents(
+        spark, read_table(spark, data_dir, "txn_requests"), root, data_dir)
+    return created
+
+
+def generate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As many synthetic documents as the collection holds distinct ids,
+    stamped up to an hour before its newest document."""
+    configure(spark)
+    docs = read_documents(spark, table_path(data_dir, "txn_documents"))
+    shape = docs.agg(F.countDistinct("doc_id").alias("n"), F.max("timestamp").alias("t")).first()
+    as_of = str(shape["t"] or DEFAULT_RUN_TS)
+    return generate.generate_transactions(spark, int(shape["n"]), GENERATOR_SEED, as_of)
+
+
+# -- incremental refreshes ------------------------------------------------------------------
+
+# The stored tables are built from raw rows created before the cutoff, with
+# the cutoff as their run time; the refresh then runs at the default run time.
+REFRESH_CUTOFF = "2026-03-20 00:00:00"
+
+
+def _stored_before_cutoff(spark: SparkSession, data_dir: str, job: str):
+    configure(spark)
+    store = _store(spark, job)
+    raw = read_raw(spark, data_dir)
+    before = Layers(raw.filter(F.col("created_at") < F.lit(REFRESH_CUTOFF).cast("timestamp_ntz")),
+                    REFRESH_CUTOFF, store)
+    return store, raw, before
+
+
+def refresh_daily_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily table after the historical high-water merge refresh."""
+    store, raw, before = _stored_before_cutoff(spark, data_dir, "refresh_daily_incremental")
+    stored = before.daily
+    normalized = Layers(raw, DEFAULT_RUN_TS).normalized
+    return store.write(incremental.refresh_daily_merge(stored, normalized), "daily",
+                       ["transaction_date"])
+
+
+def _normalized_with_loads(raw: DataFrame) -> DataFrame:
+    return incremental.normalized_with_load_times(
+        raw, DEFAULT_RUN_TS, [REFRESH_CUTOFF, DEFAULT_RUN_TS])
+
+
+def changed_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users whose stored profile a load makes stale."""
+    store, raw, before = _stored_before_cutoff(spark, data_dir, "changed_users")
+    return incremental.changed_users(before.users, _normalized_with_loads(raw))
+
+
+def refresh_users_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The user table after the historical changed-user merge refresh."""
+    store, raw, before = _stored_before_cutoff(spark, data_dir, "refresh_users_incremental")
+    refreshed = incremental.refresh_users_merge(before.users, _normalized_with_loads(raw))
+    return store.write(refreshed, "users")
+
+
+def refresh_affected(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily table after the late-data-safe refresh (users refreshed too)."""
+    configure(spark)
+    store = _store(spark, "refresh_affected")
+    raw = read_raw(spark, data_dir)
+    cutoff = F.lit(REFRESH_CUTOFF).cast("timestamp_ntz")
+    before = raw.filter(F.col("created_at") < cutoff)
+    normalized = store.write(
+        incremental.normalized_with_load_times(before, REFRESH_CUTOFF, [REFRESH_CUTOFF]),
+        "normalized", ["transaction_date"])
+    store.write(daily_transactions(normalized), "daily", ["transaction_date"])
+    store.write(user_profiles(normalized), "users")
+    tables = incremental.refresh_affected(
+        store, raw, raw.filter(F.col("created_at") >= cutoff), DEFAULT_RUN_TS,
+        [REFRESH_CUTOFF, DEFAULT_RUN_TS])
+    return tables["daily"]
+
+
+def replay_reference_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily table after the hourly merge ran at every hour of the loads."""
+    configure(spark)
+    store = _store(spark, "replay_reference_refresh")
+    return store.write(replay.replay_daily_merges(read_raw(spark, data_dir)), "daily",
+                       ["transaction_date"])
+
+
+def stale_daily_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily groups the hourly merge leaves missing, orphaned or stale."""
+    configure(spark)
+    store = _store(spark, "stale_daily_groups")
+    raw = read_raw(spark, data_dir)
+    stored = store.write(replay.replay_daily_merges(raw), "replayed_daily", ["transaction_date"])
+    return replay.stale_daily_groups(stored, Layers(raw, DEFAULT_RUN_TS, store).daily)
+
+
+def replay_extraction_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which half-hourly extraction run first loaded each document."""
+    return replay.replay_extraction_runs(_documents(spark, data_dir))

@@ -78,6 +78,12 @@ RAW_SCHEMA = T.StructType([
     T.StructField("created_at", T.TimestampNTZType()),
 ])
 
+# Rows a load could not fit into the raw table, with the reasons joined by ';'.
+QUARANTINE_SCHEMA = T.StructType(
+    [T.StructField("source_id", T.StringType()), T.StructField("reason", T.StringType())]
+    + [f for f in RAW_SCHEMA.fields if f.name != "source_id"]
+)
+
 # Length limits of the raw table's text columns, in characters.
 RAW_TEXT_LIMITS = {
     "transaction_id": 100,

@@ -115,3 +115,58 @@ class TableStore:
             fs, jpath = self._fs(f"{path}/{column}={value}")
             if fs.exists(jpath):
                 fs.delete(jpath, True)
+
+
+class AppendOnlyTable:
+    """An append-only Parquet table: seed datasets plus committed batch folders.
+
+    The seed paths (for example an existing raw table) are read, never
+    rewritten; each append writes one folder ``root/batch=<id>``.  A batch
+    counts once Spark's ``_SUCCESS`` marker is present, so a write cut short by
+    a failure is invisible and its batch can simply be written again.
+    Writing a batch id that already exists replaces that batch, which makes a
+    replayed streaming micro-batch idempotent.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema, seed_paths: tuple[str, ...] = ()):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+        self.seed_paths = tuple(seed_paths)
+
+    def _fs(self, path: str):
+        jpath = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        return jpath.getFileSystem(self.spark._jsc.hadoopConfiguration()), jpath
+
+    def batch_ids(self) -> list[str]:
+        fs, jpath = self._fs(self.root)
+        if not fs.exists(jpath):
+            return []
+        found = []
+        for status in fs.listStatus(jpath):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith("batch="):
+                mfs, marker = self._fs(f"{status.getPath().toString()}/{_SUCCESS}")
+                if mfs.exists(marker):
+                    found.append(name[len("batch="):])
+        return sorted(found)
+
+    def batch_path(self, batch_id: str) -> str:
+        return f"{self.root}/batch={batch_id}"
+
+    def read(self, exclude_batch: str | None = None) -> DataFrame:
+        paths = list(self.seed_paths) + [
+            self.batch_path(b) for b in self.batch_ids() if b != exclude_batch
+        ]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths).select(*self.schema.fieldNames())
+
+    def read_batch(self, batch_id: str) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(self.batch_path(batch_id)).select(
+            *self.schema.fieldNames())
+
+    def append(self, df: DataFrame, batch_id: str) -> DataFrame:
+        """Write ``df`` as batch ``batch_id`` (replacing it if present); returns it read back."""
+        df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(self.batch_path(batch_id))
+        return self.read_batch(batch_id)
