@@ -32,7 +32,7 @@ from fraudlake.operators.daily import daily_transactions
 from fraudlake.operators.normalize import normalize
 from fraudlake.operators.staging import latest_per_key, staged_versions
 from fraudlake.operators.users import user_profiles
-from fraudlake.schemas import DAILY_KEY, NORMALIZED_COLUMNS
+from fraudlake.schemas import DAILY_KEY, NORMALIZED_COLUMNS, NORMALIZED_SCHEMA
 from fraudlake.sources.store import TableStore
 
 
@@ -114,10 +114,10 @@ def touched_transactions(new_raw: DataFrame) -> DataFrame:
 
 def refresh_normalized(normalized_before: DataFrame, raw_all: DataFrame, new_raw: DataFrame,
                        run_ts: str, cutoffs: list[str]) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(normalized after the load, old versions of touched rows, new versions).
+    """(touched ids, old versions of touched rows, new versions).
 
     Only the touched transactions are deduplicated again, over all their raw
-    versions; every other normalized row is kept as it was.
+    versions; every other normalized row stays as it is.
     """
     touched = touched_transactions(new_raw)
     versions = staged_versions(raw_all, run_ts, carry=("created_at",)).join(
@@ -125,45 +125,67 @@ def refresh_normalized(normalized_before: DataFrame, raw_all: DataFrame, new_raw
     new_rows = normalize(latest_per_key(versions),
                          loaded_at_by_cutoffs(F.col("created_at"), cutoffs))
     old_rows = normalized_before.join(touched, "transaction_id", "left_semi")
-    after = normalized_before.join(touched, "transaction_id", "left_anti").unionByName(
-        new_rows.select(*NORMALIZED_COLUMNS))
-    return after, old_rows, new_rows
+    return touched, old_rows, new_rows.select(*NORMALIZED_COLUMNS)
 
 
 def affected_values(old_rows: DataFrame, new_rows: DataFrame, column: str) -> DataFrame:
     return old_rows.select(column).unionByName(new_rows.select(column)).distinct()
 
 
+def _replace_dates(store: TableStore, name: str, rebuilt: DataFrame, dates: list) -> DataFrame:
+    """Overwrite the date partitions of ``name`` present in ``rebuilt`` and drop
+    the other ``dates`` (left without rows).  ``rebuilt`` is checkpointed first
+    because it may read the very partitions being replaced."""
+    rebuilt = rebuilt.checkpoint(eager=True)
+    store.overwrite_partitions(rebuilt, name, ["transaction_date"])
+    kept = {r["transaction_date"] for r in rebuilt.select("transaction_date").distinct().collect()}
+    store.drop_partitions(name, "transaction_date", [d.isoformat() for d in dates if d not in kept])
+    return store.read(name)
+
+
+def empty_tables(store: TableStore) -> None:
+    """Create empty normalized, daily and user tables for a first refresh."""
+    spark = store.spark
+    empty = spark.createDataFrame([], NORMALIZED_SCHEMA)
+    if not store.exists("normalized"):
+        store.write(empty, "normalized", ["transaction_date"])
+    if not store.exists("daily"):
+        store.write(daily_transactions(empty), "daily", ["transaction_date"])
+    if not store.exists("users"):
+        store.write(user_profiles(empty), "users")
+
+
 def refresh_affected(store: TableStore, raw_all: DataFrame, new_raw: DataFrame, run_ts: str,
                      cutoffs: list[str]) -> dict[str, DataFrame]:
     """Refresh the stored normalized, daily and user tables for one new load.
 
-    Daily: every date that gained or lost a normalized row is rebuilt from
-    the refreshed normalized rows of that date and its partition replaced;
-    a date left without rows has its partition dropped.  Users: every user
-    that gained or lost a row is recomputed; users left without rows vanish.
+    Normalized and daily: every date that gained or lost a normalized row has
+    its partition rebuilt and replaced; a date left without rows has its
+    partition dropped; other partitions are not touched.  Users: every user
+    that gained or lost a row is recomputed from all of the user's rows, and
+    users left without rows vanish.
     """
-    normalized_before = store.read("normalized")
-    after, old_rows, new_rows = refresh_normalized(
+    empty_tables(store)
+    normalized_before = store.read("normalized", NORMALIZED_SCHEMA)
+    touched, old_rows, new_rows = refresh_normalized(
         normalized_before, raw_all, new_raw, run_ts, cutoffs)
-    normalized = store.write(after, "normalized", ["transaction_date"])
+    new_rows = new_rows.checkpoint(eager=True)
+    old_rows = old_rows.checkpoint(eager=True)
 
     # Affected dates are bounded by the calendar, so they are resolved to a
-    # literal list and prune the date partitions of the normalized table.
+    # literal list and prune the date partitions at the scan.
     dates = [r["transaction_date"] for r in
              affected_values(old_rows, new_rows, "transaction_date").collect()]
-    daily_new = daily_transactions(normalized.filter(F.col("transaction_date").isin(dates)))
-    daily_new = daily_new.checkpoint(eager=True)
-    store.overwrite_partitions(daily_new, "daily", ["transaction_date"])
-    kept_dates = {r["transaction_date"] for r in
-                  daily_new.select("transaction_date").distinct().collect()}
-    emptied = [d.isoformat() for d in dates if d not in kept_dates]
-    store.drop_partitions("daily", "transaction_date", emptied)
+    in_dates = F.col("transaction_date").isin(dates)
+    rebuilt = normalized_before.filter(in_dates).join(
+        touched, "transaction_id", "left_anti").unionByName(new_rows)
+    normalized = _replace_dates(store, "normalized", rebuilt, dates)
+    daily = _replace_dates(
+        store, "daily", daily_transactions(normalized.filter(in_dates)), dates)
 
     users_touched = affected_values(old_rows, new_rows, "user_id")
     recomputed = user_profiles(normalized.join(users_touched, "user_id", "left_semi"))
-    users_before = store.read("users")
-    users_after = users_before.join(users_touched, "user_id", "left_anti").unionByName(
+    users_after = store.read("users").join(users_touched, "user_id", "left_anti").unionByName(
         recomputed, allowMissingColumns=True)
     users = store.write(users_after, "users")
-    return {"normalized": normalized, "daily": store.read("daily"), "users": users}
+    return {"normalized": normalized, "daily": daily, "users": users}

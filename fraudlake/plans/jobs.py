@@ -19,7 +19,9 @@ from fraudlake.operators.users import user_profiles
 from fraudlake.plans import incremental, ingest, replay
 from fraudlake.plans.layers import Layers
 from fraudlake.session import configure, new_workspace
-from fraudlake.sources.store import TableStore
+from fraudlake.schemas import DOCUMENT_SCHEMA, RAW_SCHEMA
+from fraudlake.sources.store import AppendOnlyTable, TableStore
+from fraudlake.streaming import jobs as streams
 from fraudlake.sources import generate, lines
 from fraudlake.sources.tables import read_documents, read_raw, read_table, table_path
 
@@ -404,3 +406,53 @@ def stale_daily_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_extraction_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which half-hourly extraction run first loaded each document."""
     return replay.replay_extraction_runs(_documents(spark, data_dir))
+
+
+# -- streaming ---------------------------------------------------------------------------
+
+def _table_stream(spark: SparkSession, data_dir: str, name: str):
+    """A file stream over one input dataset of the data folder."""
+    schema = DOCUMENT_SCHEMA if name == "txn_documents" else RAW_SCHEMA
+    return streams.file_stream(spark, f"{table_path(data_dir, name)}*", schema, base_path=data_dir)
+
+
+def stream_ingest_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows appended by continuously ingesting the document stream."""
+    configure(spark)
+    root = new_workspace(spark, "stream_ingest_documents")
+    raw = ingest.raw_table(spark, root, data_dir)
+    streams.stream_ingest_documents(
+        _table_stream(spark, data_dir, "txn_documents"), raw,
+        ingest.quarantine_table(spark, root), f"{root}/_checkpoint")
+    return raw.read_appended()
+
+
+def stream_refresh_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fraud mart kept current while raw loads stream in."""
+    configure(spark)
+    root = new_workspace(spark, "stream_refresh_marts")
+    store = TableStore(spark, f"{root}/tables")
+    raw = ingest.raw_table(spark, root, None)
+    streams.stream_refresh_marts(_table_stream(spark, data_dir, "txn_raw"), raw, store,
+                                 f"{root}/_checkpoint")
+    return store.read("fraud_analysis")
+
+
+def stream_window_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly event-time dashboard counters over the streaming raw table."""
+    configure(spark)
+    root = new_workspace(spark, "stream_window_kpis")
+    sink = AppendOnlyTable(spark, f"{root}/windows", streams.WINDOW_KPI_SCHEMA)
+    streams.stream_window_kpis(_table_stream(spark, data_dir, "txn_raw"), sink,
+                               f"{root}/_checkpoint")
+    return streams.latest_windows(sink)
+
+
+def stream_transaction_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The service statistics kept current over the document stream."""
+    configure(spark)
+    root = new_workspace(spark, "stream_transaction_stats")
+    state = streams.RunningStats(spark, root)
+    streams.stream_transaction_stats(_table_stream(spark, data_dir, "txn_documents"), state,
+                                     f"{root}/_checkpoint")
+    return state.current()

@@ -168,3 +168,37 @@ STATS_COLUMNS = [
     "total_transactions", "fraud_transactions", "fraud_rate", "total_amount", "avg_amount",
     "unique_users",
 ]
+
+
+# Types of the normalized layer, for creating it empty.
+NORMALIZED_SCHEMA = T.StructType([
+    T.StructField("transaction_id", T.StringType()),
+    T.StructField("user_id", T.StringType()),
+    T.StructField("amount", T.DecimalType(15, 2)),
+    T.StructField("currency", T.StringType()),
+    T.StructField("transaction_type", T.StringType()),
+    T.StructField("merchant_category", T.StringType()),
+    T.StructField("merchant_name", T.StringType()),
+    T.StructField("country", T.StringType()),
+    T.StructField("city", T.StringType()),
+    T.StructField("latitude", T.DecimalType(9, 6)),
+    T.StructField("longitude", T.DecimalType(9, 6)),
+    T.StructField("device_type", T.StringType()),
+    T.StructField("os", T.StringType()),
+    T.StructField("ip_address", T.StringType()),
+    T.StructField("is_fraud", T.BooleanType()),
+    T.StructField("risk_score", T.DecimalType(5, 3)),
+    T.StructField("transaction_timestamp", T.TimestampNTZType()),
+    T.StructField("transaction_epoch", T.DecimalType(18, 6)),
+    T.StructField("transaction_hour", T.IntegerType()),
+    T.StructField("transaction_day_of_week", T.IntegerType()),
+    T.StructField("session_id", T.StringType()),
+    T.StructField("user_agent", T.StringType()),
+    T.StructField("is_valid_transaction_id", T.BooleanType()),
+    T.StructField("is_valid_user_id", T.BooleanType()),
+    T.StructField("is_valid_amount", T.BooleanType()),
+    T.StructField("amount_category", T.StringType()),
+    T.StructField("risk_category", T.StringType()),
+    T.StructField("transaction_date", T.DateType()),
+    T.StructField("loaded_at", T.TimestampNTZType()),
+])

@@ -12,9 +12,13 @@ with dynamic partition overwrite.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 _SUCCESS = "_SUCCESS"
+_SCHEMA_FILE = "_schema.json"
 
 
 class TableStore:
@@ -55,6 +59,29 @@ class TableStore:
             if s.isDirectory() and s.getPath().getName().startswith("v=")
         )
 
+    def _store_schema(self, name: str, schema: T.StructType) -> None:
+        fs, jpath = self._fs(f"{self.root}/{name}/{_SCHEMA_FILE}")
+        out = fs.create(jpath, True)
+        try:
+            out.write(bytearray(schema.json().encode("utf-8")))
+        finally:
+            out.close()
+
+    def _stored_schema(self, name: str) -> T.StructType | None:
+        fs, jpath = self._fs(f"{self.root}/{name}/{_SCHEMA_FILE}")
+        if not fs.exists(jpath):
+            return None
+        stream = fs.open(jpath)
+        try:
+            reader = self.spark._jvm.java.io.BufferedReader(
+                self.spark._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+            text = "".join(iter(reader.readLine, None))
+        finally:
+            stream.close()
+        schema = T.StructType.fromJson(json.loads(text))
+        self._schemas[name] = schema
+        return schema
+
     # -- public API ----------------------------------------------------------
     def exists(self, name: str) -> bool:
         return bool(self._versions(name))
@@ -69,7 +96,7 @@ class TableStore:
         path = self.current_path(name)
         if path is None:
             raise FileNotFoundError(f"table {name!r} has no version under {self.root}")
-        schema = schema or self._schemas.get(name)
+        schema = schema or self._schemas.get(name) or self._stored_schema(name)
         if schema is None:
             return self.spark.read.parquet(path)
         return self.spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
@@ -88,6 +115,7 @@ class TableStore:
         else:
             df.write.mode("errorifexists").parquet(path)
         self._schemas[name] = df.schema
+        self._store_schema(name, df.schema)
         return self.read(name)
 
     def overwrite_partitions(self, df: DataFrame, name: str, partition_by: list[str]) -> None:
@@ -162,6 +190,13 @@ class AppendOnlyTable:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths).select(*self.schema.fieldNames())
 
+    def read_appended(self) -> DataFrame:
+        """Only the rows appended in batches, without the seed datasets."""
+        paths = [self.batch_path(b) for b in self.batch_ids()]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths).select(*self.schema.fieldNames())
+
     def read_batch(self, batch_id: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self.batch_path(batch_id)).select(
             *self.schema.fieldNames())
