@@ -9,20 +9,22 @@ shared checkpoint folder (see :mod:`fraudlake.session`).
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudlake import DEFAULT_RUN_TS
-from fraudlake.operators import audits, dashboard, marts, quality, service
+from fraudlake.operators import approx, audits, dashboard, marts, quality, scoring, service
 from fraudlake.operators.daily import daily_transactions
 from fraudlake.operators.users import user_profiles
-from fraudlake.plans import incremental, ingest, replay
+from fraudlake.plans import history as history_plan
+from fraudlake.plans import incremental, ingest, pipeline, replay
 from fraudlake.plans.layers import Layers
 from fraudlake.session import configure, new_workspace
 from fraudlake.schemas import DOCUMENT_SCHEMA, RAW_SCHEMA
 from fraudlake.sources.store import AppendOnlyTable, TableStore
 from fraudlake.streaming import jobs as streams
-from fraudlake.sources import generate, lines
+from fraudlake.sources import generate, lines, relational
 from fraudlake.sources.tables import read_documents, read_raw, read_table, table_path
 
 SCHEMA_DRIFT_CUTOFF = "2026-03-15 00:00:00"
@@ -456,3 +458,71 @@ def stream_transaction_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     streams.stream_transaction_stats(_table_stream(spark, data_dir, "txn_documents"), state,
                                      f"{root}/_checkpoint")
     return state.current()
+
+
+# -- approximate measures, history and the gated runs -----------------------------------------
+
+def approx_daily_distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct users per day."""
+    return approx.approx_daily_distinct_users(_layers(spark, data_dir).normalized)
+
+
+def approx_daily_median(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median amount per day."""
+    return approx.approx_daily_median(_layers(spark, data_dir).normalized)
+
+
+# Daily quality snapshots over the month of loads.
+HISTORY_FIRST = "2026-03-02 00:00:00"
+HISTORY_LAST = "2026-04-01 00:00:00"
+
+
+def quality_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rule pass rate per daily snapshot and layer, stored as a history table."""
+    configure(spark)
+    store = _store(spark, "quality_history")
+    history = history_plan.quality_history(spark, read_raw(spark, data_dir),
+                                           HISTORY_FIRST, HISTORY_LAST)
+    return store.write(history, "quality_history", ["run_date"])
+
+
+def run_transform(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and check every layer in order, stopping at a failing error rule."""
+    configure(spark)
+    report, _ = pipeline.run_transform(spark, read_raw(spark, data_dir),
+                                       _store(spark, "run_transform"), DEFAULT_RUN_TS)
+    return report
+
+
+def end_to_end_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents to marts: load, rebuild and check every layer, publish the marts."""
+    configure(spark)
+    root = new_workspace(spark, "end_to_end_refresh")
+    docs = read_documents(spark, table_path(data_dir, "txn_documents"))
+    return pipeline.end_to_end_refresh(spark, docs, root, data_dir, DEFAULT_RUN_TS)
+
+
+# -- model and relational export ----------------------------------------------------------------
+
+def fraud_scoring_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learned fraud probabilities for transactions dated from the split date on."""
+    configure(spark)
+    root = new_workspace(spark, "fraud_scoring_model")
+    normalized = Layers(read_raw(spark, data_dir), DEFAULT_RUN_TS,
+                        TableStore(spark, root)).normalized
+    model = scoring.train(normalized)
+    model.write().overwrite().save(f"{root}/model")
+    return scoring.score(PipelineModel.load(f"{root}/model"), normalized)
+
+
+def export_marts_relational(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both marts written to a relational store; the fraud mart read back.
+
+    The store here is an embedded database inside this Spark process, in the
+    job's folder; pass a server URL to :func:`relational.roundtrip` to publish
+    to a shared database.
+    """
+    layers = _layers(spark, data_dir, "export_marts_relational")
+    url = f"jdbc:derby:{new_workspace(spark, 'export_marts_relational')}/marts;create=true"
+    relational.roundtrip(layers.summary, url, "TRANSACTION_SUMMARY")
+    return relational.roundtrip(layers.fraud_analysis, url, "FRAUD_ANALYSIS")
