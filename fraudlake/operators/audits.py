@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fraudlake.functions import (
-    decimal_lit,
     floor_to_minutes,
     seconds_between,
     strip_spaces,

@@ -19,7 +19,7 @@ from fraudlake.operators.daily import daily_transactions
 from fraudlake.operators.users import user_profiles
 from fraudlake.plans import history as history_plan
 from fraudlake.plans import incremental, ingest, pipeline, replay
-from fraudlake.plans.layers import Layers
+from fraudlake.plans.layers import DEFAULT_PUBLISHED, Layers
 from fraudlake.session import configure, new_workspace
 from fraudlake.schemas import DOCUMENT_SCHEMA, RAW_SCHEMA
 from fraudlake.sources.store import AppendOnlyTable, TableStore
@@ -36,17 +36,17 @@ def _store(spark: SparkSession, job: str) -> TableStore:
 
 
 def _layers(spark: SparkSession, data_dir: str, job: str | None = None,
-            run_ts: str = DEFAULT_RUN_TS) -> Layers:
+            run_ts: str = DEFAULT_RUN_TS, publish=DEFAULT_PUBLISHED) -> Layers:
     configure(spark)
     store = _store(spark, job) if job else None
-    return Layers(read_raw(spark, data_dir), run_ts, store)
+    return Layers(read_raw(spark, data_dir), run_ts, store, publish=publish)
 
 
 # -- layers ---------------------------------------------------------------------
 
 def build_staged(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged layer over ``txn_raw``, published for later layers."""
-    return _layers(spark, data_dir, "build_staged").staged
+    return _layers(spark, data_dir, "build_staged", publish=frozenset({"staged"})).staged
 
 
 def build_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -388,10 +388,10 @@ def refresh_affected(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables["daily"]
 
 
-def replay_reference_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def replay_hourly_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily table after the hourly merge ran at every hour of the loads."""
     configure(spark)
-    store = _store(spark, "replay_reference_refresh")
+    store = _store(spark, "replay_hourly_merge")
     return store.write(replay.replay_daily_merges(read_raw(spark, data_dir)), "daily",
                        ["transaction_date"])
 

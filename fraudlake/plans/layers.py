@@ -38,6 +38,14 @@ LAYER_PARTITIONS = {
 }
 
 
+# Layers written by default: the normalized layer feeds both warehouse
+# aggregations and the warehouse tables feed the marts.  The staged layer is
+# as large as the raw table and has a single consumer, so it stays a lazy
+# view unless asked for.
+DEFAULT_PUBLISHED = frozenset({"normalized", "daily", "users", "fraud_analysis", "summary"})
+ALL_LAYERS = frozenset(LAYER_PARTITIONS)
+
+
 class Layers:
     """Lazily built layers over one raw table and one run time."""
 
@@ -48,15 +56,17 @@ class Layers:
         store: TableStore | None = None,
         fraud_threshold: float = DEFAULT_FRAUD_THRESHOLD,
         risk_threshold: float = DEFAULT_RISK_THRESHOLD,
+        publish: frozenset[str] = DEFAULT_PUBLISHED,
     ):
         self.raw = raw
         self.run_ts = run_ts
         self.store = store
         self.fraud_threshold = fraud_threshold
         self.risk_threshold = risk_threshold
+        self.publish = publish
 
     def _publish(self, df: DataFrame, name: str) -> DataFrame:
-        if self.store is None:
+        if self.store is None or name not in self.publish:
             return df
         return self.store.write(df, name, LAYER_PARTITIONS.get(name))
 

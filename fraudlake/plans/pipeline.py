@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from fraudlake.operators.quality import all_rules, evaluate_layer, with_status
 from fraudlake.plans.ingest import ingest_documents, raw_table
-from fraudlake.plans.layers import Layers
+from fraudlake.plans.layers import ALL_LAYERS, Layers
 from fraudlake.sources.store import TableStore
 
 # Stages in build order and the layers each one writes.  The raw table's own
@@ -52,7 +52,7 @@ def stage_report(layers: Layers, names: list[str]) -> DataFrame:
 def run_transform(spark: SparkSession, raw: DataFrame, store: TableStore, run_ts: str
                   ) -> tuple[DataFrame, Layers]:
     """Build, write and check every stage in order; returns the rule report."""
-    layers = Layers(raw, run_ts, store)
+    layers = Layers(raw, run_ts, store, publish=ALL_LAYERS)
     evaluated: list[DataFrame] = []
     for _, names in STAGES:
         for name in names:

@@ -170,3 +170,22 @@ def replay_extraction_runs(docs: DataFrame, first_run: str = EXTRACT_FIRST_RUN,
                 & (F.col("timestamp") >= F.col("loaded_by") - window))
         .select("doc_id", "timestamp", "arrival", "loaded_by")
     )
+
+
+# DuckDB statement over ``txn_documents`` for the half-hourly extraction replay.
+EXTRACTION_REPLAY_SQL = """
+with docs as (
+    select distinct on (doc_id) doc_id, timestamp,
+        make_timestamp(cast(('0x' || substr(doc_id, 1, 8)) as bigint) * 1000000) as arrival
+    from txn_documents
+),
+runs as (
+    select *, greatest(timestamp '2026-03-01 00:30:00',
+        case when time_bucket(interval 30 minute, arrival) = arrival then arrival
+             else time_bucket(interval 30 minute, arrival) + interval 30 minute end) as loaded_by
+    from docs
+)
+select doc_id, timestamp, arrival, loaded_by from runs
+where loaded_by <= (select max(loaded_by) from runs)
+  and timestamp is not null and timestamp >= loaded_by - interval 30 minute
+"""

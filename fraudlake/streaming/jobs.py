@@ -239,3 +239,17 @@ class RunningStats:
 def stream_transaction_stats(documents: DataFrame, state: RunningStats, checkpoint: str
                              ) -> StreamingQuery:
     return _run(documents, state.update, checkpoint, "transaction_stats")
+
+
+# DuckDB statement over ``txn_raw`` giving the windows of one micro-batch that
+# holds every row (nothing is late then), used to cross-check the plan.
+WINDOW_KPIS_ONE_BATCH_SQL = """
+select date_trunc('hour', timestamp) as window_start,
+    date_trunc('hour', timestamp) + interval 1 hour as window_end,
+    count(*) as total_count,
+    count(*) filter (where is_fraud) as fraud_count,
+    cast(coalesce(round(cast(count(*) filter (where is_fraud) as decimal(20,0)) * 100
+        / count(*), 2), 0) as decimal(7,2)) as fraud_percent,
+    cast(coalesce(sum(amount), 0) as decimal(25,2)) as total_amount
+from txn_raw where timestamp is not null group by 1
+"""

@@ -1,4 +1,4 @@
-"""The layer and mart jobs agree with their DuckDB statements."""
+"""Jobs agree with the DuckDB statements that state their results."""
 
 from __future__ import annotations
 
@@ -8,26 +8,25 @@ from fraudlake.plans import jobs
 from fraudlake.plans.oracles import oracle_queries
 from tests.oracle import assert_same_rows
 
-CORE = [
-    "build_staged",
-    "build_normalized",
-    "build_daily",
-    "build_user_profiles",
-    "fraud_analysis",
-    "fraud_segments",
-    "high_risk_users",
-    "transaction_summary",
-    "summary_weighted",
-]
-
-
-@pytest.mark.parametrize("name", CORE)
-def test_core_matches_sql(spark, small_dir, name):
-    df = getattr(jobs, name)(spark, small_dir)
-    assert_same_rows(df, small_dir, oracle_queries()[name])
-
-
-@pytest.mark.parametrize("name", ["build_daily", "build_user_profiles", "fraud_analysis"])
-def test_core_matches_sql_on_odd_rows(spark, odd_dir, name):
-    df = getattr(jobs, name)(spark, odd_dir)
-    assert_same_rows(df, odd_dir, oracle_queries()[name])
+ORACLES = oracle_queries()
+
+# Job function for each statement whose name differs from the job's.
+JOB_FOR = {"replay_reference_refresh": "replay_hourly_merge"}
+
+
+def _job(name):
+    return getattr(jobs, JOB_FOR.get(name, name))
+
+
+@pytest.mark.parametrize("name", sorted(ORACLES))
+def test_job_matches_sql(spark, small_dir, name):
+    assert_same_rows(_job(name)(spark, small_dir), small_dir, ORACLES[name])
+
+
+@pytest.mark.parametrize("name", [
+    "build_daily", "build_user_profiles", "fraud_analysis", "transaction_summary",
+    "dropped_by_dedup", "json_blob_errors", "validate_documents", "api_transaction_stats",
+    "refresh_affected",
+])
+def test_job_matches_sql_on_odd_rows(spark, odd_dir, name):
+    assert_same_rows(_job(name)(spark, odd_dir), odd_dir, ORACLES[name])
