@@ -96,9 +96,30 @@ def split_misfits(conformed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return fits, misfits
 
 
+def key_range_filter(batch: DataFrame, key: str) -> Column | None:
+    """A filter keeping only keys within the batch's smallest and largest key.
+
+    Store ids begin with their arrival time, so a batch covers a narrow id
+    range; on a table appended in arrival order the range filter is pushed
+    into the Parquet scan and row-group statistics skip everything else.
+    Returns None for an empty batch.
+    """
+    bounds = batch.agg(F.min(key).alias("lo"), F.max(key).alias("hi")).first()
+    if bounds is None or bounds["lo"] is None:
+        return None
+    return F.col(key).between(F.lit(bounds["lo"]), F.lit(bounds["hi"]))
+
+
 def new_rows(batch: DataFrame, target: DataFrame, key: str = "source_id") -> DataFrame:
-    """Batch rows whose key the target lacks; repeats inside the batch collapse."""
-    return batch.dropDuplicates([key]).join(target.select(key), key, "left_anti")
+    """Batch rows whose key the target lacks; repeats inside the batch collapse.
+
+    Only target keys inside the batch's key range can match, so the anti join
+    reads just those.
+    """
+    in_range = key_range_filter(batch, key)
+    if in_range is None:
+        return batch.dropDuplicates([key])
+    return batch.dropDuplicates([key]).join(target.select(key).filter(in_range), key, "left_anti")
 
 
 @dataclass
