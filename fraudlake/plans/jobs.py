@@ -14,7 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudlake import DEFAULT_RUN_TS
-from fraudlake.operators import approx, audits, dashboard, marts, quality, scoring, service
+from fraudlake.operators import (
+    approx,
+    audits,
+    breakdowns,
+    dashboard,
+    marts,
+    quality,
+    scoring,
+    service,
+)
 from fraudlake.operators.daily import daily_transactions
 from fraudlake.operators.users import user_profiles
 from fraudlake.plans import history as history_plan
@@ -526,3 +535,15 @@ def export_marts_relational(spark: SparkSession, data_dir: str) -> DataFrame:
     url = f"jdbc:derby:{new_workspace(spark, 'export_marts_relational')}/marts;create=true"
     relational.roundtrip(layers.summary, url, "TRANSACTION_SUMMARY")
     return relational.roundtrip(layers.fraud_analysis, url, "FRAUD_ANALYSIS")
+
+
+# -- fraud breakdowns -----------------------------------------------------------------------
+
+def fraud_rate_by_hour_and_device(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fraud share of normalized transactions per hour of day and device type."""
+    return breakdowns.fraud_rate_by_hour_and_device(_layers(spark, data_dir).normalized)
+
+
+def merchant_fraud_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per merchant: volume, fraud count and rate, and share of money in fraud."""
+    return breakdowns.merchant_fraud_profile(_layers(spark, data_dir).normalized)

@@ -106,7 +106,7 @@ union all
 
 
 def oracle_queries() -> dict[str, str]:
-    from fraudlake.operators import audits, dashboard, quality, service
+    from fraudlake.operators import audits, breakdowns, dashboard, quality, service
     from fraudlake.plans.jobs import REFRESH_CUTOFF
     from fraudlake.plans.replay import EXTRACTION_REPLAY_SQL
     from fraudlake.streaming.jobs import WINDOW_KPIS_ONE_BATCH_SQL
@@ -122,7 +122,7 @@ def oracle_queries() -> dict[str, str]:
         "transaction_summary": _layers_sql(TRANSACTION_SUMMARY_FROM_DAILY_SQL),
         "summary_weighted": _layers_sql(SUMMARY_WEIGHTED_FROM_LAYERS_SQL),
     }
-    for module in (dashboard, service, audits, quality):
+    for module in (dashboard, service, audits, quality, breakdowns):
         for name, sql in getattr(module, "ORACLES", {}).items():
             found[name] = _layers_sql(sql)
     found["export_marts_relational"] = found["fraud_analysis"]
