@@ -33,7 +33,7 @@ from fraudlake.session import configure, new_workspace
 from fraudlake.schemas import DOCUMENT_SCHEMA, RAW_SCHEMA
 from fraudlake.sources.store import AppendOnlyTable, TableStore
 from fraudlake.streaming import jobs as streams
-from fraudlake.sources import generate, lines, relational
+from fraudlake.sources import generate, relational
 from fraudlake.sources.tables import read_documents, read_raw, read_table, table_path
 
 SCHEMA_DRIFT_CUTOFF = "2026-03-15 00:00:00"
@@ -303,9 +303,8 @@ def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed documents of the JSON-lines export; bad lines are quarantined."""
     configure(spark)
-    store = _store(spark, "read_document_lines")
-    docs, bad = lines.read_document_lines(read_table(spark, data_dir, "doc_lines"))
-    store.write(bad, "bad_lines")
+    root = new_workspace(spark, "read_document_lines")
+    docs, _ = ingest.parse_and_quarantine(spark, read_table(spark, data_dir, "doc_lines"), root)
     return docs
 
 

@@ -122,6 +122,9 @@ def new_rows(batch: DataFrame, target: DataFrame, key: str = "source_id") -> Dat
     return batch.dropDuplicates([key]).join(target.select(key).filter(in_range), key, "left_anti")
 
 
+AUDIT_SCHEMA = "offered bigint, offered_fraud bigint, quarantined bigint, inserted bigint, skipped bigint"
+
+
 @dataclass
 class LoadResult:
     appended: DataFrame
@@ -153,8 +156,16 @@ def load_documents(docs: DataFrame, raw: AppendOnlyTable, quarantine: AppendOnly
     The anti join reads the raw table without ``batch_id`` itself, so a
     replay of the same batch id rewrites the same rows instead of losing them.
     """
-    conformed = conform_raw(encode_raw(extract_since(docs, since)), run_ts)
-    fits, misfits = split_misfits(conformed)
-    appended = raw.append(new_rows(fits, raw.read(exclude_batch=batch_id)), batch_id)
-    stored_misfits = quarantine.append(misfits, batch_id) if quarantine is not None else misfits
-    return LoadResult(appended, stored_misfits, load_audit(conformed, appended.count()))
+    # The conformed batch feeds the key range, the append, the quarantine and
+    # the audit; it is persisted for those actions (and recomputed from its
+    # lineage if an executor is lost).
+    conformed = conform_raw(encode_raw(extract_since(docs, since)), run_ts).persist()
+    try:
+        fits, misfits = split_misfits(conformed)
+        appended = raw.append(new_rows(fits, raw.read(exclude_batch=batch_id)), batch_id)
+        stored_misfits = quarantine.append(misfits, batch_id) if quarantine is not None else misfits
+        audit = load_audit(conformed, appended.count()).collect()
+    finally:
+        conformed.unpersist()
+    spark = docs.sparkSession
+    return LoadResult(appended, stored_misfits, spark.createDataFrame(audit, AUDIT_SCHEMA))
