@@ -46,6 +46,12 @@ def _store(spark: SparkSession, job: str) -> TableStore:
 
 def _layers(spark: SparkSession, data_dir: str, job: str | None = None,
             run_ts: str = DEFAULT_RUN_TS, publish=DEFAULT_PUBLISHED) -> Layers:
+    """Layers over the data folder's raw table.
+
+    A job publishes the tables its result is defined to store, plus the
+    layers that more than one later step reads (written once, read many
+    times); a layer with a single consumer stays part of the consumer's plan.
+    """
     configure(spark)
     store = _store(spark, job) if job else None
     return Layers(read_raw(spark, data_dir), run_ts, store, publish=publish)
@@ -60,44 +66,46 @@ def build_staged(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalized layer, written partitioned by ``transaction_date``."""
-    return _layers(spark, data_dir, "build_normalized").normalized
+    return _layers(spark, data_dir, "build_normalized", publish=frozenset({"normalized"})).normalized
 
 
 def build_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily warehouse table, written partitioned by ``transaction_date``."""
-    return _layers(spark, data_dir, "build_daily").daily
+    return _layers(spark, data_dir, "build_daily", publish=frozenset({"daily"})).daily
 
 
 def build_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """User warehouse table keyed by ``user_id``."""
-    return _layers(spark, data_dir, "build_user_profiles").users
+    return _layers(spark, data_dir, "build_user_profiles", publish=frozenset({"users"})).users
 
 
 # -- marts ----------------------------------------------------------------------
 
 def fraud_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fraud mart, replacing the stored mart whole."""
-    return _layers(spark, data_dir, "fraud_analysis").fraud_analysis
+    layers = _layers(spark, data_dir, "fraud_analysis",
+                     publish=frozenset({"normalized", "fraud_analysis"}))
+    return layers.fraud_analysis
 
 
 def transaction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary mart with its historical definitions, stored whole."""
-    return _layers(spark, data_dir, "transaction_summary").summary
+    return _layers(spark, data_dir, "transaction_summary", publish=frozenset({"summary"})).summary
 
 
 def fraud_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily segments with fraud and their fraud share of money."""
-    return marts.fraud_segments(_layers(spark, data_dir, "fraud_segments").daily)
+    return marts.fraud_segments(_layers(spark, data_dir).daily)
 
 
 def high_risk_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users above the fraud-rate or maximum-risk threshold."""
-    return marts.high_risk_users(_layers(spark, data_dir, "high_risk_users").users)
+    return marts.high_risk_users(_layers(spark, data_dir).users)
 
 
 def summary_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary mart with weighted means and the true user count."""
-    layers = _layers(spark, data_dir, "summary_weighted")
+    layers = _layers(spark, data_dir, "summary_weighted", publish=frozenset({"normalized"}))
     return marts.summary_weighted(layers.daily, layers.users)
 
 
@@ -216,7 +224,8 @@ def freshness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals of every layer, to reconcile them."""
-    layers = _layers(spark, data_dir, "layer_reconciliation")
+    layers = _layers(spark, data_dir, "layer_reconciliation",
+                     publish=frozenset({"staged", "normalized"}))
     return audits.layer_reconciliation(
         layers.raw, layers.staged, layers.normalized, layers.daily, layers.users
     )
@@ -278,7 +287,8 @@ def check_user_fraud_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """All 56 rules over every layer, without stopping."""
-    layers = _layers(spark, data_dir, "quality_report")
+    layers = _layers(spark, data_dir, "quality_report",
+                     publish=frozenset({"staged", "normalized", "daily", "users"}))
     return quality.quality_report({name: layers.layer(name) for name in quality.LAYER_ORDER})
 
 

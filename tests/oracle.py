@@ -25,11 +25,9 @@ def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
 
 def _norm(v):
     if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 6)
+        return "nan" if math.isnan(v) else v
     if isinstance(v, decimal.Decimal):
-        return round(float(v), 6)
+        return float(v)
     if isinstance(v, dict):
         return tuple(_norm(x) for x in v.values())
     if isinstance(v, (list, tuple)):
@@ -40,7 +38,7 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((x is None, str(x)) for x in row)
+    return tuple((x is None, str(round(x, 4)) if isinstance(x, float) else str(x)) for x in row)
 
 
 def spark_rows(df) -> tuple[list[str], list[tuple]]:
