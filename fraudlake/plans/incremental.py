@@ -132,15 +132,21 @@ def affected_values(old_rows: DataFrame, new_rows: DataFrame, column: str) -> Da
     return old_rows.select(column).unionByName(new_rows.select(column)).distinct()
 
 
-def _replace_dates(store: TableStore, name: str, rebuilt: DataFrame, dates: list) -> DataFrame:
+def _replace_dates(store: TableStore, name: str, rebuilt: DataFrame, dates: list,
+                   kept: set | None = None) -> set:
     """Overwrite the date partitions of ``name`` present in ``rebuilt`` and drop
-    the other ``dates`` (left without rows).  ``rebuilt`` is checkpointed first
-    because it may read the very partitions being replaced."""
-    rebuilt = rebuilt.checkpoint(eager=True)
+    the other ``dates`` (left without rows); returns the dates kept.
+
+    Pass ``kept`` when it is already known; otherwise ``rebuilt`` is
+    checkpointed first, because it may read the very partitions it replaces.
+    """
+    if kept is None:
+        rebuilt = rebuilt.checkpoint(eager=True)
+        kept = {r["transaction_date"] for r in
+                rebuilt.select("transaction_date").distinct().collect()}
     store.overwrite_partitions(rebuilt, name, ["transaction_date"])
-    kept = {r["transaction_date"] for r in rebuilt.select("transaction_date").distinct().collect()}
     store.drop_partitions(name, "transaction_date", [d.isoformat() for d in dates if d not in kept])
-    return store.read(name)
+    return kept
 
 
 def empty_tables(store: TableStore) -> None:
@@ -169,8 +175,12 @@ def refresh_affected(store: TableStore, raw_all: DataFrame, new_raw: DataFrame,
     normalized_before = store.read("normalized", NORMALIZED_SCHEMA)
     touched, old_rows, new_rows = refresh_normalized(
         normalized_before, raw_all, new_raw, run_ts, cutoffs)
-    new_rows = new_rows.checkpoint(eager=True)
+    # Both are small (the touched transactions) and each is read three times.
+    # The old rows come from partitions about to be replaced, so they are
+    # checkpointed (a cached copy would be recomputed from the new files
+    # once the path is rewritten); the new rows come from raw and are cached.
     old_rows = old_rows.checkpoint(eager=True)
+    new_rows = new_rows.persist()
 
     # Affected dates are bounded by the calendar, so they are resolved to a
     # literal list and prune the date partitions at the scan.
@@ -179,13 +189,16 @@ def refresh_affected(store: TableStore, raw_all: DataFrame, new_raw: DataFrame,
     in_dates = F.col("transaction_date").isin(dates)
     rebuilt = normalized_before.filter(in_dates).join(
         touched, "transaction_id", "left_anti").unionByName(new_rows)
-    normalized = _replace_dates(store, "normalized", rebuilt, dates)
-    daily = _replace_dates(
-        store, "daily", daily_transactions(normalized.filter(in_dates)), dates)
+    kept = _replace_dates(store, "normalized", rebuilt, dates)
+    normalized = store.read("normalized")
+    # A date has daily groups exactly when it has normalized rows.
+    _replace_dates(store, "daily", daily_transactions(normalized.filter(in_dates)), dates, kept)
+    daily = store.read("daily")
 
     users_touched = affected_values(old_rows, new_rows, "user_id")
     recomputed = user_profiles(normalized.join(users_touched, "user_id", "left_semi"))
     users_after = store.read("users").join(users_touched, "user_id", "left_anti").unionByName(
         recomputed, allowMissingColumns=True)
     users = store.write(users_after, "users")
+    new_rows.unpersist()
     return {"normalized": normalized, "daily": daily, "users": users}

@@ -24,7 +24,7 @@ from fraudlake.operators.dashboard import percent_of
 from fraudlake.operators.marts import fraud_analysis, transaction_summary
 from fraudlake.plans.incremental import refresh_affected
 from fraudlake.schemas import RAW_SCHEMA, STATS_COLUMNS
-from fraudlake.sources.ingest import load_documents
+from fraudlake.sources.ingest import load_documents, new_rows
 from fraudlake.sources.store import AppendOnlyTable, TableStore
 
 
@@ -201,8 +201,10 @@ class RunningStats:
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         key = batch_key(batch_id)
-        fresh = batch.select(*SEEN_DOCS_SCHEMA.fieldNames()).dropDuplicates(["doc_id"]).join(
-            self.docs.read(exclude_batch=key).select("doc_id"), "doc_id", "left_anti")
+        # Only seen ids inside the batch's id range can match (ids start with
+        # the arrival time), so the anti join reads just those.
+        fresh = new_rows(batch.select(*SEEN_DOCS_SCHEMA.fieldNames()),
+                         self.docs.read(exclude_batch=key), "doc_id")
         fresh = self.docs.append(fresh, key)
         new_users = fresh.select("user_id").filter(F.col("user_id").isNotNull()).distinct().join(
             self.users.read(exclude_batch=key), "user_id", "left_anti")
