@@ -49,19 +49,30 @@ def stage_report(layers: Layers, names: list[str]) -> DataFrame:
                        severities=True).select(*REPORT_COLUMNS)
 
 
+REPORT_SCHEMA = (
+    "layer string, column_name string, rule string, failures bigint, severity string, status string"
+)
+
+
 def run_transform(spark: SparkSession, raw: DataFrame, store: TableStore, run_ts: str
                   ) -> tuple[DataFrame, Layers]:
-    """Build, write and check every stage in order; returns the rule report."""
+    """Build, write and check every stage in order; returns the rule report.
+
+    A stage's report has one row per rule (a few dozen at most), so it is
+    collected to decide whether the next stage may run; the whole report is
+    stored once at the end.
+    """
     layers = Layers(raw, run_ts, store, publish=ALL_LAYERS)
-    evaluated: list[DataFrame] = []
+    evaluated: list = []
     for _, names in STAGES:
         for name in names:
             layers.layer(name)  # builds and writes the layer
-        report = store.write(stage_report(layers, names), f"report_{names[-1]}")
-        evaluated.append(report)
-        if report.filter(F.col("status") == "fail").limit(1).count() > 0:
+        rows = stage_report(layers, names).collect()
+        evaluated += rows
+        if any(r["status"] == "fail" for r in rows):
             break
-    return store.write(reduce(DataFrame.unionByName, evaluated), "rule_report"), layers
+    report = spark.createDataFrame([tuple(r) for r in evaluated], REPORT_SCHEMA)
+    return store.write(report, "rule_report"), layers
 
 
 def end_to_end_refresh(spark: SparkSession, docs: DataFrame, root: str, data_dir: str,
