@@ -101,12 +101,13 @@ def test_document_lines_quarantine_bad_lines(spark):
         (11, json.dumps({"_id": "b" * 24, "timestamp": "2026-03-02T00:00:00",
                          "transaction_id": "TXN2", "amount": 1.5, "currency": "EUR"})),
         (12, json.dumps({**good, "location": {"country": 5}})),
+        (13, json.dumps({**good, "timestamp": "2026-02-30T10:00:00"})),
     ]
     docs, bad = read_document_lines(spark.createDataFrame(lines, LINES_SCHEMA))
     reasons = {r["line_no"]: r["reason"] for r in bad.collect()}
     assert reasons == {3: "empty_line", 4: "not_json", 5: "bad_type:amount",
                        6: "bad_type:user_id", 8: "bad_timestamp", 9: "missing_id",
-                       10: "not_object", 12: "bad_type:location.country"}
+                       10: "not_object", 12: "bad_type:location.country", 13: "bad_timestamp"}
     parsed = {r["line_no"]: r for r in docs.collect()}
     assert sorted(parsed) == [1, 2, 7, 11]
     assert parsed[1]["amount"] == 5.0 and parsed[1]["timestamp"] == dt.datetime(2026, 3, 1, 10, 0, 0, 500000)
