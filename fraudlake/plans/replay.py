@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudlake.functions import ceil_to_minutes, timestamp_lit
@@ -42,19 +42,16 @@ def last_run_time(df: DataFrame, column: str, minutes: int, first_run: str) -> s
     return max(_ceil(latest, minutes), first).isoformat(sep=" ")
 
 
-def winner_segments(raw: DataFrame, first_run: str, minutes: int, run_ts: str) -> DataFrame:
+def version_segments(versions: DataFrame, visible: Column) -> DataFrame:
     """Staged winners and the runs they are live in: [start, end) per version.
 
-    A row becomes visible at the first run at or after its ``created_at``.
-    Per transaction the best row of each run comes from a partial
-    aggregation, so the window that finds where the winner changes sees at
-    most one row per run for a transaction, however many raw rows it has.
-    NULL and blank ids are left out: they never reach the normalized layer.
+    ``versions`` are cleaned raw rows (with ``source_id``); ``visible`` gives
+    the first run (a time or an index) that sees a row.  Per transaction the
+    best row of each run comes from a partial aggregation, so the window that
+    finds where the winner changes sees at most one row per run for a
+    transaction, however many raw rows it has (a hot id included).
     """
-    versions = staged_versions(raw, run_ts, carry=("created_at",)).filter(
-        F.col("is_valid_transaction_id"))
-    visible = F.greatest(timestamp_lit(first_run), ceil_to_minutes("created_at", minutes))
-    versions = versions.withColumn("start", visible)
+    versions = versions.withColumn("start", visible).filter(F.col("start").isNotNull())
     best = versions.groupBy("transaction_id", "start").agg(
         F.max(F.struct("transaction_timestamp", "source_id")).alias("best"))
     by_tid = Window.partitionBy("transaction_id").orderBy("start")
@@ -69,6 +66,16 @@ def winner_segments(raw: DataFrame, first_run: str, minutes: int, run_ts: str) -
     return versions.drop("start").join(segments, "source_id")
 
 
+def winner_segments(raw: DataFrame, first_run: str, minutes: int, run_ts: str) -> DataFrame:
+    """Winner segments over a grid of runs; a row is seen by the first run at
+    or after its ``created_at``.  NULL and blank ids are left out: they never
+    reach the normalized layer."""
+    versions = staged_versions(raw, run_ts, carry=("created_at",)).filter(
+        F.col("is_valid_transaction_id"))
+    visible = F.greatest(timestamp_lit(first_run), ceil_to_minutes("created_at", minutes))
+    return version_segments(versions, visible)
+
+
 def replay_daily_merges(raw: DataFrame, first_run: str = MERGE_FIRST_RUN,
                         minutes: int = 60) -> DataFrame:
     """The daily table after the hourly merge has run at every run time.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fraudlake.operators import quality
 from fraudlake.plans import pipeline
-from fraudlake.plans.history import quality_history
+from fraudlake.plans.history import quality_history, quality_history_by_rebuild
 from fraudlake.plans.layers import Layers
 from fraudlake.sources.store import TableStore
 from fraudlake.sources.tables import read_raw
@@ -106,3 +106,29 @@ def test_history_snapshot_equals_report_on_that_snapshot(spark, small_dir):
         h = hist[(day.date(), layer)]
         assert h["rules"] == len(rows)
         assert h["passed"] == sum(1 for r in rows if r["status"] == "pass")
+
+
+def test_additive_history_equals_rebuilding_every_snapshot(spark, small_dir, odd_dir):
+    for folder in (small_dir, odd_dir):
+        raw = read_raw(spark, folder)
+        fast = quality_history(spark, raw, "2026-03-02 00:00:00", "2026-04-01 00:00:00")
+        slow = quality_history_by_rebuild(spark, raw, "2026-03-02 00:00:00", "2026-04-01 00:00:00")
+        assert sorted(fast.collect()) == sorted(slow.collect())
+
+
+def test_additive_history_sees_planted_failures(spark):
+    # Made-up rows: a duplicate source id arriving on the second day, and a
+    # staged currency outside the accepted set arriving on the third.
+    base = edge_raw(spark).withColumn("created_at", F.lit("2024-01-01 12:00:00").cast("timestamp_ntz"))
+    dup = base.limit(1).withColumn("created_at", F.lit("2024-01-02 12:00:00").cast("timestamp_ntz"))
+    odd = raw_frame(spark, [raw_row("x1", ts(8, 9), "tx9", "user9", "5.00", "GBP", "debit",
+                                    "grocery", "m", False, "0.1", "UK",
+                                    created=dt.datetime(2024, 1, 3, 12))])
+    raw = base.unionByName(dup).unionByName(odd)
+    fast = {(r["run_date"].day, r["layer"]): r["passed"] for r in quality_history(
+        spark, raw, "2024-01-02 00:00:00", "2024-01-04 00:00:00").collect()}
+    slow = {(r["run_date"].day, r["layer"]): r["passed"] for r in quality_history_by_rebuild(
+        spark, raw, "2024-01-02 00:00:00", "2024-01-04 00:00:00").collect()}
+    assert fast == slow
+    assert fast[(2, "raw")] == 3 and fast[(3, "raw")] == 2
+    assert fast[(3, "staged")] == 16 and fast[(4, "staged")] == 15
