@@ -4,13 +4,7 @@ All of them are built from ``pyspark.sql.functions`` so they run inside
 whole-stage code generation; none is a Python UDF.
 """
 
-from fraudlake.functions.numeric import (
-    as_double,
-    band,
-    decimal_lit,
-    ratio,
-    round_half_up,
-)
+from fraudlake.functions.numeric import as_double, band, decimal_lit
 from fraudlake.functions.temporal import (
     ceil_to_minutes,
     day_of_week_sunday0,
@@ -31,8 +25,6 @@ __all__ = [
     "decimal_lit",
     "epoch_seconds",
     "floor_to_minutes",
-    "ratio",
-    "round_half_up",
     "seconds_between",
     "strip_spaces",
     "timestamp_lit",

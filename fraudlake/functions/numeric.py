@@ -1,4 +1,4 @@
-"""Numeric expressions: exact decimals, guarded ratios, half-up rounding."""
+"""Numeric expressions: exact decimal literals, doubles and bands."""
 
 from __future__ import annotations
 
@@ -18,20 +18,6 @@ def as_double(c: Column | str) -> Column:
     return col.cast("double")
 
 
-def ratio(num: Column, den: Column) -> Column:
-    """num / den as a double; NULL when den is 0 or NULL (no ANSI error)."""
-    return F.try_divide(as_double(num), as_double(den))
-
-
-def round_half_up(c: Column, scale: int) -> Column:
-    """Round to ``scale`` places, halves away from zero.
-
-    For doubles Spark rounds the shortest decimal text of the value, so
-    2.675 becomes 2.68.
-    """
-    return F.round(c, scale)
-
-
 def band(c: Column, thresholds: list[tuple[Column, str]], otherwise: str) -> Column:
     """First label whose threshold ``c >= threshold`` holds, else ``otherwise``."""
     expr = None
