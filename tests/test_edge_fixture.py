@@ -8,6 +8,7 @@ import pytest
 
 from fraudlake.operators import marts
 from fraudlake.plans.layers import Layers
+from fraudlake.sources.tables import read_raw
 from tests.rows import edge_raw
 
 RUN_TS = "2024-02-01 00:00:00"
@@ -123,3 +124,16 @@ def test_empty_input_gives_one_summary_row(spark):
     assert len(rows) == 1
     assert rows[0]["total_users"] == 0 and rows[0]["days_analyzed"] == 0
     assert rows[0]["total_transactions"] is None
+
+
+def test_daily_laws_hold_on_real_and_odd_rows(spark, small_dir, odd_dir):
+    for folder in (small_dir, odd_dir):
+        daily = Layers(read_raw(spark, folder), RUN_TS).daily
+        broken = daily.filter(
+            (daily.high_amount_transactions + daily.medium_amount_transactions
+             + daily.low_amount_transactions != daily.total_transactions)
+            | (daily.high_risk_transactions + daily.medium_risk_transactions
+               + daily.low_risk_transactions != daily.total_transactions)
+            | (daily.fraud_rate != daily.fraud_transactions / daily.total_transactions)
+        )
+        assert broken.count() == 0

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import tempfile
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from fraudlake.operators.daily import daily_transactions
@@ -149,3 +152,28 @@ def test_extraction_replay_matches_a_run_by_run_loop(spark):
                 loaded[doc_id] = t
         t += dt.timedelta(minutes=30)
     assert got == loaded
+
+
+@settings(max_examples=3, deadline=None)
+@given(st.lists(st.integers(min_value=20, max_value=290), min_size=1, max_size=3, unique=True))
+def test_refresh_equals_rebuild_for_any_cutoffs(spark, minutes):
+    raw = _timeline(spark)
+    base = dt.datetime(2024, 1, 8, 0, 0)
+    cutoffs = [(base + dt.timedelta(minutes=m)).isoformat(sep=" ") for m in sorted(minutes)]
+    cutoffs.append("2024-01-08 06:00:00")
+    store = TableStore(spark, tempfile.mkdtemp(prefix="fraudlake-refresh-"))
+    first = raw.filter(F.col("created_at") < F.lit(cutoffs[0]).cast("timestamp_ntz"))
+    normalized = store.write(
+        incremental.normalized_with_load_times(first, cutoffs[0], cutoffs[:1]),
+        "normalized", ["transaction_date"])
+    store.write(daily_transactions(normalized), "daily", ["transaction_date"])
+    store.write(user_profiles(normalized), "users")
+    for i in range(1, len(cutoffs)):
+        lo = F.lit(cutoffs[i - 1]).cast("timestamp_ntz")
+        hi = F.lit(cutoffs[i]).cast("timestamp_ntz")
+        seen = raw.filter(F.col("created_at") < hi) if i < len(cutoffs) - 1 else raw
+        tables = incremental.refresh_affected(
+            store, seen, seen.filter(F.col("created_at") >= lo), cutoffs[i], cutoffs[: i + 1])
+    full = incremental.normalized_with_load_times(raw, cutoffs[-1], cutoffs)
+    assert _rows(tables["daily"], DAILY_COLUMNS) == _rows(daily_transactions(full), DAILY_COLUMNS)
+    assert _rows(tables["users"], USER_COLUMNS) == _rows(user_profiles(full), USER_COLUMNS)
