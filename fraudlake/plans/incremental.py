@@ -113,22 +113,17 @@ def touched_transactions(new_raw: DataFrame) -> DataFrame:
 
 
 def refresh_normalized(normalized_before: DataFrame, raw_all: DataFrame, new_raw: DataFrame,
-                       run_ts: str, cutoffs: list[str], first_load: bool = False
-                       ) -> tuple[DataFrame, DataFrame, DataFrame]:
+                       run_ts: str, cutoffs: list[str]) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(touched ids, old versions of touched rows, new versions).
 
     Only the touched transactions are deduplicated again, over all their raw
-    versions; every other normalized row stays as it is.  On a first load
-    every transaction is touched, so the raw rows are not filtered first.
+    versions; every other normalized row stays as it is.
     """
     touched = touched_transactions(new_raw)
-    if first_load:
-        raw_touched = raw_all
-    else:
-        # Keep only the raw rows of touched transactions before parsing JSON.
-        raw_touched = raw_all.join(
-            touched.withColumnRenamed("transaction_id", "_tid"),
-            F.trim(raw_all["transaction_id"]) == F.col("_tid"), "left_semi")
+    # Keep only the raw rows of touched transactions before parsing their JSON.
+    raw_touched = raw_all.join(
+        touched.withColumnRenamed("transaction_id", "_tid"),
+        F.trim(raw_all["transaction_id"]) == F.col("_tid"), "left_semi")
     versions = staged_versions(raw_touched, run_ts, carry=("created_at",))
     new_rows = normalize(latest_per_key(versions),
                          loaded_at_by_cutoffs(F.col("created_at"), cutoffs))
@@ -181,9 +176,16 @@ def refresh_affected(store: TableStore, raw_all: DataFrame, new_raw: DataFrame,
     """
     empty_tables(store)
     normalized_before = store.read("normalized", NORMALIZED_SCHEMA)
-    first_load = normalized_before.limit(1).count() == 0
+    if normalized_before.limit(1).count() == 0:
+        # A first load touches everything: build every table directly.
+        normalized = store.write(
+            normalized_with_load_times(raw_all, run_ts, cutoffs).select(*NORMALIZED_COLUMNS),
+            "normalized", ["transaction_date"])
+        daily = store.write(daily_transactions(normalized), "daily", ["transaction_date"])
+        users = store.write(user_profiles(normalized), "users")
+        return {"normalized": normalized, "daily": daily, "users": users}
     touched, old_rows, new_rows = refresh_normalized(
-        normalized_before, raw_all, new_raw, run_ts, cutoffs, first_load)
+        normalized_before, raw_all, new_raw, run_ts, cutoffs)
     # Both are small (the touched transactions) and each is read three times.
     # The old rows come from partitions about to be replaced, so they are
     # checkpointed (a cached copy would be recomputed from the new files
