@@ -359,3 +359,45 @@ where total_transactions > 0 and abs(fraud_rate
 """,
 }
 ORACLES.update(CUSTOM_CHECK_SQL)
+
+
+def _rule_sql(rule: Rule, relation: str) -> str:
+    """DuckDB text counting one rule's failures over ``relation``."""
+    col = rule.column
+    if rule.rule == "not_null":
+        failures = f"count(*) filter (where {col} is null)"
+    elif rule.rule == "unique":
+        failures = (f"(select count(*) from (select {col} from {relation} where {col} is not null "
+                    f"group by {col} having count(*) > 1))")
+    elif rule.rule == "accepted_values":
+        values = ", ".join(f"'{v}'" for v in rule.values)
+        failures = f"count(*) filter (where {col} not in ({values}))"
+    elif rule.rule == "range":
+        bounds = [f"{col} < {rule.low}"] if rule.low is not None else []
+        bounds += [f"{col} > {rule.high}"] if rule.high is not None else []
+        failures = f"count(*) filter (where {' or '.join(bounds)})"
+    elif rule.rule == "amount_signs":
+        failures = ("count(*) filter (where total_amount < 0 or avg_amount < 0 "
+                    "or min_amount < 0 or max_amount < 0)")
+    elif rule.rule == "fraud_rate_bound":
+        failures = "count(*) filter (where fraud_rate > 1)"
+    else:
+        fraud = "fraud_transactions" if rule.rule == "daily_fraud_rate" else "fraud_transactions_count"
+        failures = (f"count(*) filter (where total_transactions > 0 and abs(fraud_rate - "
+                    f"round(cast({fraud} as decimal(20,0)) / total_transactions, 4)) > 0.01)")
+    column = "null" if col is None else f"'{col}'"
+    source = "" if rule.rule == "unique" else f" from {relation}"
+    return (f"select '{rule.layer}' as layer, cast({column} as varchar) as column_name, "
+            f"'{rule.rule}' as rule, cast({failures} as bigint) as failures{source}")
+
+
+# Relation holding each layer in the layered DuckDB statements.
+_LAYER_RELATIONS = {
+    "raw": "txn_raw", "staged": "staged", "normalized": "normalized", "daily": "daily",
+    "users": "users", "fraud_analysis": "fraud_analysis_rel", "summary": "summary_rel",
+}
+
+# DuckDB text evaluating all 56 rules; ``fraud_analysis_rel`` and
+# ``summary_rel`` are the two marts.
+QUALITY_RULES_SQL = "\nunion all\n".join(
+    _rule_sql(r, _LAYER_RELATIONS[r.layer]) for r in all_rules())

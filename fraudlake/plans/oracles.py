@@ -105,6 +105,28 @@ union all
 """
 
 
+def _quality_sql(severities: bool) -> str:
+    from fraudlake.operators.quality import QUALITY_RULES_SQL, all_rules
+
+    rules = QUALITY_RULES_SQL.replace(
+        "from fraud_analysis_rel", f"from ({FRAUD_ANALYSIS_FROM_LAYERS_SQL}) fraud_analysis_rel"
+    ).replace("from summary_rel", f"from ({TRANSACTION_SUMMARY_FROM_DAILY_SQL}) summary_rel")
+    if not severities:
+        return _layers_sql(f"""
+select layer, column_name, rule, failures,
+    case when failures = 0 then 'pass' else 'fail' end as status
+from ({rules}) r
+""")
+    warn = " or ".join(
+        f"(layer = '{r.layer}' and column_name = '{r.column}' and rule = '{r.rule}')"
+        for r in all_rules() if r.severity == "warn")
+    return _layers_sql(f"""
+select layer, column_name, rule, failures, severity,
+    case when failures = 0 then 'pass' when severity = 'warn' then 'warn' else 'fail' end as status
+from (select *, case when {warn} then 'warn' else 'error' end as severity from ({rules}) r)
+""")
+
+
 def oracle_queries() -> dict[str, str]:
     from fraudlake.operators import audits, breakdowns, dashboard, quality, service
     from fraudlake.plans.jobs import REFRESH_CUTOFF
@@ -136,4 +158,6 @@ def oracle_queries() -> dict[str, str]:
     found["changed_users"] = _refresh_sql(CHANGED_USERS_SQL, cutoff)
     found["refresh_users_incremental"] = _refresh_sql(_users_merge_sql(), cutoff)
     found["refresh_affected"] = _refresh_sql("select * from daily_l", cutoff)
+    found["quality_report"] = _quality_sql(severities=False)
+    found["run_transform"] = _quality_sql(severities=True)
     return found
