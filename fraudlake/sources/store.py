@@ -124,12 +124,12 @@ class TableStore:
         if path is None:
             self.write(df, name, partition_by)
             return
-        previous = self.spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
-        finally:
-            self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        (
+            df.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(*partition_by)
+            .parquet(path)
+        )
 
     def drop_partitions(self, name: str, column: str, values: list[str]) -> None:
         """Delete partition folders ``column=value`` from the newest version.
