@@ -1,15 +1,12 @@
 """Session settings and the shared working folder.
 
-Jobs need a shared folder for the tables they publish and for checkpoints.
-On a cluster that folder is the one named by ``spark.checkpoint.dir`` (a
-distributed file system path every executor can reach); it is read from the
-session and never replaced.  Only when it is unset, as in a local test
-session, does :func:`ensure_checkpoint_dir` pick one.
+Jobs need a shared folder for the tables they publish and for checkpoints: the
+one that ``spark.checkpoint.dir`` names (on a cluster, a distributed file system
+path that every executor can reach).  It is set when the session is built.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -43,23 +40,15 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return None
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the session's checkpoint folder, choosing one only if unset.
-
-    A folder is chosen only for sessions that have none, which are local
-    sessions; cluster sessions always name a shared folder.
-    """
+def shared_dir(spark: SparkSession) -> str:
+    """The session's shared folder; an error that names the setting where there is none."""
     found = checkpoint_dir(spark)
-    if found:
-        spark.sparkContext.setCheckpointDir(found)
-        return found
-    local = tempfile.mkdtemp(prefix="fraudlake-checkpoints-")
-    spark.conf.set("spark.checkpoint.dir", local)
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+    if not found:
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share when building the session")
+    spark.sparkContext.setCheckpointDir(found)
+    return found
 
 
 def new_workspace(spark: SparkSession, job: str) -> str:
     """A fresh folder for one job run under the shared checkpoint folder."""
-    base = ensure_checkpoint_dir(spark)
-    return f"{base}/{WORKSPACE_NAME}/{job}/{uuid.uuid4().hex}"
+    return f"{shared_dir(spark)}/{WORKSPACE_NAME}/{job}/{uuid.uuid4().hex}"
