@@ -15,6 +15,7 @@ from fraudlake.llm.jaccard_join import ngram_jaccard_classes
 from fraudlake.llm.jobs import read_table, vocabulary_file
 from fraudlake.llm.pieces import encoded_pieces
 from fraudlake.llm.secret_scan import redacted
+from fraudlake.llm.texts import by_ids
 from fraudlake.llm.toxicity import fit_toxicity, toxicity
 from fraudlake.session import shared_dir
 
@@ -22,20 +23,20 @@ from fraudlake.session import shared_dir
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that a model learnt from all labels holds for toxic."""
     model = fit_toxicity(docs, read_table(spark, sf_dir, "labels"))
-    return docs.join(toxicity(docs, model).filter("predicted = 1").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return by_ids(docs, toxicity(docs, model).filter("predicted = 1").select("doc_id"), "left_anti")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group that shares 80 % of its 5-word shingles."""
     shared_dir(spark)
     copies = ngram_jaccard_classes(docs, n=5, percent=80).filter("component_id <> doc_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    return by_ids(docs, copies, "left_anti")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that hold a benchmark passage."""
-    leaks = benchmark_passages(docs, read_table(spark, sf_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    leaks = benchmark_passages(docs, read_table(spark, sf_dir, "benchmark")).select("doc_id")
+    return by_ids(docs, leaks, "left_anti")
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

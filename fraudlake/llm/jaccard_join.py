@@ -18,16 +18,16 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from fraudlake.llm.components import connected_components
 from fraudlake.llm.shingles import mix, shingle_sets
-from fraudlake.llm.texts import map_slices, slices, text_rows
+from fraudlake.llm.texts import by_ids, map_slices, slices, text_rows
 
 #: Cells of the frequency table, the blocks it is summed in, and partial sums per block.
 CELLS, BLOCKS, PARTIALS = 1 << 20, 64, 64
 #: 64-bit words of parity bits kept for each set.
-WORDS = 8
+WORDS = 4
 #: Sets that a task keeps while it verifies pairs.
 KEPT_SETS = 4096
 
@@ -133,29 +133,52 @@ def _shared_ngrams(groups: DataFrame) -> DataFrame:
     )
 
 
+def _may_be_similar(percent: int) -> Column:
+    """Whether sizes and parity bits of two sets, ``a`` and ``b``, allow enough overlap."""
+    unlike = sum(F.bit_count(F.col("bits_a")[word].bitwiseXOR(F.col("bits_b")[word])) for word in range(WORDS))
+    small, large = F.least("size_a", "size_b"), F.greatest("size_a", "size_b")
+    # Bits that differ show n-grams that only one of the sets has.
+    return (100 * small >= percent * large) & (F.coalesce(unlike, F.lit(0)) <= small + large - 2 * _needed(percent))
+
+
+def _needed(percent: int) -> Column:
+    return F.ceil(F.lit(percent) * (F.col("size_a") + F.col("size_b")) / (100 + percent))
+
+
+def _sides(rows: DataFrame, *columns: str) -> list[DataFrame]:
+    return [rows.select(*(F.col(c).alias(f"{c}_{side}") for c in columns)) for side in "ab"]
+
+
+def _near_pairs(shared: DataFrame, leads: DataFrame, percent: int) -> DataFrame:
+    """Each holder of a shared n-gram with the smallest and the next holder, where they may be similar."""
+    near = shared.select(F.col("lead").alias("lead_a"), F.explode(F.array("next", "smallest")).alias("lead_b")).filter("lead_a <> lead_b").distinct()
+    a, b = _sides(leads, "lead", "size", "bits")
+    return near.join(a, "lead_a").join(b, "lead_b").filter(_may_be_similar(percent)).select(F.least("lead_a", "lead_b").alias("a"), F.greatest("lead_a", "lead_b").alias("b"))
+
+
 def _open_pairs(shared: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Pairs of groups that may be similar enough and are not known to be in one component."""
-    # Few n-grams are shared, so only now do rows carry what the filters need.
-    sides = shared.select("token", "lead", "at").join(groups.select("lead", "size", "bits", "component"), "lead").checkpoint()
-    a, b = (sides.select(*(F.col(c).alias(f"{c}_{side}") for c in ("token", "lead", "size", "at", "bits", "component"))) for side in "ab")
-    sizes = F.col("size_a") + F.col("size_b")
-    needed = F.ceil(F.lit(percent) * sizes / (100 + percent))
-    unlike = sum(F.bit_count(F.col("bits_a")[word].bitwiseXOR(F.col("bits_b")[word])) for word in range(WORDS))
+    placed = shared.select("token", "lead", "at").join(groups.select("lead", "component"), "lead")
+    # Most shared n-grams lie within one component by now, and only few rows must carry what the filters need.
+    mixed = placed.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count_if(F.col("component").isNull()).alias("unknown")).filter("unknown > 0 or low <> high")
+    sides = placed.drop("component").join(mixed.select("token"), "token", "left_semi").join(groups, "lead").checkpoint()
+    a, b = _sides(sides, "token", "lead", "size", "at", "bits", "component")
     return a.join(
         b,
         (F.col("token_a") == F.col("token_b"))
         & (F.struct("size_a", "lead_a") < F.struct("size_b", "lead_b"))
         & F.coalesce(F.col("component_a") != F.col("component_b"), F.lit(True))
-        & (100 * F.col("size_a") >= percent * F.col("size_b"))
-        & (F.least(F.col("size_a") - F.col("at_a"), F.col("size_b") - F.col("at_b")) >= needed)
-        # Bits that differ show n-grams that only one of the sets has.
-        & (F.coalesce(unlike, F.lit(0)) <= sizes - 2 * needed),
+        & (F.least(F.col("size_a") - F.col("at_a"), F.col("size_b") - F.col("at_b")) >= _needed(percent))
+        & _may_be_similar(percent),
     ).select("lead_a", "lead_b").distinct()
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
-    a, b = (texts.select(F.col("id").alias(side), F.col("text").alias(f"text_{side}")) for side in "ab")
-    return pairs.join(b, "b").join(a, "a").select("a", "b", "text_a", "text_b").mapInArrow(_overlaps(n, percent), "a long, b long").checkpoint()
+def _verified(pairs: DataFrame, rows: DataFrame, n: int, percent: int) -> DataFrame:
+    """The pairs ``a, b`` whose texts are similar enough."""
+    pairs = pairs.distinct().checkpoint()
+    a, b = _sides(by_ids(rows, pairs.select(F.explode(F.array("a", "b")).alias("id")), "left_semi").checkpoint(), "id", "text")
+    found = pairs.join(b, F.col("b") == F.col("id_b")).join(a, F.col("a") == F.col("id_a")).select("a", "b", "text_a", "text_b")
+    return found.mapInArrow(_overlaps(n, percent), "a long, b long").checkpoint()
 
 
 def ngram_jaccard_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", n: int = 5, percent: int = 80) -> DataFrame:
@@ -180,12 +203,8 @@ def ngram_jaccard_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str
     leads = classes.filter("rep = lead")
     shared = _shared_ngrams(leads).checkpoint()
 
-    members = classes.select("lead", "rep").filter("rep <> lead")
-    near = shared.select("lead", F.explode(F.array("next", "smallest")).alias("other")).filter("lead <> other")
-    first = members.union(near).select(F.least("lead", "rep").alias("a"), F.greatest("lead", "rep").alias("b")).distinct()
-    compared = shared.select("lead").union(members.select("lead")).distinct()
-    texts = rows.join(classes.join(compared, "lead", "left_semi").select(F.col("rep").alias("id")), "id", "left_semi").checkpoint()
-    links = _verified(first, texts, n, percent)
+    members = classes.filter("rep <> lead").select(F.col("lead").alias("a"), F.col("rep").alias("b"))
+    links = _verified(members.union(_near_pairs(shared, leads, percent)), rows, n, percent)
     found = connected_components(links.toDF("src", "dst"))
 
     placed = classes.select("lead", "rep").join(found, F.col("rep") == F.col("node"), "left").select("lead", "rep", F.coalesce("component", "rep").alias("component")).checkpoint()
@@ -193,9 +212,9 @@ def ngram_jaccard_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str
     whole = placed.groupBy("lead").agg(F.count("*").alias("classes"), F.min("component").alias("low"), F.max("component").alias("high"))
     groups = leads.join(whole, "lead").select("lead", "size", F.when(F.col("classes") == 1, F.col("bits")).alias("bits"), F.when(F.col("low") == F.col("high"), F.col("low")).alias("component"))
     within = groups.filter("component is null").select(F.col("lead").alias("lead_a"), F.col("lead").alias("lead_b"))
-    a, b = (placed.select(F.col("lead").alias(f"lead_{side}"), F.col("rep").alias(side), F.col("component").alias(f"component_{side}")) for side in "ab")
+    a, b = (side.withColumnRenamed(f"rep_{name}", name) for side, name in zip(_sides(placed, "lead", "rep", "component"), "ab", strict=True))
     rest = _open_pairs(shared, groups, percent).union(within).join(a, "lead_a").join(b, "lead_b").filter("component_a <> component_b and (lead_a <> lead_b or a < b)")
-    links = links.union(_verified(rest.select("a", "b"), texts, n, percent))
+    links = links.union(_verified(rest.select("a", "b"), rows, n, percent))
 
     components = connected_components(links.toDF("src", "dst"))
     named = classes.join(components, classes.rep == components.node, "left").select(*same, "copies", F.coalesce("component", "rep").alias("component"))

@@ -11,6 +11,15 @@ from pyspark.sql import DataFrame, functions as F
 #: Bytes of text that a task works on at once; bounds its arrays whatever the batch size.
 SLICE_BYTES = 2 << 20
 
+#: Ids that may be sent to all tasks (8 MB of them); with more, both sides are shuffled.
+BROADCAST_IDS = 1_000_000
+
+
+def by_ids(rows: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    """Semi or anti join of wide rows with the ids in the only column of ``ids``; few ids spare shuffling the rows."""
+    ids = ids.distinct().checkpoint()
+    return rows.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, ids.columns[0], how).select(rows.columns)
+
 
 def text_rows(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """The two columns an operator needs, as ``id`` and ``text``; null texts become empty."""
