@@ -27,7 +27,7 @@ from fraudlake.llm.texts import by_ids, map_slices, slices, text_rows
 #: Cells of the frequency table, the blocks it is summed in, and partial sums per block.
 CELLS, BLOCKS, PARTIALS = 1 << 20, 64, 64
 #: 64-bit words of parity bits kept for each set.
-WORDS = 4
+WORDS = 8
 #: Sets that a task keeps while it verifies pairs.
 KEPT_SETS = 4096
 
