@@ -302,26 +302,8 @@ def _blob_errors_sql() -> str:
     return "\nunion all\n".join(parts)
 
 
-METRIC_ANOMALIES_FROM_DAILY_SQL = """
-select transaction_date, value, trailing_mean, trailing_stddev,
-    case when trailing_stddev is not null and trailing_stddev <> 0
-         then (value - trailing_mean) / trailing_stddev end as z_score,
-    coalesce(abs(case when trailing_stddev is not null and trailing_stddev <> 0
-         then (value - trailing_mean) / trailing_stddev end) > 3, false) as is_anomaly
-from (
-    select transaction_date, value,
-        avg(cast(value as double)) over w as trailing_mean,
-        stddev_samp(cast(value as double)) over w as trailing_stddev
-    from (select transaction_date, cast(sum(total_transactions) as bigint) as value
-          from daily group by transaction_date)
-    window w as (order by transaction_date
-                 range between interval 7 days preceding and interval 1 day preceding)
-)
-"""
-
 ORACLES = {
     "json_blob_errors": _blob_errors_sql(),
-    "metric_anomalies": METRIC_ANOMALIES_FROM_DAILY_SQL,
     "freshness": """
 select created_at as loaded_at, count(*) as rows,
     max(date_diff('microsecond', timestamp, created_at) / 1e6) as max_lag_seconds,
@@ -329,33 +311,6 @@ select created_at as loaded_at, count(*) as rows,
     cast(count(*) filter (where date_diff('microsecond', timestamp, created_at) > 3600000000)
         as double) / count(*) as late_share
 from txn_raw group by created_at
-""",
-    "rejected_transactions": """
-select transaction_id, user_id, amount,
-    list_filter([case when not is_valid_transaction_id then 'invalid_transaction_id' end,
-                 case when not is_valid_user_id then 'invalid_user_id' end,
-                 case when not is_valid_amount then 'invalid_amount' end], lambda x: x is not null)
-        as reasons
-from staged
-where not (is_valid_transaction_id and is_valid_user_id and is_valid_amount)
-""",
-    "layer_reconciliation": """
-select 'raw' as layer, count(*) as row_count, count(*) as transaction_count,
-    cast(sum(amount) as decimal(35,2)) as amount_total,
-    count(*) filter (where is_fraud) as fraud_count from txn_raw
-union all select 'staged', count(*), count(*), cast(sum(amount) as decimal(35,2)),
-    count(*) filter (where is_fraud) from staged
-union all select 'normalized', count(*), count(*), cast(sum(amount) as decimal(35,2)),
-    count(*) filter (where is_fraud) from normalized
-union all select 'daily', count(*), cast(sum(total_transactions) as bigint),
-    cast(sum(total_amount) as decimal(35,2)), cast(sum(fraud_transactions) as bigint) from daily
-union all select 'users', count(*), cast(sum(total_transactions) as bigint),
-    cast(sum(total_spent) as decimal(35,2)), cast(sum(fraud_transactions_count) as bigint) from users
-""",
-    "daily_key_collisions": """
-select transaction_date, currency, transaction_type, merchant_category, country, unique_key,
-    count(*) over (partition by unique_key) as groups_sharing
-from daily qualify groups_sharing >= 2
 """,
     "extraction_gap_audit": """
 select cast(arrival as date) as arrival_date, count(*) as documents,

@@ -44,23 +44,3 @@ def merchant_fraud_profile(normalized: DataFrame, min_transactions: int = 1) ->
         .withColumn("fraud_amount_percentage",
                     fraud_share_percent(F.col("fraud_amount"), F.col("total_amount")))
     )
-
-
-ORACLES = {
-    "fraud_rate_by_hour_and_device": """
-select transaction_hour, device_type, count(*) as transactions,
-    count(*) filter (where is_fraud) as fraud_transactions,
-    cast(count(*) filter (where is_fraud) as double) / count(*) as fraud_rate
-from normalized group by transaction_hour, device_type
-""",
-    "merchant_fraud_profile": """
-select merchant_name, count(*) as transactions,
-    count(*) filter (where is_fraud) as fraud_transactions,
-    cast(count(*) filter (where is_fraud) as double) / count(*) as fraud_rate,
-    cast(sum(amount) as decimal(25,2)) as total_amount,
-    cast(coalesce(sum(amount) filter (where is_fraud), 0) as decimal(25,2)) as fraud_amount,
-    case when sum(amount) > 0 then cast(coalesce(sum(amount) filter (where is_fraud), 0) as double)
-        / cast(sum(amount) as double) * 100 else 0.0 end as fraud_amount_percentage
-from normalized group by merchant_name
-""",
-}

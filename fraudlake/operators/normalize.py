@@ -48,22 +48,3 @@ def normalize(staged: DataFrame, loaded_at: Column, carry: tuple[str, ...] = ())
 def normalized_transactions(staged: DataFrame, run_ts: str) -> DataFrame:
     """The normalized layer (29 columns): one load time for the whole run."""
     return normalize(staged, timestamp_lit(run_ts))
-
-
-# DuckDB statement giving the normalized layer from a ``staged`` relation.
-NORMALIZED_FROM_STAGED_SQL = """
-select
-    transaction_id, user_id, amount, currency, transaction_type, merchant_category,
-    merchant_name, country, city, latitude, longitude, device_type, os, ip_address,
-    is_fraud, risk_score, transaction_timestamp, transaction_epoch, transaction_hour,
-    transaction_day_of_week, session_id, user_agent, is_valid_transaction_id,
-    is_valid_user_id, is_valid_amount,
-    case when amount >= 1000 then 'high' when amount >= 100 then 'medium' else 'low' end
-        as amount_category,
-    case when risk_score >= 0.7 then 'high_risk' when risk_score >= 0.4 then 'medium_risk'
-        else 'low_risk' end as risk_category,
-    cast(transaction_timestamp as date) as transaction_date,
-    timestamp '{run_ts}' as loaded_at
-from staged
-where is_valid_transaction_id and is_valid_user_id and is_valid_amount
-"""

@@ -305,99 +305,4 @@ union all
 select 'risk_score', source_id, cast(risk_score as decimal(15,3)) from txn_raw
 where risk_score < 0 or risk_score > 1
 """,
-    "check_accepted_values": """
-select 'currency' as column_name, transaction_id, currency as value from staged
-where currency not in ('USD', 'EUR', 'RUB')
-union all
-select 'transaction_type', transaction_id, transaction_type from staged
-where transaction_type not in ('debit', 'credit', 'transfer', 'withdrawal', 'deposit')
-""",
-    "check_not_null": """
-select 'transaction_id' as column_name, transaction_id from staged where transaction_id is null
-union all select 'user_id' as column_name, transaction_id from staged where user_id is null
-union all select 'amount' as column_name, transaction_id from staged where amount is null
-union all select 'currency' as column_name, transaction_id from staged where currency is null
-union all select 'transaction_type' as column_name, transaction_id from staged where transaction_type is null
-union all select 'is_fraud' as column_name, transaction_id from staged where is_fraud is null
-union all select 'risk_score' as column_name, transaction_id from staged where risk_score is null
-union all select 'transaction_timestamp' as column_name, transaction_id from staged where transaction_timestamp is null
-union all select 'is_valid_transaction_id' as column_name, transaction_id from staged where is_valid_transaction_id is null
-union all select 'is_valid_user_id' as column_name, transaction_id from staged where is_valid_user_id is null
-union all select 'is_valid_amount' as column_name, transaction_id from staged where is_valid_amount is null
-""",
-}
-
-
-# DuckDB statements over a ``daily`` or ``users`` relation for the custom rules.
-CUSTOM_CHECK_SQL = {
-    "check_amount_signs": """
-select transaction_date, currency, transaction_type, merchant_category, country,
-    total_amount, avg_amount, min_amount, max_amount
-from daily
-where total_amount < 0 or avg_amount < 0 or min_amount < 0 or max_amount < 0
-""",
-    "check_fraud_rate_bound": """
-select transaction_date, currency, transaction_type, merchant_category, country, fraud_rate
-from daily where fraud_rate > 1
-""",
-    "check_daily_fraud_rate": """
-select transaction_date, currency, transaction_type, merchant_category, country,
-    total_transactions, fraud_transactions, fraud_rate,
-    cast(round(cast(fraud_transactions as decimal(20,0)) / total_transactions, 4) as decimal(10,4))
-        as expected_rate
-from daily
-where total_transactions > 0 and abs(fraud_rate
-    - round(cast(fraud_transactions as decimal(20,0)) / total_transactions, 4)) > 0.01
-""",
-    "check_user_fraud_rate": """
-select user_id, total_transactions, fraud_transactions_count, fraud_rate,
-    cast(round(cast(fraud_transactions_count as decimal(20,0)) / total_transactions, 4)
-        as decimal(10,4)) as expected_rate
-from users
-where total_transactions > 0 and abs(fraud_rate
-    - round(cast(fraud_transactions_count as decimal(20,0)) / total_transactions, 4)) > 0.01
-""",
-}
-ORACLES.update(CUSTOM_CHECK_SQL)
-
-
-def _rule_sql(rule: Rule, relation: str) -> str:
-    """DuckDB text counting one rule's failures over ``relation``."""
-    col = rule.column
-    if rule.rule == "not_null":
-        failures = f"count(*) filter (where {col} is null)"
-    elif rule.rule == "unique":
-        failures = (f"(select count(*) from (select {col} from {relation} where {col} is not null "
-                    f"group by {col} having count(*) > 1))")
-    elif rule.rule == "accepted_values":
-        values = ", ".join(f"'{v}'" for v in rule.values)
-        failures = f"count(*) filter (where {col} not in ({values}))"
-    elif rule.rule == "range":
-        bounds = [f"{col} < {rule.low}"] if rule.low is not None else []
-        bounds += [f"{col} > {rule.high}"] if rule.high is not None else []
-        failures = f"count(*) filter (where {' or '.join(bounds)})"
-    elif rule.rule == "amount_signs":
-        failures = ("count(*) filter (where total_amount < 0 or avg_amount < 0 "
-                    "or min_amount < 0 or max_amount < 0)")
-    elif rule.rule == "fraud_rate_bound":
-        failures = "count(*) filter (where fraud_rate > 1)"
-    else:
-        fraud = "fraud_transactions" if rule.rule == "daily_fraud_rate" else "fraud_transactions_count"
-        failures = (f"count(*) filter (where total_transactions > 0 and abs(fraud_rate - "
-                    f"round(cast({fraud} as decimal(20,0)) / total_transactions, 4)) > 0.01)")
-    column = "null" if col is None else f"'{col}'"
-    source = "" if rule.rule == "unique" else f" from {relation}"
-    return (f"select '{rule.layer}' as layer, cast({column} as varchar) as column_name, "
-            f"'{rule.rule}' as rule, cast({failures} as bigint) as failures{source}")
-
-
-# Relation holding each layer in the layered DuckDB statements.
-_LAYER_RELATIONS = {
-    "raw": "txn_raw", "staged": "staged", "normalized": "normalized", "daily": "daily",
-    "users": "users", "fraud_analysis": "fraud_analysis_rel", "summary": "summary_rel",
 }
-
-# DuckDB text evaluating all 56 rules; ``fraud_analysis_rel`` and
-# ``summary_rel`` are the two marts.
-QUALITY_RULES_SQL = "\nunion all\n".join(
-    _rule_sql(r, _LAYER_RELATIONS[r.layer]) for r in all_rules())

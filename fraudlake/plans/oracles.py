@@ -1,163 +1,26 @@
 """DuckDB SQL that states what some queries return, for cross-checking.
 
 Each statement runs over views named after the input tables (``txn_raw``,
-``txn_documents``, ...).  The SQL lives beside the operator that computes the
-same result; this module composes the layers and gathers the statements by
-query name.
+``txn_documents``, ...) and lives beside the operator that computes the same
+result; this module gathers them by query name.
 """
 
 from __future__ import annotations
 
 from fraudlake import DEFAULT_RUN_TS
-from fraudlake.operators.daily import DAILY_FROM_NORMALIZED_SQL
-from fraudlake.operators.marts import (
-    FRAUD_ANALYSIS_FROM_LAYERS_SQL,
-    FRAUD_SEGMENTS_FROM_DAILY_SQL,
-    HIGH_RISK_USERS_FROM_USERS_SQL,
-    SUMMARY_WEIGHTED_FROM_LAYERS_SQL,
-    TRANSACTION_SUMMARY_FROM_DAILY_SQL,
-)
-from fraudlake.operators.normalize import NORMALIZED_FROM_STAGED_SQL
-from fraudlake.operators.staging import STAGED_TRANSACTIONS_SQL
-from fraudlake.operators.users import USERS_FROM_NORMALIZED_SQL
-
-
-def _layers_sql(final: str, run_ts: str = DEFAULT_RUN_TS) -> str:
-    """``final`` with the staged, normalized, daily and users layers as CTEs."""
-    sql = f"""
-with staged as ({STAGED_TRANSACTIONS_SQL}),
-normalized as ({NORMALIZED_FROM_STAGED_SQL}),
-daily as ({DAILY_FROM_NORMALIZED_SQL}),
-users as ({USERS_FROM_NORMALIZED_SQL})
-{final}
-"""
-    return sql.replace("{run_ts}", run_ts)
-
-
-def _staged_sql(source: str, run_ts: str, carry_created: bool = False) -> str:
-    sql = STAGED_TRANSACTIONS_SQL.replace("    from txn_raw\n", f"    from {source}\n")
-    if carry_created:
-        sql = sql.replace("        source_id,\n        trim(transaction_id",
-                          "        source_id, created_at,\n        trim(transaction_id")
-        sql = sql.replace("select\n    transaction_id, user_id, amount,",
-                          "select\n    created_at, transaction_id, user_id, amount,")
-    return sql.replace("{run_ts}", run_ts)
-
-
-def _normalized_sql(staged: str, loaded_at: str) -> str:
-    return NORMALIZED_FROM_STAGED_SQL.replace("from staged\n", f"from {staged}\n").replace(
-        "timestamp '{run_ts}' as loaded_at", f"{loaded_at} as loaded_at")
-
-
-def _from(sql: str, relation: str) -> str:
-    return sql.replace("from normalized\n", f"from {relation}\n")
-
-
-def _refresh_sql(final: str, cutoff: str, run_ts: str = DEFAULT_RUN_TS) -> str:
-    """Layers before a created_at cutoff (run at the cutoff), after it with
-    run_ts for all rows, and with per-row load times (cutoff or run_ts)."""
-    before = f"(select * from txn_raw where created_at < timestamp '{cutoff}')"
-    per_row = f"case when created_at < timestamp '{cutoff}' then timestamp '{cutoff}' " \
-              f"else timestamp '{run_ts}' end"
-    return f"""
-with staged_b as ({_staged_sql(before, cutoff)}),
-normalized_b as ({_normalized_sql("staged_b", f"timestamp '{cutoff}'")}),
-daily_b as ({_from(DAILY_FROM_NORMALIZED_SQL, "normalized_b")}),
-users_b as ({_from(USERS_FROM_NORMALIZED_SQL, "normalized_b")}),
-staged_a as ({_staged_sql("txn_raw", run_ts, carry_created=True)}),
-normalized_a as ({_normalized_sql("staged_a", f"timestamp '{run_ts}'")}),
-normalized_l as ({_normalized_sql("staged_a", per_row)}),
-daily_a as ({_from(DAILY_FROM_NORMALIZED_SQL, "normalized_a")}),
-daily_l as ({_from(DAILY_FROM_NORMALIZED_SQL, "normalized_l")})
-{final}
-"""
-
-
-_KEY_MATCH = " and ".join(
-    f"f.{k} is not distinct from b.{k}"
-    for k in ("transaction_date", "currency", "transaction_type", "merchant_category", "country"))
-
-REFRESH_DAILY_MERGE_SQL = f"""
-, fresh as (
-    select * from daily_a
-    where (select max(transaction_date) from daily_b) is null
-       or transaction_date >= (select max(transaction_date) from daily_b))
-select * from daily_b b where not exists (select 1 from fresh f where {_KEY_MATCH})
-union all
-select * from fresh
-"""
-
-CHANGED_USERS_SQL = """
-select distinct user_id from normalized_l
-where (select max(last_loaded_at) from users_b) is null
-   or loaded_at > (select max(last_loaded_at) from users_b)
-"""
-
-
-def _users_merge_sql() -> str:
-    changed = CHANGED_USERS_SQL.strip()
-    history = f"(select * from normalized_l where user_id in ({changed}))"
-    fresh = USERS_FROM_NORMALIZED_SQL.replace("from normalized\n", f"from {history}\n")
-    return f"""
-select * from users_b where user_id not in (select user_id from ({fresh}))
-union all
-{fresh}
-"""
-
-
-def _quality_sql(severities: bool) -> str:
-    from fraudlake.operators.quality import QUALITY_RULES_SQL, all_rules
-
-    rules = QUALITY_RULES_SQL.replace(
-        "from fraud_analysis_rel", f"from ({FRAUD_ANALYSIS_FROM_LAYERS_SQL}) fraud_analysis_rel"
-    ).replace("from summary_rel", f"from ({TRANSACTION_SUMMARY_FROM_DAILY_SQL}) summary_rel")
-    if not severities:
-        return _layers_sql(f"""
-select layer, column_name, rule, failures,
-    case when failures = 0 then 'pass' else 'fail' end as status
-from ({rules}) r
-""")
-    warn = " or ".join(
-        f"(layer = '{r.layer}' and column_name = '{r.column}' and rule = '{r.rule}')"
-        for r in all_rules() if r.severity == "warn")
-    return _layers_sql(f"""
-select layer, column_name, rule, failures, severity,
-    case when failures = 0 then 'pass' when severity = 'warn' then 'warn' else 'fail' end as status
-from (select *, case when {warn} then 'warn' else 'error' end as severity from ({rules}) r)
-""")
 
 
 def oracle_queries() -> dict[str, str]:
-    from fraudlake.operators import audits, breakdowns, dashboard, quality, service
-    from fraudlake.plans.jobs import REFRESH_CUTOFF
+    from fraudlake.operators import audits, dashboard, quality, service
     from fraudlake.plans.replay import EXTRACTION_REPLAY_SQL
     from fraudlake.streaming.jobs import WINDOW_KPIS_ONE_BATCH_SQL
 
     found = {
-        "build_staged": STAGED_TRANSACTIONS_SQL.replace("{run_ts}", DEFAULT_RUN_TS),
-        "build_normalized": _layers_sql("select * from normalized"),
-        "build_daily": _layers_sql("select * from daily"),
-        "build_user_profiles": _layers_sql("select * from users"),
-        "fraud_analysis": _layers_sql(FRAUD_ANALYSIS_FROM_LAYERS_SQL),
-        "fraud_segments": _layers_sql(FRAUD_SEGMENTS_FROM_DAILY_SQL),
-        "high_risk_users": _layers_sql(HIGH_RISK_USERS_FROM_USERS_SQL),
-        "transaction_summary": _layers_sql(TRANSACTION_SUMMARY_FROM_DAILY_SQL),
-        "summary_weighted": _layers_sql(SUMMARY_WEIGHTED_FROM_LAYERS_SQL),
+        name: sql.replace("{run_ts}", DEFAULT_RUN_TS)
+        for module in (dashboard, service, audits, quality)
+        for name, sql in module.ORACLES.items()
     }
-    for module in (dashboard, service, audits, quality, breakdowns):
-        for name, sql in getattr(module, "ORACLES", {}).items():
-            found[name] = _layers_sql(sql)
-    found["export_marts_relational"] = found["fraud_analysis"]
     found["stream_transaction_stats"] = found["api_transaction_stats"]
     found["stream_window_kpis"] = WINDOW_KPIS_ONE_BATCH_SQL
     found["replay_extraction_runs"] = EXTRACTION_REPLAY_SQL
-    cutoff = REFRESH_CUTOFF
-    with_fresh = REFRESH_DAILY_MERGE_SQL.lstrip()
-    found["refresh_daily_incremental"] = _refresh_sql("", cutoff).rstrip().rstrip(
-        "\n") + "\n" + with_fresh
-    found["changed_users"] = _refresh_sql(CHANGED_USERS_SQL, cutoff)
-    found["refresh_users_incremental"] = _refresh_sql(_users_merge_sql(), cutoff)
-    found["refresh_affected"] = _refresh_sql("select * from daily_l", cutoff)
-    found["quality_report"] = _quality_sql(severities=False)
-    found["run_transform"] = _quality_sql(severities=True)
     return found

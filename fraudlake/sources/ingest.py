@@ -57,7 +57,7 @@ def encode_raw(docs: DataFrame) -> DataFrame:
 def _rounded_decimal(c: str, scale: int, precision: int) -> tuple[Column, Column]:
     """(value, misfit): the double rounded half away from zero from its shortest
     decimal text, and whether a non-NULL value fails to fit decimal(precision, scale)."""
-    exact = F.col(c).try_cast("decimal(38,10)")
+    exact = F.col(c).try_cast("decimal(38,20)")
     fitted = F.round(exact, scale).try_cast(f"decimal({precision},{scale})")
     return fitted, F.col(c).isNotNull() & fitted.isNull()
 

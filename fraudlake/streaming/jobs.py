@@ -14,6 +14,7 @@ code runs continuously.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,8 +67,11 @@ def stream_ingest_documents(documents: DataFrame, raw: AppendOnlyTable,
                             quarantine: AppendOnlyTable, checkpoint: str) -> StreamingQuery:
     """Load each micro-batch of documents into the raw table with the batch
     load's rules; ``created_at`` is the micro-batch start time."""
+    stream = hashlib.sha256(checkpoint.encode()).hexdigest()[:16]
+
     def load(batch: DataFrame, batch_id: int) -> None:
-        load_documents(batch, raw, quarantine, batch_time(), batch_key(batch_id))
+        # Another stream into the same table counts its batches from 0 too.
+        load_documents(batch, raw, quarantine, batch_time(), f"{stream}-{batch_key(batch_id)}")
 
     return _run(documents, load, checkpoint, "ingest_documents")
 

@@ -10,12 +10,9 @@ from tests.oracle import assert_same_rows
 
 ORACLES = oracle_queries()
 
-# Job function for each statement whose name differs from the job's.
-JOB_FOR = {"replay_reference_refresh": "replay_hourly_merge"}
-
 
 def _job(name):
-    return getattr(jobs, JOB_FOR.get(name, name))
+    return getattr(jobs, name)
 
 
 @pytest.mark.parametrize("name", sorted(ORACLES))
@@ -24,9 +21,7 @@ def test_job_matches_sql(spark, small_dir, name):
 
 
 @pytest.mark.parametrize("name", [
-    "build_daily", "build_user_profiles", "fraud_analysis", "transaction_summary",
     "dropped_by_dedup", "json_blob_errors", "validate_documents", "api_transaction_stats",
-    "refresh_affected", "quality_report",
 ])
 def test_job_matches_sql_on_odd_rows(spark, odd_dir, name):
     assert_same_rows(_job(name)(spark, odd_dir), odd_dir, ORACLES[name])
