@@ -26,6 +26,7 @@ from fraudlake.operators import (
 )
 from fraudlake.operators.daily import daily_transactions
 from fraudlake.operators.users import user_profiles
+from fraudlake.operators.velocity import velocity_alerts
 from fraudlake.plans import history as history_plan
 from fraudlake.plans import incremental, ingest, pipeline, replay
 from fraudlake.plans.layers import DEFAULT_PUBLISHED, Layers
@@ -292,6 +293,11 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.quality_report({name: layers.layer(name) for name in quality.LAYER_ORDER})
 
 
+def user_velocity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users with more than two transactions in a rolling hour, from the hour that crossed it."""
+    return velocity_alerts(_layers(spark, data_dir).normalized)
+
+
 # -- ingestion ----------------------------------------------------------------------------
 
 def ingest_documents(spark: SparkSession, data_dir: str) -> DataFrame:
