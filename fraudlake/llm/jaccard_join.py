@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from fraudlake.llm.components import connected_components
 from fraudlake.llm.shingles import mix, shingle_sets
-from fraudlake.llm.texts import by_ids, map_slices, slices, text_rows
+from fraudlake.llm.texts import by_ids, map_slices, slices, stored, text_rows
 
 #: Cells of the frequency table, the blocks it is summed in, and partial sums per block.
 CELLS, BLOCKS, PARTIALS = 1 << 20, 64, 64
@@ -70,10 +70,10 @@ def frequency_ranks(rows: DataFrame, n: int) -> np.ndarray:
 
 
 def _features(ranks: np.ndarray, n: int, percent: int) -> Callable[[pa.RecordBatch], pa.RecordBatch]:
-    """Per text: set size, two sums that identify the set, parity bits of its hashes, and the prefix in frequency order."""
+    """Per text: set size, two sums that identify the set, parity bits of its hashes, the prefix in frequency order, and a sum that identifies it."""
 
     def work(part: pa.RecordBatch) -> pa.RecordBatch:
-        sizes, sums, bits, prefixes = [], ([], []), [], []
+        sizes, sums, bits, prefixes, prefix_sums = [], ([], []), [], [], []
         for values in shingle_sets(part.column("text"), n):
             size = len(values)
             order = (ranks[(values >> np.uint64(44)).astype(np.int64)].astype(np.uint64) << np.uint64(56)) | (values >> np.uint64(8))
@@ -86,11 +86,12 @@ def _features(ranks: np.ndarray, n: int, percent: int) -> Callable[[pa.RecordBat
             odd = np.bincount((values & np.uint64(64 * WORDS - 1)).astype(np.int64), minlength=64 * WORDS) & 1
             bits.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
             prefixes.append(values[first].view(np.int64))
+            prefix_sums.append(mix(values[first]).sum(dtype=np.uint64).astype(np.int64))
         ends = np.cumsum([0, *map(len, prefixes)]).astype(np.int32)
         flat = np.concatenate(prefixes) if prefixes else np.empty(0, np.int64)
         return pa.RecordBatch.from_arrays(
-            [part.column("id"), pa.array(sizes, pa.int64()), pa.array(sums[0], pa.int64()), pa.array(sums[1], pa.int64()), pa.array(bits, pa.list_(pa.int64())), pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))],
-            ["id", "size", "sum_a", "sum_b", "bits", "prefix"],
+            [part.column("id"), pa.array(sizes, pa.int64()), pa.array(sums[0], pa.int64()), pa.array(sums[1], pa.int64()), pa.array(bits, pa.list_(pa.int64())), pa.ListArray.from_arrays(pa.array(ends), pa.array(flat)), pa.array(prefix_sums, pa.int64())],
+            ["id", "size", "sum_a", "sum_b", "bits", "prefix", "prefix_sum"],
         )
 
     return work
@@ -161,8 +162,8 @@ def _open_pairs(shared: DataFrame, groups: DataFrame, percent: int) -> DataFrame
     placed = shared.select("token", "lead", "at").join(groups.select("lead", "component"), "lead")
     # Most shared n-grams lie within one component by now, and only few rows must carry what the filters need.
     mixed = placed.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count_if(F.col("component").isNull()).alias("unknown")).filter("unknown > 0 or low <> high")
-    sides = placed.drop("component").join(mixed.select("token"), "token", "left_semi").join(groups, "lead").checkpoint()
-    a, b = _sides(sides, "token", "lead", "size", "at", "bits", "component")
+    sides = placed.drop("component").join(mixed.select("token"), "token", "left_semi").join(groups, "lead")
+    a, b = _sides(stored(sides), "token", "lead", "size", "at", "bits", "component")
     return a.join(
         b,
         (F.col("token_a") == F.col("token_b"))
@@ -176,7 +177,7 @@ def _open_pairs(shared: DataFrame, groups: DataFrame, percent: int) -> DataFrame
 def _verified(pairs: DataFrame, rows: DataFrame, n: int, percent: int) -> DataFrame:
     """The pairs ``a, b`` whose texts are similar enough."""
     pairs = pairs.distinct().checkpoint()
-    a, b = _sides(by_ids(rows, pairs.select(F.explode(F.array("a", "b")).alias("id")), "left_semi").checkpoint(), "id", "text")
+    a, b = _sides(by_ids(rows, pairs.select(F.explode(F.array("a", "b")).alias("id")), "left_semi"), "id", "text")
     found = pairs.join(b, F.col("b") == F.col("id_b")).join(a, F.col("a") == F.col("id_a")).select("a", "b", "text_a", "text_b")
     return found.mapInArrow(_overlaps(n, percent), "a long, b long").checkpoint()
 
@@ -194,14 +195,14 @@ def ngram_jaccard_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str
     holder only; afterwards only pairs from different components are left.
     """
     rows = text_rows(docs, id_col, text_col)
-    schema = "id long, size long, sum_a long, sum_b long, bits array<long>, prefix array<long>"
-    features = map_slices(rows, _features(frequency_ranks(rows, n), n, percent), schema).checkpoint()
+    schema = "id long, size long, sum_a long, sum_b long, bits array<long>, prefix array<long>, prefix_sum long"
+    features = stored(map_slices(rows, _features(frequency_ranks(rows, n), n, percent), schema))
     same = ["size", "sum_a", "sum_b"]
-    classes = features.filter("size > 0").groupBy(*same).agg(F.min("id").alias("rep"), F.count("*").alias("copies"), F.first("bits").alias("bits"), F.first("prefix").alias("prefix"))
+    classes = features.filter("size > 0").groupBy(*same, "prefix_sum").agg(F.min("id").alias("rep"), F.count("*").alias("copies"))
     # Classes with the same size and prefix form a group, led by the smallest id.
-    classes = classes.withColumn("lead", F.min("rep").over(Window.partitionBy("size", "prefix"))).checkpoint()
-    leads = classes.filter("rep = lead")
-    shared = _shared_ngrams(leads).checkpoint()
+    classes = stored(classes.withColumn("lead", F.min("rep").over(Window.partitionBy("size", "prefix_sum"))))
+    leads = by_ids(features, classes.filter("rep = lead").select(F.col("lead").alias("id")), "left_semi").withColumnRenamed("id", "lead")
+    shared = stored(_shared_ngrams(leads))
 
     members = classes.filter("rep <> lead").select(F.col("lead").alias("a"), F.col("rep").alias("b"))
     links = _verified(members.union(_near_pairs(shared, leads, percent)), rows, n, percent)

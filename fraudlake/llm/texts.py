@@ -8,6 +8,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
+from fraudlake.session import new_workspace
+
 #: Bytes of text that a task works on at once; bounds its arrays whatever the batch size.
 SLICE_BYTES = 2 << 20
 
@@ -21,6 +23,13 @@ def by_ids(rows: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     return rows.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, ids.columns[0], how).select(rows.columns)
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Cut the lineage of a large table with a compressed copy in the shared folder, which is read back by column."""
+    path = new_workspace(rows.sparkSession, "corpus")
+    rows.write.option("compression", "zstd").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def text_rows(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """The two columns an operator needs, as ``id`` and ``text``; null texts become empty."""
     return docs.select(docs[id_col].cast("long").alias("id"), F.coalesce(docs[text_col], F.lit("")).alias("text"))
