@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from fraudlake.llm.shingles import mix, utf8
-from fraudlake.llm.texts import map_slices, slices, text_rows
+from fraudlake.llm.texts import by_ids, map_slices, slices, stored, text_rows
 
 #: A chunk ends where this many bits of the rolling hash are zero: 32 bytes on average.
 END_BITS = 5
@@ -118,10 +118,10 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     and empty ones have no row. Ids must be unique.
     """
     rows = text_rows(docs, id_col, text_col)
-    chunks = map_slices(rows, _chunks, "id long, digests array<long>, ends array<int>").checkpoint()
+    chunks = stored(map_slices(rows, _chunks, "id long, digests array<long>, ends array<int>"))
     single = chunks.select("id", F.posexplode("digests").alias("at", "digest"))
     shared = single.groupBy("digest").agg(F.max("id").alias("last"), F.min(F.struct("id", "at")).alias("first")).filter("last > first.id").select("digest", "first")
-    repeated = single.join(shared, "digest").groupBy("id").agg(F.collect_list(F.struct("at", "first")).alias("repeated"))
-    found = chunks.select("id", "ends").join(repeated, "id").join(rows, "id").select("id", "text", "ends", "repeated")
+    repeated = stored(single.join(shared, "digest").groupBy("id").agg(F.collect_list(F.struct("at", "first")).alias("repeated")))
+    found = chunks.select("id", "ends").join(repeated, "id").join(by_ids(rows, repeated.select("id"), "left_semi"), "id").select("id", "text", "ends", "repeated")
     schema = "id long, n_passages long, repeated_bytes long, removed_bytes long, first_ids array<long>, text string"
     return found.mapInArrow(_cut, schema).withColumnRenamed("id", id_col)

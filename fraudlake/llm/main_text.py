@@ -19,7 +19,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, functions as F
 
-from fraudlake.llm.texts import map_slices, slices
+from fraudlake.llm.texts import map_slices, sent_if_small, slices, stored
 
 #: An element is template if at least this share of so many pages (at least) has its text.
 TEMPLATE_SHARE, TEMPLATE_PAGES = 0.9, 5
@@ -234,14 +234,17 @@ def main_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
     """
     host = F.coalesce(F.lower(F.regexp_extract(url_col, r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
     rows = pages.select(pages[id_col].cast("long").alias("id"), pages[url_col].alias("url"), host.alias("host"), F.coalesce(html_col, F.lit("")).alias("text"))
-    outlines = map_slices(rows.select("id", "host", "text"), _outline, "id long, host string, skeleton string, texts array<long>").checkpoint()
+    outlines = stored(map_slices(rows.select("id", "host", "text"), _outline, "id long, host string, skeleton string, texts array<long>"))
     # A page with its host's most frequent outline stands for the host; of equally frequent ones the shortest, so aligning stays cheap.
     shapes = outlines.groupBy("host", "skeleton").agg(F.count("*").alias("pages"), F.min(F.struct("id", "texts")).alias("first"))
     usual = shapes.groupBy("host").agg(F.min(F.struct(-F.col("pages"), F.length("skeleton"), "skeleton", F.col("first.texts").alias("texts"))).alias("page"))
     references = usual.select("host", F.col("page.skeleton").alias("reference"), F.col("page.texts").alias("reference_texts"))
+    # Sent to the pages where that is possible, so that a host with many pages is no single task.
+    references = sent_if_small(references, F.octet_length("reference") + 8 * F.size("reference_texts"))
     agreement = outlines.join(references, "host").select("host", "skeleton", "texts", "reference", "reference_texts").mapInArrow(_agreement, "host string, element int, met long, same long")
     constant = agreement.groupBy("host", "element").agg(F.sum("met").alias("met"), F.sum("same").alias("same")).filter((F.col("met") >= TEMPLATE_PAGES) & (F.col("same") >= TEMPLATE_SHARE * F.col("met")))
     hashes = constant.join(references, "host").select("host", "reference", F.struct("element", F.col("reference_texts")[F.col("element")].alias("hash")).alias("template"))
     templates = hashes.groupBy("host").agg(F.first("reference").alias("reference"), F.collect_list("template").alias("template"))
+    templates = sent_if_small(templates, F.octet_length("reference") + 16 * F.size("template"))
     found = rows.join(templates, "host", "left").select("id", "url", "text", "reference", "template")
     return found.mapInArrow(_extract, "id long, url string, text string, n_chars long").withColumnRenamed("id", id_col)

@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from fraudlake.session import new_workspace
 
@@ -15,6 +15,8 @@ SLICE_BYTES = 2 << 20
 
 #: Ids that may be sent to all tasks (8 MB of them); with more, both sides are shuffled.
 BROADCAST_IDS = 1_000_000
+#: Bytes of other tables that may be sent to all tasks.
+BROADCAST_BYTES = 32 << 20
 
 
 def by_ids(rows: DataFrame, ids: DataFrame, how: str) -> DataFrame:
@@ -30,6 +32,12 @@ def stored(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def sent_if_small(rows: DataFrame, size: Column) -> DataFrame:
+    """A table to join with, stored; broadcast only where ``size``, the bytes of a row, adds up to little."""
+    rows = stored(rows)
+    return F.broadcast(rows) if (rows.agg(F.sum(size)).first()[0] or 0) <= BROADCAST_BYTES else rows
+
+
 def text_rows(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """The two columns an operator needs, as ``id`` and ``text``; null texts become empty."""
     return docs.select(docs[id_col].cast("long").alias("id"), F.coalesce(docs[text_col], F.lit("")).alias("text"))

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from fraudlake.llm.shingles import word_hashes
-from fraudlake.llm.texts import map_slices, slices, text_rows
+from fraudlake.llm.texts import map_slices, slices, stored, text_rows
 
 #: Absolute discount; texts that must hold a word before it tells the classes apart.
 DISCOUNT, LEAST_TEXTS = 0.75, 3
@@ -64,7 +64,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _difference_table(labelled: DataFrame) -> np.ndarray:
     """Difference of the two models' log-probabilities for every known word, by hash."""
-    counts = labelled.mapInArrow(_count_words, "word long, toxic long, ordinary long, texts long").groupBy("word").agg(*(F.sum(c).alias(c) for c in ("toxic", "ordinary", "texts"))).checkpoint()
+    counts = stored(labelled.mapInArrow(_count_words, "word long, toxic long, ordinary long, texts long").groupBy("word").agg(*(F.sum(c).alias(c) for c in ("toxic", "ordinary", "texts"))))
     kinds = ("toxic", "ordinary")
     totals = counts.agg(*(F.sum(k).alias(k) for k in kinds), *(F.count(F.when(F.col(k) > 0, 1)).alias(f"{k}_words") for k in kinds), F.sum("texts").alias("texts")).first()
     table = np.zeros(1 << TABLE_BITS, np.float32)
@@ -139,7 +139,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     With one class only, every text scores the same.
     """
     marked = labels.filter(labels[label_col].isin(0, 1)).groupBy(labels[id_col].cast("long").alias("id")).agg(F.max(label_col).cast("int").alias("toxic"))
-    labelled = _words(text_rows(docs, id_col, text_col)).join(marked, "id").select("id", "text", "toxic").checkpoint()
+    labelled = stored(_words(text_rows(docs, id_col, text_col)).join(marked, "id").select("id", "text", "toxic"))
     differences = _difference_table(labelled)
     signals = map_slices(labelled.select("id", "text"), _signals(differences), "id long, mean double, share double, strong double")
     return ToxicityModel(differences, _calibrate(signals.join(labelled.select("id", "toxic"), "id")))
