@@ -33,6 +33,7 @@ from fraudlake.operators.normalize import normalize
 from fraudlake.operators.staging import latest_per_key, staged_versions
 from fraudlake.operators.users import user_profiles
 from fraudlake.schemas import DAILY_KEY, NORMALIZED_COLUMNS, NORMALIZED_SCHEMA
+from fraudlake.sources.parts import DatedTables
 from fraudlake.sources.store import TableStore
 
 
@@ -131,85 +132,54 @@ def refresh_normalized(normalized_before: DataFrame, raw_all: DataFrame, new_raw
     return touched, old_rows, new_rows.select(*NORMALIZED_COLUMNS)
 
 
-def affected_values(old_rows: DataFrame, new_rows: DataFrame, column: str) -> DataFrame:
-    return old_rows.select(column).unionByName(new_rows.select(column)).distinct()
-
-
-def _replace_dates(store: TableStore, name: str, rebuilt: DataFrame, dates: list,
-                   kept: set | None = None) -> set:
-    """Overwrite the date partitions of ``name`` present in ``rebuilt`` and drop
-    the other ``dates`` (left without rows); returns the dates kept.
-
-    Pass ``kept`` when it is already known; otherwise ``rebuilt`` is
-    checkpointed first, because it may read the very partitions it replaces.
-    """
-    if kept is None:
-        rebuilt = rebuilt.checkpoint(eager=True)
-        kept = {r["transaction_date"] for r in
-                rebuilt.select("transaction_date").distinct().collect()}
-    store.overwrite_partitions(rebuilt, name, ["transaction_date"])
-    store.drop_partitions(name, "transaction_date", [d.isoformat() for d in dates if d not in kept])
-    return kept
-
-
-def empty_tables(store: TableStore) -> None:
-    """Create empty normalized, daily and user tables for a first refresh."""
-    spark = store.spark
-    empty = spark.createDataFrame([], NORMALIZED_SCHEMA)
-    if not store.exists("normalized"):
-        store.write(empty, "normalized", ["transaction_date"])
-    if not store.exists("daily"):
-        store.write(daily_transactions(empty), "daily", ["transaction_date"])
-    if not store.exists("users"):
-        store.write(user_profiles(empty), "users")
+def warehouse_tables(store: TableStore) -> DatedTables:
+    """The stored normalized, daily and user tables, as one state."""
+    empty = store.spark.createDataFrame([], NORMALIZED_SCHEMA)
+    return DatedTables(store, {
+        "normalized": NORMALIZED_SCHEMA,
+        "daily": daily_transactions(empty).schema,
+        "users": user_profiles(empty).schema,
+    })
 
 
 def refresh_affected(store: TableStore, raw_all: DataFrame, new_raw: DataFrame, run_ts: str,
                      cutoffs: list[str]) -> dict[str, DataFrame]:
     """Refresh the stored normalized, daily and user tables for one new load.
 
-    Normalized and daily: every date that gained or lost a normalized row has
-    its partition rebuilt and replaced; a date left without rows has its
-    partition dropped; other partitions are not touched.  Users: every user
-    that gained or lost a row is recomputed from all of the user's rows, and
-    users left without rows vanish.
+    Normalized and daily: every date that gained or lost a normalized row is
+    rebuilt; a date left without rows goes; other dates are not touched.
+    Users: every user that gained or lost a row is recomputed from all of the
+    user's rows, and users left without rows vanish.
+
+    The three tables become current together at the end. A refresh that stops
+    earlier leaves the tables as they were, so it can simply run again.
     """
-    empty_tables(store)
-    normalized_before = store.read("normalized", NORMALIZED_SCHEMA)
-    if normalized_before.limit(1).count() == 0:
+    tables = warehouse_tables(store)
+    if not tables.places:
         # A first load touches everything: build every table directly.
-        normalized = store.write(
-            normalized_with_load_times(raw_all, run_ts, cutoffs).select(*NORMALIZED_COLUMNS),
-            "normalized", ["transaction_date"])
-        daily = store.write(daily_transactions(normalized), "daily", ["transaction_date"])
-        users = store.write(user_profiles(normalized), "users")
-        return {"normalized": normalized, "daily": daily, "users": users}
-    touched, old_rows, new_rows = refresh_normalized(
-        normalized_before, raw_all, new_raw, run_ts, cutoffs)
-    # Both are small (the touched transactions) and each is read three times.
-    # The old rows come from partitions about to be replaced, so they are
-    # checkpointed (a cached copy would be recomputed from the new files
-    # once the path is rewritten); the new rows come from raw and are cached.
-    old_rows = old_rows.checkpoint(eager=True)
-    new_rows = new_rows.persist()
-
-    # Affected dates are bounded by the calendar, so they are resolved to a
-    # literal list and prune the date partitions at the scan.
-    dates = [r["transaction_date"] for r in
-             affected_values(old_rows, new_rows, "transaction_date").collect()]
-    in_dates = F.col("transaction_date").isin(dates)
-    rebuilt = normalized_before.filter(in_dates).join(
-        touched, "transaction_id", "left_anti").unionByName(new_rows)
-    kept = _replace_dates(store, "normalized", rebuilt, dates)
-    normalized = store.read("normalized")
-    # A date has daily groups exactly when it has normalized rows.
-    _replace_dates(store, "daily", daily_transactions(normalized.filter(in_dates)), dates, kept)
-    daily = store.read("daily")
-
-    users_touched = affected_values(old_rows, new_rows, "user_id")
-    recomputed = user_profiles(normalized.join(users_touched, "user_id", "left_semi"))
-    users_after = store.read("users").join(users_touched, "user_id", "left_anti").unionByName(
-        recomputed, allowMissingColumns=True)
-    users = store.write(users_after, "users")
-    new_rows.unpersist()
-    return {"normalized": normalized, "daily": daily, "users": users}
+        tables.put(normalized_with_load_times(raw_all, run_ts, cutoffs), "normalized")
+        normalized = tables.read("normalized")
+        tables.put(daily_transactions(normalized), "daily")
+        tables.put(user_profiles(normalized), "users")
+    else:
+        before = tables.read("normalized")
+        touched, old_rows, new_rows = refresh_normalized(before, raw_all, new_raw, run_ts, cutoffs)
+        new_rows = new_rows.persist()
+        changed = old_rows.select("transaction_date", "user_id").union(
+            new_rows.select("transaction_date", "user_id")).distinct().checkpoint()
+
+        # Affected dates are bounded by the calendar, so they are resolved to a
+        # literal list and prune the date partitions at the scan.
+        dates = [r["transaction_date"] for r in changed.select("transaction_date").distinct().collect()]
+        in_dates = F.col("transaction_date").isin(dates)
+        kept = before.filter(in_dates).join(touched, "transaction_id", "left_anti")
+        tables.put(kept.unionByName(new_rows), "normalized", dates)
+        new_rows.unpersist()
+        normalized = tables.read("normalized")
+        tables.put(daily_transactions(normalized.filter(in_dates)), "daily", dates)
+
+        users = changed.select("user_id").distinct()
+        recomputed = user_profiles(normalized.join(users, "user_id", "left_semi"))
+        tables.put(tables.read("users").join(users, "user_id", "left_anti").unionByName(recomputed), "users")
+    tables.publish()
+    return {name: tables.read(name) for name in tables.schemas}

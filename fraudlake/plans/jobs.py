@@ -24,8 +24,6 @@ from fraudlake.operators import (
     scoring,
     service,
 )
-from fraudlake.operators.daily import daily_transactions
-from fraudlake.operators.users import user_profiles
 from fraudlake.operators.velocity import velocity_alerts
 from fraudlake.plans import history as history_plan
 from fraudlake.plans import incremental, ingest, pipeline, replay
@@ -401,11 +399,7 @@ def refresh_affected(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = read_raw(spark, data_dir)
     cutoff = F.lit(REFRESH_CUTOFF).cast("timestamp_ntz")
     before = raw.filter(F.col("created_at") < cutoff)
-    normalized = store.write(
-        incremental.normalized_with_load_times(before, REFRESH_CUTOFF, [REFRESH_CUTOFF]),
-        "normalized", ["transaction_date"])
-    store.write(daily_transactions(normalized), "daily", ["transaction_date"])
-    store.write(user_profiles(normalized), "users")
+    incremental.refresh_affected(store, before, before, REFRESH_CUTOFF, [REFRESH_CUTOFF])
     tables = incremental.refresh_affected(
         store, raw, raw.filter(F.col("created_at") >= cutoff), DEFAULT_RUN_TS,
         [REFRESH_CUTOFF, DEFAULT_RUN_TS])

@@ -5,9 +5,7 @@ A table ``name`` under ``root`` is a folder of versions,
 and readers take the newest complete one (a version is complete once Spark's
 ``_SUCCESS`` marker is present).  Writing a new version never touches the one
 being read, so a job can read a table and replace it in the same plan, and a
-job stopped part way leaves the previous version readable.  Replacing only
-some date partitions (``overwrite_partitions``) writes into the newest version
-with dynamic partition overwrite.
+job stopped part way leaves the previous version readable.
 """
 
 from __future__ import annotations
@@ -118,32 +116,6 @@ class TableStore:
         self._store_schema(name, df.schema)
         return self.read(name)
 
-    def overwrite_partitions(self, df: DataFrame, name: str, partition_by: list[str]) -> None:
-        """Replace only the partitions present in ``df`` in the newest version."""
-        path = self.current_path(name)
-        if path is None:
-            self.write(df, name, partition_by)
-            return
-        (
-            df.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*partition_by)
-            .parquet(path)
-        )
-
-    def drop_partitions(self, name: str, column: str, values: list[str]) -> None:
-        """Delete partition folders ``column=value`` from the newest version.
-
-        Only folders inside a version this store wrote are removed.
-        """
-        path = self.current_path(name)
-        if path is None:
-            return
-        for value in values:
-            fs, jpath = self._fs(f"{path}/{column}={value}")
-            if fs.exists(jpath):
-                fs.delete(jpath, True)
-
 
 class AppendOnlyTable:
     """An append-only Parquet table: seed datasets plus committed batch folders.

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -14,7 +15,8 @@ from fraudlake.operators.normalize import normalized_transactions
 from fraudlake.operators.staging import staged_transactions
 from fraudlake.operators.users import user_profiles
 from fraudlake.plans import incremental, replay
-from fraudlake.schemas import DAILY_COLUMNS, USER_COLUMNS
+from fraudlake.schemas import DAILY_COLUMNS, NORMALIZED_COLUMNS, USER_COLUMNS
+from fraudlake.sources.parts import DatedTables
 from fraudlake.sources.store import TableStore
 from tests.rows import raw_frame, raw_row, ts
 
@@ -90,11 +92,7 @@ def test_refresh_affected_equals_full_rebuild(spark, scratch_dir):
     cutoffs = ["2024-01-08 02:00:00", "2024-01-08 03:20:00", "2024-01-08 06:00:00"]
     store = TableStore(spark, scratch_dir)
     first = raw.filter(F.col("created_at") < F.lit(cutoffs[0]).cast("timestamp_ntz"))
-    normalized = store.write(
-        incremental.normalized_with_load_times(first, cutoffs[0], cutoffs[:1]),
-        "normalized", ["transaction_date"])
-    store.write(daily_transactions(normalized), "daily", ["transaction_date"])
-    store.write(user_profiles(normalized), "users")
+    incremental.refresh_affected(store, first, first, cutoffs[0], cutoffs[:1])
     for i in range(1, len(cutoffs)):
         lo = F.lit(cutoffs[i - 1]).cast("timestamp_ntz")
         hi = F.lit(cutoffs[i]).cast("timestamp_ntz")
@@ -106,6 +104,38 @@ def test_refresh_affected_equals_full_rebuild(spark, scratch_dir):
     assert _rows(tables["users"], USER_COLUMNS) == _rows(user_profiles(full), USER_COLUMNS)
 
 
+@pytest.mark.parametrize("stop_after", [1, 2, 3, 4])
+def test_a_stopped_refresh_can_run_again(spark, scratch_dir, monkeypatch, stop_after):
+    raw = _timeline(spark)
+    cutoffs = ["2024-01-08 02:00:00", "2024-01-08 06:00:00"]
+    early = F.col("created_at") < F.lit(cutoffs[0]).cast("timestamp_ntz")
+    store = TableStore(spark, scratch_dir)
+    first = incremental.refresh_affected(store, raw.filter(early), raw.filter(early), cutoffs[0], cutoffs[:1])
+    before = _rows(first["daily"], DAILY_COLUMNS)
+    writes = []
+
+    def stopping(write):
+        def run(*args):
+            write(*args)
+            writes.append(write)
+            if len(writes) == stop_after:
+                raise InterruptedError
+        return run
+
+    with monkeypatch.context() as patch:
+        for name in ("put", "publish"):
+            patch.setattr(DatedTables, name, stopping(getattr(DatedTables, name)))
+        with pytest.raises(InterruptedError):
+            incremental.refresh_affected(store, raw, raw.filter(~early), cutoffs[1], cutoffs)
+    if stop_after < 4:
+        assert _rows(incremental.warehouse_tables(store).read("daily"), DAILY_COLUMNS) == before
+    tables = incremental.refresh_affected(store, raw, raw.filter(~early), cutoffs[1], cutoffs)
+    full = incremental.normalized_with_load_times(raw, cutoffs[1], cutoffs)
+    assert _rows(tables["normalized"], NORMALIZED_COLUMNS) == _rows(full, NORMALIZED_COLUMNS)
+    assert _rows(tables["daily"], DAILY_COLUMNS) == _rows(daily_transactions(full), DAILY_COLUMNS)
+    assert _rows(tables["users"], USER_COLUMNS) == _rows(user_profiles(full), USER_COLUMNS)
+
+
 def test_merge_refresh_keeps_stale_rows_and_never_deletes(spark):
     raw = _timeline(spark)
     cutoff = "2024-01-08 02:00:00"
@@ -163,11 +193,7 @@ def test_refresh_equals_rebuild_for_any_cutoffs(spark, minutes):
     cutoffs.append("2024-01-08 06:00:00")
     store = TableStore(spark, tempfile.mkdtemp(prefix="fraudlake-refresh-"))
     first = raw.filter(F.col("created_at") < F.lit(cutoffs[0]).cast("timestamp_ntz"))
-    normalized = store.write(
-        incremental.normalized_with_load_times(first, cutoffs[0], cutoffs[:1]),
-        "normalized", ["transaction_date"])
-    store.write(daily_transactions(normalized), "daily", ["transaction_date"])
-    store.write(user_profiles(normalized), "users")
+    incremental.refresh_affected(store, first, first, cutoffs[0], cutoffs[:1])
     for i in range(1, len(cutoffs)):
         lo = F.lit(cutoffs[i - 1]).cast("timestamp_ntz")
         hi = F.lit(cutoffs[i]).cast("timestamp_ntz")
