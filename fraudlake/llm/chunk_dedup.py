@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, functions as F
 from fraudlake.llm.shingles import mix, utf8
 from fraudlake.llm.texts import by_ids, map_slices, slices, stored, text_rows
 
+#: Bytes that the rolling hash covers.
+WINDOW = 32
 #: A chunk ends where this many bits of the rolling hash are zero: 32 bytes on average.
 END_BITS = 5
 #: Least length in bytes of a repeated passage, as far as whole chunks cover it.
@@ -31,13 +33,17 @@ _ODD_BASE = 0x9E3779B97F4A7C15
 
 
 def chunk_ends(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Where chunks end in texts that lie one after another; every text ends a chunk."""
+    """Where chunks end in texts that lie one after another; every text ends a chunk, and no chunk ends inside a character."""
     rolling = _GEAR[data]
     step = 1
-    while step < 32:
+    while step < WINDOW:
         rolling[step:] += rolling[:-step] << np.uint32(step)
         step *= 2
     ends = np.flatnonzero(rolling >> np.uint32(32 - END_BITS) == 0) + 1
+    # Nearer to a text's start, the hash also covers the text before it.
+    ends = ends[ends - offsets[np.searchsorted(offsets, ends) - 1] >= WINDOW]
+    characters = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
+    ends = characters[np.searchsorted(characters, ends)]
     return np.unique(np.concatenate((ends, offsets[1:][np.diff(offsets) > 0])))
 
 
@@ -100,8 +106,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                         "repeated_bytes": sum(p[1] - p[0] for p in passages),
                         "removed_bytes": len(data) - sum(map(len, kept)),
                         "first_ids": sorted(set().union(*(p[3] for p in passages))),
-                        # A chunk may end inside a character; a cut then leaves broken bytes, which are dropped.
-                        "text": b"".join(kept).decode(errors="ignore"),
+                        "text": b"".join(kept).decode(),
                     })
             yield pa.RecordBatch.from_pylist(rows, _CUT)
 
