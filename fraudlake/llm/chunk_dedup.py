@@ -77,7 +77,8 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows = []
             for row in part.to_pylist():
                 data = row["text"].encode()
-                known = {chunk["at"]: chunk["first"] for chunk in row["repeated"]}
+                known = {chunk["at"]: (chunk["first"], chunk["digest"]) for chunk in row["repeated"]}
+                seen = set()
                 ends = row["ends"]
                 passages: list[list] = []  # start, end, removed pieces, first holders
                 start, open_ = 0, None
@@ -87,9 +88,11 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                             open_ = [start, end, [], set()]
                             passages.append(open_)
                         open_[1] = end
-                        if known[at]["id"] != row["id"] or known[at]["at"] != at:
+                        first, digest = known[at]
+                        if first != row["id"] or digest in seen:
                             open_[2].append((start, end))
-                            open_[3].add(known[at]["id"])
+                            open_[3].add(first)
+                        seen.add(digest)
                     else:
                         open_ = None
                     start = end
@@ -125,8 +128,8 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     rows = text_rows(docs, id_col, text_col)
     chunks = stored(map_slices(rows, _chunks, "id long, digests array<long>, ends array<int>"))
     single = chunks.select("id", F.posexplode("digests").alias("at", "digest"))
-    shared = single.groupBy("digest").agg(F.max("id").alias("last"), F.min(F.struct("id", "at")).alias("first")).filter("last > first.id").select("digest", "first")
-    repeated = stored(single.join(shared, "digest").groupBy("id").agg(F.collect_list(F.struct("at", "first")).alias("repeated")))
+    shared = single.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("last > first").select("digest", "first")
+    repeated = stored(single.join(shared, "digest").groupBy("id").agg(F.collect_list(F.struct("at", "first", "digest")).alias("repeated")))
     found = chunks.select("id", "ends").join(repeated, "id").join(by_ids(rows, repeated.select("id"), "left_semi"), "id").select("id", "text", "ends", "repeated")
     schema = "id long, n_passages long, repeated_bytes long, removed_bytes long, first_ids array<long>, text string"
     return found.mapInArrow(_cut, schema).withColumnRenamed("id", id_col)
