@@ -4,7 +4,8 @@ By the q-gram lemma, a passage of ``m`` characters and a copy with at most ``e``
 edits share at least ``m - q + 1 - e * q`` q-grams, and these lie within ``e``
 diagonals of each other (place in the text minus place in the passage). Shared
 q-grams are counted in overlapping bands of diagonals; bands that reach the
-bound are verified by an alignment within the band.
+bound are verified by an alignment within the band. Upper and lower case count
+as the same.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
 from fraudlake.llm.shingles import utf8
@@ -37,6 +39,16 @@ class Passages:
     coarse: np.ndarray
 
 
+def one_case(texts: pa.Array) -> pa.Array:
+    """The texts in lower case, character by character; by way of upper case, so that all forms of a letter become one."""
+    return pc.utf8_lower(pc.utf8_upper(texts))
+
+
+def _borders(data: np.ndarray) -> np.ndarray:
+    """Where characters start in UTF-8 bytes, with the end of the last."""
+    return np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
+
+
 def qgrams(data: np.ndarray) -> np.ndarray:
     """A hash for the ``Q`` bytes from each place on."""
     count = max(0, len(data) - Q + 1)
@@ -52,7 +64,8 @@ def qgrams(data: np.ndarray) -> np.ndarray:
 
 def index_passages(ids: list[int], texts: list[str]) -> Passages:
     """Index the passages that are long enough to be told from chance (three q-grams at least)."""
-    kept = [(i, text.strip().encode()) for i, text in zip(ids, texts, strict=True) if text and len(text.strip().encode()) >= 3 * Q]
+    stripped = one_case(pa.array([(text or "").strip() for text in texts], pa.string())).to_pylist()
+    kept = [(i, text.encode()) for i, text in zip(ids, stripped, strict=True) if len(text.encode()) >= 3 * Q]
     grams = [qgrams(np.frombuffer(text, np.uint8)) for _, text in kept]
     hashes = np.concatenate(grams) if grams else np.empty(0, np.uint64)
     owner = np.repeat(np.arange(len(grams)), [len(g) for g in grams]) if grams else np.empty(0, np.int64)
@@ -85,7 +98,7 @@ def banded_distance(passage: bytes, text: bytes, start: int, edits: int) -> tupl
 
 
 def find_passages(data: np.ndarray, passages: Passages) -> list[tuple[int, int, int, int]]:
-    """``(passage, start, end, edits)`` in bytes for every passage found in the bytes of one text."""
+    """``(passage, start, end, edits)`` in bytes for every passage found in the bytes of one text, which ``one_case`` has gone over."""
     grams = qgrams(data)
     spots = np.flatnonzero(passages.coarse[(grams >> np.uint64(64 - _FILTER_BITS)).astype(np.int64)])
     return _align(data, grams[spots], spots, passages)
@@ -121,7 +134,8 @@ def _align(data: np.ndarray, grams: np.ndarray, spots: np.ndarray, passages: Pas
 
 def _search(passages: Passages) -> Callable[[pa.RecordBatch], pa.RecordBatch]:
     def work(part: pa.RecordBatch) -> pa.RecordBatch:
-        data, offsets = utf8(part.column("text"))
+        source, source_offsets = utf8(part.column("text"))
+        data, offsets = utf8(one_case(part.column("text")))
         grams = qgrams(data)
         spots = np.flatnonzero(passages.coarse[(grams >> np.uint64(64 - _FILTER_BITS)).astype(np.int64)])
         grams = grams[spots]
@@ -131,8 +145,11 @@ def _search(passages: Passages) -> Callable[[pa.RecordBatch], pa.RecordBatch]:
             start, end = offsets[row], offsets[row + 1]
             mine = slice(ranges[row], ranges[row + 1])
             whole = spots[mine] + Q <= end
-            for found in _align(data[start:end], grams[mine][whole], spots[mine][whole] - start, passages):
-                rows.append((row, *found))
+            found = _align(data[start:end], grams[mine][whole], spots[mine][whole] - start, passages)
+            if found:
+                # A letter's two cases may differ in bytes, but characters keep their number.
+                here, there = _borders(data[start:end]), _borders(source[source_offsets[row] : source_offsets[row + 1]])
+                rows += [(row, item, *there[np.searchsorted(here, (first, min(last, here[-1])))].tolist(), edits) for item, first, last, edits in found]
         columns = [list(column) for column in zip(*rows, strict=True)] or [[]] * 5
         ids = part.column("id").take(pa.array(columns[0], pa.int64()))
         return pa.RecordBatch.from_arrays([ids, *(pa.array(column, pa.int64()) for column in columns[1:])], ["id", "item_id", "start", "end", "edits"])
@@ -146,7 +163,7 @@ def benchmark_passages(
     """Benchmark passages in the texts, with up to ``EDIT_SHARE`` edits per byte.
 
     Returns a row for each occurrence: the text's id, ``item_id``, ``start`` and
-    ``end`` in UTF-8 bytes, and ``edits``. The passages are searched for in rounds
+    ``end`` in UTF-8 bytes, and ``edits``, with upper and lower case as the same. The passages are searched for in rounds
     of at most ``most_bytes`` bytes, so a benchmark of any size fits each task.
     Null texts and passages under three q-grams have no occurrences.
     """
