@@ -3,7 +3,8 @@
 Long runs of key-like characters are scanned with a sliding window. The Shannon
 entropy of the window is kept up to date from character counts, one character
 in and one out, and compared with a threshold for the window's character class.
-An allow list suppresses strings that look random but are no secrets.
+An allow list takes out parts that look random but are no secrets; what is left
+beside them is still scanned.
 """
 
 from __future__ import annotations
@@ -25,10 +26,10 @@ _HEX = re.compile(r"[0-9a-f]{32,}")
 #: Characters in a window, and the least entropy in bits of a secret for each character class.
 WINDOW = 20
 THRESHOLDS = {"hex": 2.9, "alphanumeric": 3.6, "base64": 3.8}
-#: Strings that are no secrets: UUIDs, dates and times, versions, words joined by hyphens or slashes, placeholders.
-ALLOWED = re.compile(
-    r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|[0-9/_+=-]+|[A-Za-z]+[0-9]{0,4}|(?:[A-Za-z]*[0-9]{0,4}[/_=+-]+)*[A-Za-z]*[0-9]{0,4}|.*(?:example|sample|placeholder|xxxx|0000|1234567).*", re.I
-)
+#: Parts of a string that are no secrets: UUIDs and placeholders.
+HARMLESS = re.compile(r"(?<![0-9a-z])[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}(?![0-9a-z])|examples?|samples?|placeholder|x{4,}|0{4,}|1234567", re.I)
+#: Strings that are no secrets as a whole: dates and times, versions, words joined by hyphens or slashes.
+ORDINARY = re.compile(r"[0-9/_+=-]++|(?:[A-Za-z]*+[0-9]{0,4}+[/_=+-]++)*+[A-Za-z]*+[0-9]{0,4}+")
 _CANDIDATE = re.compile(rf"[A-Za-z0-9+/_=-]{{{WINDOW},}}")
 _BITS = [0.0] + [count * math.log2(count) for count in range(1, WINDOW + 1)]
 
@@ -65,11 +66,16 @@ def random_spans(text: str, known: dict[str, Spans]) -> dict[str, Spans]:
     """Strings that look random, without allowed ones and those known by form."""
     found = []
     for match in _CANDIDATE.finditer(text):
-        value = match[0]
-        if value.isalpha() or ALLOWED.fullmatch(value):
+        value, places = match[0], range(*match.span())
+        if ORDINARY.fullmatch(value):
             continue
-        if part := _random_part(value):
-            found.append((match.start() + part[0], match.start() + part[1]))
+        if harmless := [part.span() for part in HARMLESS.finditer(value)]:
+            edges = [0, *(edge for span in harmless for edge in span), len(value)]
+            kept = [place for start, end in zip(edges[::2], edges[1::2], strict=True) for place in range(start, end)]
+            value, places = "".join(value[place] for place in kept), [match.start() + place for place in kept]
+        part = _random_part(value)
+        if part and not ORDINARY.fullmatch(value, *part):
+            found.append((places[part[0]], places[part[1] - 1] + 1))
     return {"entropy": without_overlap(found, known)} if found else {}
 
 
