@@ -79,22 +79,26 @@ _AT = r"\s*[\[({<]\s*(?:at|@)\s*[\])}>]\s*"
 _DOT = r"\s*[\[({<]\s*(?:dot|punkt|point|punto|\.)\s*[\])}>]\s*"
 _WORD = r"[A-Za-z0-9-]+"
 _BARE = rf"\s+at\s+{_WORD}(?:(?:\s+dot\s+|\.){_WORD})*\s+dot\s+(?:{ENDINGS})\b"
+# A number of up to three digits written one by one, or of any length in figures.
+_NUMBER = rf"(?:{_DIGIT}(?:[\s,-]+{_DIGIT}){{1,2}}|[0-9]++|{_DIGIT})"
+_DOTTED = rf"{_NUMBER}(?:\.{_NUMBER})*(?:\s+dot\s+{_NUMBER}(?:\.{_NUMBER})*)+"
 _ODDITY = re.compile(_ODD)
+_BARE_DOT = re.compile(r"\sdot\s")
+_WORDS = re.compile(r"\w+")
 _BRACKETED = re.compile(r"[\[({<]\s*(?:at|@|dot|punkt|point|punto|\.)\s*[\])}>]", re.I)
 _SPELLED_OR_DIGIT = frozenset(SPELLED) | frozenset("0123456789")
-_REWRITTEN = re.compile(rf"(?P<odd>{_ODD})|(?P<at>{_AT})|(?P<dot>{_DOT})|(?P<bare>{_BARE})|\b(?P<digits>{_DIGIT}(?:[\s,-]+{_DIGIT}){{2,}})\b", re.I)
+_REWRITTEN = re.compile(rf"(?P<odd>{_ODD})|(?P<at>{_AT})|(?P<dot>{_DOT})|(?P<bare>{_BARE})|\b(?P<dotted>{_DOTTED})\b|\b(?P<digits>{_DIGIT}(?:[\s,-]+{_DIGIT}){{2,}})\b", re.I)
 _PIECE = re.compile(rf"(?P<at>\s+at\s+)|(?P<dot>\s+dot\s+)|(?P<digit>{_DIGIT})|(?P<gap>[\s,-]+)|(?P<rest>.)", re.I | re.S)
 
 
 def _disguised(text: str) -> bool:
-    """Whether a disguise may occur in the text; cheap, as nearly all texts have none."""
+    """Whether the text may hold anything that ``undisguise`` rewrites; cheap, as most texts do not."""
     if (not text.isascii() and _ODDITY.search(text)) or _BRACKETED.search(text):
         return True
     lower = text.lower()
-    if " dot " in lower:
+    if "dot" in lower and _BARE_DOT.search(lower):
         return True
-    words = lower.replace(",", " ").replace("-", " ").split()
-    return bytes(map(_SPELLED_OR_DIGIT.__contains__, words)).find(b"\1" * 6) >= 0
+    return b"\1\1\1" in bytes(map(_SPELLED_OR_DIGIT.__contains__, _WORDS.findall(lower)))
 
 
 def undisguise(text: str) -> tuple[str, list[int], list[int]]:
@@ -128,13 +132,12 @@ def undisguise(text: str) -> tuple[str, list[int], list[int]]:
             put("@" if kind == "at" else ".", match.start(), done)
         else:
             for piece in _PIECE.finditer(text, match.start(), done):
-                if kind == "digits":
-                    if piece.lastgroup == "digit":
-                        put(SPELLED.get(piece[0].lower(), piece[0]), *piece.span())
-                elif piece.lastgroup in ("at", "dot"):
+                if piece.lastgroup in ("at", "dot"):
                     put("@" if piece.lastgroup == "at" else ".", *piece.span())
-                else:
+                elif kind == "bare" or piece.lastgroup == "rest":
                     copy(*piece.span())
+                elif piece.lastgroup == "digit":
+                    put(SPELLED.get(piece[0].lower(), piece[0]), *piece.span())
     copy(done, len(text))
     return "".join(out), starts, ends
 
@@ -146,7 +149,8 @@ def disguised_spans(text: str, known: dict[str, Spans]) -> dict[str, Spans]:
     clear, starts, ends = undisguise(text)
     found = {kind: [(starts[a], ends[b - 1]) for a, b in spans if clear[a:b] != text[starts[a] : ends[b - 1]]] for kind, spans in plain_spans(clear).items()}
     added: dict[str, Spans] = {}
-    for kind, spans in found.items():
+    # Cards last: digits after "+" are a phone number, also where they would pass for a card.
+    for kind, spans in sorted(found.items(), key=lambda item: item[0] == "card"):
         added[kind] = without_overlap(spans, known | {f"+{other}": more for other, more in added.items()})
     return added
 
