@@ -27,14 +27,14 @@ TEMPLATE_SHARE, TEMPLATE_PAGES = 0.9, 5
 DEEPEST = 100
 
 _MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(?P<close>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attributes>(?:[^>"']|"[^"]*"|'[^']*')*+)>|<[!?/][^>]*>""", re.S)
-_CLASS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
-_HIDDEN = re.compile(r"\bhidden\b|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s=/>"']+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
+_NOT_SHOWN = re.compile(r"display\s*:\s*none", re.I)
 #: Elements whose content is no text.
 RAW = frozenset("script style noscript template textarea title svg math iframe object canvas".split())
 #: Elements that are part of a line of text; all others start a new block.
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-#: Elements, and words in class names, ids and roles, of parts that are no article.
+#: Elements, and words in class names, ids and roles, of parts that are no article. A word does not count where most of the article is.
 OTHER_PARTS = frozenset("nav footer aside form button select dialog head menu".split())
 OTHER_NAMES = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments cookie cookies consent disclaimer disqus footer menu modal nav navbar navigation newsletter notice pagination popup promo promoted related replies search share sharing sidebar social sponsored subscribe toolbar widget".split()
@@ -43,11 +43,19 @@ OTHER_NAMES = frozenset(
 _SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
 
+@lru_cache(4096)
+def _names_and_hidden(attributes: str) -> tuple[str, bool]:
+    """The class, id and role of an element in lower case, and whether it is hidden."""
+    found = [(name.lower(), "".join(value)) for name, *value in _ATTRIBUTE.findall(attributes)]
+    hidden = any(name == "hidden" or (name == "aria-hidden" and value.strip().lower() == "true") or (name == "style" and _NOT_SHOWN.search(value)) for name, value in found)
+    return " ".join(value for name, value in found if value and name in ("class", "id", "role")).lower(), hidden
+
+
 class Page:
     """The elements of a page in order (parent, label) and its text blocks (element, text)."""
 
     def __init__(self, source: str) -> None:
-        self.parents, self.labels, self.other, self.article = [-1], ["page"], [False], [False]
+        self.parents, self.labels, self.other, self.named, self.article = [-1], ["page"], [False], [False], [False]
         self.blocks: list[tuple[int, str]] = []
         stack, line, done, raw = [(0, "page")], [], 0, None
 
@@ -91,13 +99,14 @@ class Page:
                 stack.pop()
             parent = stack[-1][0]
             if len(stack) < DEEPEST:
-                attributes = match["attributes"]
-                names = " ".join(filter(None, (name for found in _CLASS.findall(attributes) for name in found))).lower() if attributes else ""
+                names, hidden = _names_and_hidden(match["attributes"] or "")
                 article = self.article[parent] or tag in ("article", "main")
-                other = tag in OTHER_PARTS or (tag == "header" and not article) or not OTHER_NAMES.isdisjoint(re.split(r"[\s_-]+", names)) or bool(attributes and _HIDDEN.search(attributes))
+                whole = tag in ("html", "body", "article", "main")
+                other = tag in OTHER_PARTS or (tag == "header" and not article) or (hidden and not whole)
                 self.parents.append(parent)
                 self.labels.append(f"{tag}.{names}".replace("\n", " ") if names else tag)
-                self.other.append(self.other[parent] or (other and tag not in ("html", "body", "article", "main")))
+                self.other.append(self.other[parent] or other)
+                self.named.append(not whole and not OTHER_NAMES.isdisjoint(re.split(r"[\s_-]+", names)))
                 self.article.append(article)
                 parent = len(self.parents) - 1
             stack.append((parent, tag))
@@ -105,6 +114,23 @@ class Page:
             line.append(source[done:])
             end_block()
 
+    def article_blocks(self, constant: set[int]) -> list[tuple[int, str]]:
+        """The blocks that are neither in ``constant`` elements nor in other parts; those of marked articles only, if there are any."""
+        blocks = [(node, text) for node, text in self.blocks if not self.other[node] and node not in constant]
+        if any(self.article[node] for node, _ in blocks):
+            blocks = [(node, text) for node, text in blocks if self.article[node]]
+        if not any(self.named):
+            return blocks
+        sizes = [0] * len(self.parents)
+        for node, text in blocks:
+            sizes[node] += len(text)
+        for node in range(len(sizes) - 1, 0, -1):
+            sizes[self.parents[node]] += sizes[node]
+        left_out = [False] * len(sizes)
+        for node in range(1, len(sizes)):
+            left_out[node] = left_out[self.parents[node]] or (self.named[node] and 2 * sizes[node] <= sizes[0])
+        return [(node, text) for node, text in blocks if not left_out[node]]
+
     def skeleton(self) -> tuple[str, list[int]]:
         """The tree with runs of equal siblings as one element, as text, and each element's place in it."""
         children: list[list[int]] = [[] for _ in self.parents]
@@ -213,9 +239,7 @@ def page_text(source: str, reference: str | None, template: dict[int, int]) -> s
         texts = page.texts(places, skeleton.count("\n") + 1)
         matched = align(skeleton, reference)
         constant = {node for node, place in enumerate(places) if texts[place] and template.get(matched.get(place)) == texts[place]}
-    blocks = [(node, text) for node, text in page.blocks if not page.other[node] and node not in constant]
-    marked = any(page.article[node] for node, _ in blocks)
-    return "\n".join(text for node, text in blocks if page.article[node] or not marked)
+    return "\n".join(text for _, text in page.article_blocks(constant))
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

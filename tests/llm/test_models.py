@@ -6,6 +6,7 @@ import os
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -22,6 +23,13 @@ def test_page_text_is_the_article():
     assert page_text(page, None, {}) == "A & B\none two.\nthree"
 
 
+@pytest.mark.parametrize("attributes", ['class="no-sidebar"', "class=with-ads", 'class="overflow-hidden"', 'id="a" data-state="not hidden"'])
+def test_names_around_an_article_do_not_drop_it(attributes):
+    rest = '<div class="related"><article>no</article></div><div hidden>no</div><div style="display: none">no</div>'
+    assert page_text(f"<div {attributes}><article>the whole text</article></div>{rest}", None, {}) == "the whole text"
+    assert page_text(f"<div {attributes}><p>the whole text</div><div class=ads>no</div><div aria-hidden=true>no</div>", None, {}) == "the whole text"
+
+
 def test_constant_elements_of_a_host_are_template(spark):
     pages = [(i, "http://host.example/x", f"<div><div>Welcome here</div><p>text number {i}</p><p>more {i * 7}</p></div>") for i in range(9)]
     pages += [(20, None, None), (21, "", ""), (22, "http://other.example", "<p>alone"), (23, "http://host.example", "<" * 5000)]
