@@ -1,11 +1,12 @@
-"""Removing passages that repeat across texts, by content-defined chunks.
+"""Removing passages that repeat across texts or within one, by content-defined chunks.
 
 A gear rolling hash over the last 32 bytes decides where a chunk ends, so chunk
 borders depend on the text around them only: an insertion changes the chunks it
 touches and no others. Chunks are compared by a digest of the chunk and the one
 before it. A passage counts as
 repeated where successive chunks that all occur elsewhere add up to a minimum
-length; it stays in the first text that holds it and is cut from the others.
+length; it stays where it occurs first, in the first text that holds it, and is
+cut everywhere else.
 """
 
 from __future__ import annotations
@@ -71,7 +72,7 @@ def _chunks(part: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join repeated chunks of each text to passages, and cut those that an earlier text holds."""
+    """Join repeated chunks of each text to passages, and cut those that an earlier text or an earlier place holds."""
     for batch in batches:
         for part in slices(batch):
             rows = []
@@ -118,7 +119,7 @@ _CUT = pa.schema([("id", pa.int64()), ("n_passages", pa.int64()), ("repeated_byt
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The texts that share a passage with another text, with all but its first occurrence cut.
+    """The texts that hold a passage which occurs more than once, in other texts or in the same, with all but its first occurrence cut.
 
     Returns the id, ``n_passages``, ``repeated_bytes`` (in passages that occur
     elsewhere), ``removed_bytes``, ``first_ids`` (the texts that keep what was
@@ -128,7 +129,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     rows = text_rows(docs, id_col, text_col)
     chunks = stored(map_slices(rows, _chunks, "id long, digests array<long>, ends array<int>"))
     single = chunks.select("id", F.posexplode("digests").alias("at", "digest"))
-    shared = single.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("last > first").select("digest", "first")
+    shared = single.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("times")).filter("times > 1").select("digest", "first")
     repeated = stored(single.join(shared, "digest").groupBy("id").agg(F.collect_list(F.struct("at", "first", "digest")).alias("repeated")))
     found = chunks.select("id", "ends").join(repeated, "id").join(by_ids(rows, repeated.select("id"), "left_semi"), "id").select("id", "text", "ends", "repeated")
     schema = "id long, n_passages long, repeated_bytes long, removed_bytes long, first_ids array<long>, text string"
