@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from fraudlake.session import new_workspace
 
 #: Bytes of text that a task works on at once; bounds its arrays whatever the batch size.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 18
 
 #: Ids that may be sent to all tasks (8 MB of them); with more, both sides are shuffled.
 BROADCAST_IDS = 1_000_000
