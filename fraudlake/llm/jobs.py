@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import os
+from datetime import UTC, datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from fraudlake.llm.alignment import aligned_tokens, with_pair_counts
 from fraudlake.llm.chunk_dedup import repeated_passages
 from fraudlake.llm.decontaminate import benchmark_passages
+from fraudlake.llm.fill_in_middle import fill_in_middle, restored_text
 from fraudlake.llm.jaccard_join import ngram_jaccard_classes
 from fraudlake.llm.main_text import main_texts
 from fraudlake.llm.packing import packed_sequences
@@ -17,7 +20,8 @@ from fraudlake.llm.pieces import encoded_pieces
 from fraudlake.llm.secret_scan import secrets
 from fraudlake.llm.topk import top_k
 from fraudlake.llm.toxicity import fit_toxicity, toxicity
-from fraudlake.session import shared_dir
+from fraudlake.llm.warc import read_archives, write_pages
+from fraudlake.session import new_workspace, shared_dir
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -83,3 +87,26 @@ def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that share passages with others, with all but the first occurrence cut."""
     return repeated_passages(read_table(spark, data_dir, "documents"))
+
+
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example, with digests of the example and of the text restored from it."""
+    examples = fill_in_middle(read_table(spark, data_dir, "documents"), seed=7)
+    digests = F.sha2("output", 256).alias("output_sha256"), F.sha2(restored_text(F.col("output"), F.col("form")), 256).alias("restored_sha256")
+    return examples.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)
+
+
+def aligned_vocabularies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies overlap in every document, and how usual its overlaps are in all documents."""
+    aligned = aligned_tokens(read_table(spark, data_dir, "documents"), vocabulary_file("byte_bpe_50k.json"), vocabulary_file("piece_bpe_32k.model"))
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    counted = with_pair_counts(aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", digest, "pairs"))
+    return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every web page as its record stands in WARC archives, which are written to the shared folder and read back."""
+    archives = new_workspace(spark, "archives")
+    write_pages(read_table(spark, data_dir, "pages"), archives, datetime.now(UTC))
+    records = read_archives(spark, archives).filter("problem is null")
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
