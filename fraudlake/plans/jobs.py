@@ -18,8 +18,12 @@ from fraudlake.operators import (
     approx,
     audits,
     breakdowns,
+    currency,
     dashboard,
+    detection,
+    features,
     marts,
+    networks,
     quality,
     scoring,
     service,
@@ -296,6 +300,30 @@ def user_velocity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return velocity_alerts(_layers(spark, data_dir).normalized)
 
 
+def transaction_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Features of each user's earlier transactions, stored for training and scoring."""
+    store = _store(spark, "transaction_features")
+    normalized = _layers(spark, data_dir, "transaction_features", publish=frozenset({"normalized"})).normalized
+    return store.write(features.transaction_features(normalized), "transaction_features")
+
+
+def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Networks of users linked through shared devices, with their fraud."""
+    layers = _layers(spark, data_dir, "linked_accounts", publish=frozenset({"normalized"}))
+    return networks.linked_accounts(layers.normalized)
+
+
+def periodic_fraud_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fraud per day, week and month, with all money in US dollars."""
+    normalized = _layers(spark, data_dir, "periodic_fraud_report", publish=frozenset({"normalized"})).normalized
+    return currency.periodic_fraud_report(normalized, read_table(spark, data_dir, "fx_rates"))
+
+
+def detection_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every threshold of the risk score detects and falsely flags."""
+    return detection.detection_quality(_layers(spark, data_dir).normalized)
+
+
 # -- ingestion ----------------------------------------------------------------------------
 
 def ingest_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -339,6 +367,14 @@ def create_from_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return created
 
 
+def populate_collection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A month of two-hourly generated documents, appended to the document collection."""
+    configure(spark)
+    created, _ = ingest.populate_collection(
+        spark, new_workspace(spark, "populate_collection"), data_dir, "2026-03-01 00:00:00", "2026-03-31 00:00:00")
+    return created
+
+
 def generate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """As many synthetic documents as the collection holds distinct ids,
     stamped up to an hour before its newest document."""

@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fraudlake.functions import ceil_to_minutes, timestamp_lit
+from fraudlake.functions import ceil_to_minutes, floor_to_minutes, timestamp_lit
 from fraudlake.operators.audits import arrival_time
 from fraudlake.operators.daily import daily_transactions
 from fraudlake.operators.normalize import normalize
@@ -161,20 +161,17 @@ def replay_extraction_runs(docs: DataFrame, first_run: str = EXTRACT_FIRST_RUN,
                            minutes: int = 30) -> DataFrame:
     """Which extraction run first loaded each document; unloaded ones are absent.
 
-    The run at T takes documents that arrived by T with an event time at or
+    The run at T takes documents that arrived before T with an event time at or
     after T minus one interval.  For a document the earliest candidate run is
-    the first one at or after its arrival; every later run demands a later
-    event time, so if that run does not take it no run ever will.
+    the first one after its arrival; every later run demands a later event time,
+    so if that run does not take it no run ever will.
     """
     d = distinct_documents(docs, ["timestamp"]).withColumn("arrival", arrival_time(F.col("doc_id")))
-    last_run = last_run_time(d, "arrival", minutes, first_run)
-    loaded_by = F.greatest(timestamp_lit(first_run), ceil_to_minutes("arrival", minutes))
     window = F.expr(f"INTERVAL {minutes} MINUTES")
+    loaded_by = F.greatest(timestamp_lit(first_run), floor_to_minutes("arrival", minutes) + window)
     return (
         d.withColumn("loaded_by", loaded_by)
-        .filter(F.col("loaded_by") <= timestamp_lit(last_run))
-        .filter(F.col("timestamp").isNotNull()
-                & (F.col("timestamp") >= F.col("loaded_by") - window))
+        .filter(F.col("timestamp") >= F.col("loaded_by") - window)
         .select("doc_id", "timestamp", "arrival", "loaded_by")
     )
 
@@ -188,11 +185,9 @@ with docs as (
 ),
 runs as (
     select *, greatest(timestamp '2026-03-01 00:30:00',
-        case when time_bucket(interval 30 minute, arrival) = arrival then arrival
-             else time_bucket(interval 30 minute, arrival) + interval 30 minute end) as loaded_by
+        time_bucket(interval 30 minute, arrival) + interval 30 minute) as loaded_by
     from docs
 )
 select doc_id, timestamp, arrival, loaded_by from runs
-where loaded_by <= (select max(loaded_by) from runs)
-  and timestamp is not null and timestamp >= loaded_by - interval 30 minute
+where timestamp >= loaded_by - interval 30 minute
 """

@@ -9,6 +9,8 @@ the number of keys; :func:`generate_transactions` uses ``spark.range``.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -132,3 +134,28 @@ def generate_transactions(spark: SparkSession, n: int, seed: int, as_of: str,
         (F.col("id") + F.lit(100000)).alias("key"), timestamp_lit(as_of).alias("as_of")
     )
     return documents_from_keys(keys, seed)
+
+
+def scheduled_documents(spark: SparkSession, start: str, end: str, per_run: int, seed: int,
+                        hours: int = 2) -> DataFrame:
+    """``per_run`` synthetic documents for every run of a schedule, with ``run_at`` and ``item_no``.
+
+    Runs happen every ``hours`` hours after ``start``, up to and including
+    ``end``; their documents are stamped up to an hour before.  Store and
+    transaction ids name run, seed and item, so that equal calls give equal
+    documents and calls with other seeds never share an id.
+    """
+    if not (0 <= seed < 2 ** 32 and 0 <= per_run < 2 ** 32):
+        raise ValueError("seed and per_run must fit into 32 bits")
+    first, last = (dt.datetime.fromisoformat(moment) for moment in (start, end))
+    runs = max(0, (last - first) // dt.timedelta(hours=hours))
+    run, item = F.floor(F.col("id") / F.lit(max(1, per_run))), F.col("id") % F.lit(max(1, per_run)) + 1
+    keys = spark.range(runs * per_run).select(
+        F.timestamp_add("HOUR", (run + 1) * hours, timestamp_lit(start)).alias("run_at"), item.alias("item_no"))
+    seconds = F.timestamp_diff("SECOND", timestamp_lit("1970-01-01 00:00:00"), F.col("run_at"))
+    number = F.concat(F.lpad(seconds.cast("string"), 10, "0"), F.lpad(F.lit(str(seed)), 10, "0"), F.lpad(F.col("item_no").cast("string"), 10, "0"))
+    docs = documents_from_keys(
+        keys.withColumn("key", F.xxhash64("run_at", "item_no")), seed, as_of="run_at",
+        overrides={"transaction_id": F.concat(F.lit("TXN"), number)}, keep=("run_at", "item_no"))
+    return docs.withColumn("doc_id", store_id(
+        F.col("run_at"), F.shiftleft(F.lit(seed).cast("bigint"), 32) + F.col("item_no")))

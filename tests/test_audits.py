@@ -122,16 +122,11 @@ def test_extraction_gap_matches_replay(spark, small_dir):
     gaps = audits.extraction_gap_audit(docs).collect()
     for r in gaps:
         assert r["missed_fraud"] <= r["missed"] <= r["documents"]
-    # A document arriving exactly on a half hour starts its own window (so a
-    # backdated one counts as missed) yet the run at that instant still takes
-    # it; the two definitions agree everywhere else.
     d = docs.select("doc_id", "timestamp").dropDuplicates(["doc_id"]).withColumn(
         "arrival", audits.arrival_time(F.col("doc_id")))
-    on_boundary = d.filter(F.col("arrival") == floor_to_minutes("arrival", 30))
     missed = d.filter(F.col("timestamp").isNull()
                       | (F.col("timestamp") < floor_to_minutes("arrival", 30)))
     loaded = replay_extraction_runs(docs)
     assert sum(r["missed"] for r in gaps) == missed.count()
-    never = d.join(loaded, "doc_id", "left_anti").join(on_boundary, "doc_id", "left_anti")
-    assert {r[0] for r in never.select("doc_id").collect()} == {
-        r[0] for r in missed.join(on_boundary, "doc_id", "left_anti").select("doc_id").collect()}
+    never = d.join(loaded, "doc_id", "left_anti")
+    assert {r[0] for r in never.select("doc_id").collect()} == {r[0] for r in missed.select("doc_id").collect()}

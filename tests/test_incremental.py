@@ -168,7 +168,7 @@ def test_extraction_replay_matches_a_run_by_run_loop(spark):
         return base + dt.timedelta(minutes=x)
 
     docs = [doc(m(10), m(5), 1), doc(m(29), m(0), 2), doc(m(40), m(5), 3), doc(m(61), m(31), 4),
-            doc(m(95), None, 5), doc(m(120), m(119), 6), doc(m(125), m(60), 7), doc(m(10), m(5), 1)]
+            doc(m(95), None, 5), doc(m(120), m(119), 6), doc(m(90), m(90), 8), doc(m(125), m(60), 7), doc(m(10), m(5), 1)]
     df = spark.createDataFrame(docs, "doc_id string, timestamp timestamp_ntz")
     got = {r["doc_id"]: r["loaded_by"] for r in replay.replay_extraction_runs(
         df, first_run=m(30).isoformat(sep=" ")).collect()}
@@ -177,7 +177,7 @@ def test_extraction_replay_matches_a_run_by_run_loop(spark):
     while t <= last:
         for doc_id, event in set(docs):
             arrival = dt.datetime(1970, 1, 1) + dt.timedelta(seconds=int(doc_id[:8], 16))
-            if doc_id not in loaded and arrival <= t and event is not None \
+            if doc_id not in loaded and arrival < t and event is not None \
                     and event >= t - dt.timedelta(minutes=30):
                 loaded[doc_id] = t
         t += dt.timedelta(minutes=30)
