@@ -34,7 +34,12 @@ def normalize(staged: DataFrame, loaded_at: Column, carry: tuple[str, ...] = ())
 
     Extra columns of ``staged`` are dropped unless named in ``carry``.
     """
-    return keep_valid(staged).select(
+    return with_bands(keep_valid(staged), loaded_at, carry)
+
+
+def with_bands(staged: DataFrame, loaded_at: Column, carry: tuple[str, ...] = ()) -> DataFrame:
+    """All staged rows, valid or not, with the columns of the normalized layer."""
+    return staged.select(
         *carry,
         *[c for c in NORMALIZED_COLUMNS if c not in (
             "amount_category", "risk_category", "transaction_date", "loaded_at")],

@@ -9,11 +9,11 @@ Two families:
   for passed dates and newer versions that move a transaction leave stale or
   orphaned rows behind.  The high-water mark is resolved to a literal first,
   so the filter prunes date partitions at the scan.
-* ``refresh_affected``, the late-data-safe refresh.  Only transactions that
-  the new load touches are re-deduplicated; the daily partitions of every
-  date that gained or lost a row are rebuilt (emptied dates are dropped) and
-  every user that gained or lost a row is recomputed.  The result equals a
-  full rebuild.
+* ``refresh_affected``, the late-data-safe refresh.  A table keeps the winning
+  version of every transaction, with which a new load's rows compete; the
+  daily partitions of every date that gained or lost a row are rebuilt
+  (emptied dates are dropped) and every user that gained or lost a row is
+  recomputed.  The result equals a full rebuild.
 
 Upserts match keys null-safely (a NULL country is a value of its own) and
 union by name with missing columns allowed, so a column present only in the
@@ -26,10 +26,11 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fraudlake.functions import timestamp_lit
 from fraudlake.operators.daily import daily_transactions
-from fraudlake.operators.normalize import normalize
+from fraudlake.operators.normalize import keep_valid, normalize, with_bands
 from fraudlake.operators.staging import latest_per_key, staged_versions
 from fraudlake.operators.users import user_profiles
 from fraudlake.schemas import DAILY_KEY, NORMALIZED_COLUMNS, NORMALIZED_SCHEMA
@@ -101,85 +102,77 @@ def refresh_users_merge(stored_users: DataFrame, normalized: DataFrame) -> DataF
 
 # -- late-data-safe refresh ----------------------------------------------------------------
 
-def touched_transactions(new_raw: DataFrame) -> DataFrame:
-    """Trimmed ids of the transactions a load brings rows for.
-
-    NULL and blank ids are left out: their staged row is always invalid, so
-    they never reach the normalized layer.
-    """
-    tid = F.trim(F.col("transaction_id"))
-    return new_raw.select(tid.alias("transaction_id")).filter(
-        F.col("transaction_id").isNotNull() & (F.col("transaction_id") != "")
-    ).distinct()
+#: The winning version of every transaction, valid or not: an invalid one still beats older ones that arrive later.
+WINNERS_SCHEMA = T.StructType([*NORMALIZED_SCHEMA.fields, T.StructField("source_id", T.StringType())])
 
 
-def refresh_normalized(normalized_before: DataFrame, raw_all: DataFrame, new_raw: DataFrame,
-                       run_ts: str, cutoffs: list[str]) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(touched ids, old versions of touched rows, new versions).
+def winning_versions(raw: DataFrame, run_ts: str, cutoffs: list[str]) -> DataFrame:
+    """The newest version of each transaction among ``raw``.
 
-    Only the touched transactions are deduplicated again, over all their raw
-    versions; every other normalized row stays as it is.
+    NULL and blank ids are left out: their staged row is always invalid, so they
+    never reach the normalized layer.
     """
-    touched = touched_transactions(new_raw)
-    # Keep only the raw rows of touched transactions before parsing their JSON.
-    raw_touched = raw_all.join(
-        touched.withColumnRenamed("transaction_id", "_tid"),
-        F.trim(raw_all["transaction_id"]) == F.col("_tid"), "left_semi")
-    versions = staged_versions(raw_touched, run_ts, carry=("created_at",))
-    new_rows = normalize(latest_per_key(versions),
-                         loaded_at_by_cutoffs(F.col("created_at"), cutoffs))
-    old_rows = normalized_before.join(touched, "transaction_id", "left_semi")
-    return touched, old_rows, new_rows.select(*NORMALIZED_COLUMNS)
+    versions = staged_versions(raw, run_ts, carry=("created_at",)).filter("is_valid_transaction_id")
+    return with_bands(latest_per_key(versions), loaded_at_by_cutoffs(F.col("created_at"), cutoffs), ("source_id",))
 
 
 def warehouse_tables(store: TableStore) -> DatedTables:
-    """The stored normalized, daily and user tables, as one state."""
+    """The stored winning versions, daily and user tables, as one state."""
     empty = store.spark.createDataFrame([], NORMALIZED_SCHEMA)
     return DatedTables(store, {
-        "normalized": NORMALIZED_SCHEMA,
+        "winners": WINNERS_SCHEMA,
         "daily": daily_transactions(empty).schema,
         "users": user_profiles(empty).schema,
     })
 
 
-def refresh_affected(store: TableStore, raw_all: DataFrame, new_raw: DataFrame, run_ts: str,
-                     cutoffs: list[str]) -> dict[str, DataFrame]:
+def valid_winners(tables: DatedTables) -> DataFrame:
+    """The normalized layer that the stored winning versions make up."""
+    return keep_valid(tables.read("winners")).select(*NORMALIZED_COLUMNS)
+
+
+def refresh_affected(store: TableStore, new_raw: DataFrame, run_ts: str, cutoffs: list[str]) -> dict[str, DataFrame]:
     """Refresh the stored normalized, daily and user tables for one new load.
 
-    Normalized and daily: every date that gained or lost a normalized row is
-    rebuilt; a date left without rows goes; other dates are not touched.
-    Users: every user that gained or lost a row is recomputed from all of the
-    user's rows, and users left without rows vanish.
+    The load's rows compete with the stored winning versions of their
+    transactions, so no earlier raw row is read.  Every date that gained or lost
+    a winner is rebuilt; a date left without rows goes; other dates are not
+    touched.  Users: every user that gained or lost a row is recomputed from all
+    of the user's rows, and users left without rows vanish.
 
-    The three tables become current together at the end. A refresh that stops
-    earlier leaves the tables as they were, so it can simply run again.
+    The tables become current together at the end. A refresh that stops earlier
+    leaves them as they were, so it can simply run again; so can a whole one, as
+    rows that were loaded before win nothing.
     """
     tables = warehouse_tables(store)
+    new = winning_versions(new_raw, run_ts, cutoffs)
     if not tables.places:
         # A first load touches everything: build every table directly.
-        tables.put(normalized_with_load_times(raw_all, run_ts, cutoffs), "normalized")
-        normalized = tables.read("normalized")
+        tables.put(new, "winners")
+        normalized = valid_winners(tables)
         tables.put(daily_transactions(normalized), "daily")
         tables.put(user_profiles(normalized), "users")
     else:
-        before = tables.read("normalized")
-        touched, old_rows, new_rows = refresh_normalized(before, raw_all, new_raw, run_ts, cutoffs)
-        new_rows = new_rows.persist()
-        changed = old_rows.select("transaction_date", "user_id").union(
-            new_rows.select("transaction_date", "user_id")).distinct().checkpoint()
+        before, version = tables.read("winners"), F.struct("transaction_timestamp", "source_id")
+        new = new.checkpoint()
+        # Of the stored winners only the few columns that decide are read.
+        stored = before.join(new.select("transaction_id"), "transaction_id", "left_semi").select(
+            "transaction_id", F.col("transaction_date").alias("old_date"), F.col("user_id").alias("old_user"), version.alias("old_version"))
+        won = new.join(stored, "transaction_id", "left").filter(
+            F.col("old_version").isNull() | (version > F.col("old_version"))).checkpoint()
+        changed = won.select("transaction_date", "user_id").union(won.select("old_date", "old_user")).distinct().checkpoint()
 
         # Affected dates are bounded by the calendar, so they are resolved to a
         # literal list and prune the date partitions at the scan.
-        dates = [r["transaction_date"] for r in changed.select("transaction_date").distinct().collect()]
+        dates = [r["transaction_date"] for r in changed.select("transaction_date").dropna().distinct().collect()]
         in_dates = F.col("transaction_date").isin(dates)
-        kept = before.filter(in_dates).join(touched, "transaction_id", "left_anti")
-        tables.put(kept.unionByName(new_rows), "normalized", dates)
-        new_rows.unpersist()
-        normalized = tables.read("normalized")
+        kept = before.filter(in_dates).join(won.select("transaction_id"), "transaction_id", "left_anti")
+        tables.put(kept.unionByName(won.select(*before.columns)), "winners", dates)
+        normalized = valid_winners(tables)
         tables.put(daily_transactions(normalized.filter(in_dates)), "daily", dates)
 
-        users = changed.select("user_id").distinct()
+        users = changed.select("user_id").dropna().distinct()
         recomputed = user_profiles(normalized.join(users, "user_id", "left_semi"))
         tables.put(tables.read("users").join(users, "user_id", "left_anti").unionByName(recomputed), "users")
     tables.publish()
-    return {name: tables.read(name) for name in tables.schemas}
+    return {"normalized": valid_winners(tables), "daily": tables.read("daily"), "users": tables.read("users")}

@@ -435,9 +435,9 @@ def refresh_affected(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = read_raw(spark, data_dir)
     cutoff = F.lit(REFRESH_CUTOFF).cast("timestamp_ntz")
     before = raw.filter(F.col("created_at") < cutoff)
-    incremental.refresh_affected(store, before, before, REFRESH_CUTOFF, [REFRESH_CUTOFF])
+    incremental.refresh_affected(store, before, REFRESH_CUTOFF, [REFRESH_CUTOFF])
     tables = incremental.refresh_affected(
-        store, raw, raw.filter(F.col("created_at") >= cutoff), DEFAULT_RUN_TS,
+        store, raw.filter(F.col("created_at") >= cutoff), DEFAULT_RUN_TS,
         [REFRESH_CUTOFF, DEFAULT_RUN_TS])
     return tables["daily"]
 

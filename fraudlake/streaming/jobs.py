@@ -61,17 +61,19 @@ def batch_key(batch_id: int) -> str:
     return f"{batch_id:012d}"
 
 
+def stream_batch(checkpoint: str, batch_id: int) -> str:
+    """A batch's key in a table that several streams may append to, as each counts its batches from 0."""
+    return f"{hashlib.sha256(checkpoint.encode()).hexdigest()[:16]}-{batch_key(batch_id)}"
+
+
 # -- documents into the raw table --------------------------------------------------------
 
 def stream_ingest_documents(documents: DataFrame, raw: AppendOnlyTable,
                             quarantine: AppendOnlyTable, checkpoint: str) -> StreamingQuery:
     """Load each micro-batch of documents into the raw table with the batch
     load's rules; ``created_at`` is the micro-batch start time."""
-    stream = hashlib.sha256(checkpoint.encode()).hexdigest()[:16]
-
     def load(batch: DataFrame, batch_id: int) -> None:
-        # Another stream into the same table counts its batches from 0 too.
-        load_documents(batch, raw, quarantine, batch_time(), f"{stream}-{batch_key(batch_id)}")
+        load_documents(batch, raw, quarantine, batch_time(), stream_batch(checkpoint, batch_id))
 
     return _run(documents, load, checkpoint, "ingest_documents")
 
@@ -87,10 +89,9 @@ def stream_refresh_marts(raw_loads: DataFrame, raw: AppendOnlyTable, store: Tabl
     marts are rebuilt from the (small) warehouse tables.
     """
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        key = batch_key(batch_id)
         run_ts = batch_time()
-        appended = raw.append(batch.select(*RAW_SCHEMA.fieldNames()), key)
-        tables = refresh_affected(store, raw.read(), appended, run_ts, [run_ts])
+        appended = raw.append(batch.select(*RAW_SCHEMA.fieldNames()), stream_batch(checkpoint, batch_id))
+        tables = refresh_affected(store, appended, run_ts, [run_ts])
         store.write(fraud_analysis(tables["daily"], tables["users"]), "fraud_analysis")
         store.write(transaction_summary(tables["daily"], tables["users"]), "summary")
 

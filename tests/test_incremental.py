@@ -92,13 +92,13 @@ def test_refresh_affected_equals_full_rebuild(spark, scratch_dir):
     cutoffs = ["2024-01-08 02:00:00", "2024-01-08 03:20:00", "2024-01-08 06:00:00"]
     store = TableStore(spark, scratch_dir)
     first = raw.filter(F.col("created_at") < F.lit(cutoffs[0]).cast("timestamp_ntz"))
-    incremental.refresh_affected(store, first, first, cutoffs[0], cutoffs[:1])
+    incremental.refresh_affected(store, first, cutoffs[0], cutoffs[:1])
     for i in range(1, len(cutoffs)):
         lo = F.lit(cutoffs[i - 1]).cast("timestamp_ntz")
         hi = F.lit(cutoffs[i]).cast("timestamp_ntz")
         seen = raw.filter(F.col("created_at") < hi) if i < len(cutoffs) - 1 else raw
         batch = seen.filter(F.col("created_at") >= lo)
-        tables = incremental.refresh_affected(store, seen, batch, cutoffs[i], cutoffs[: i + 1])
+        tables = incremental.refresh_affected(store, batch, cutoffs[i], cutoffs[: i + 1])
     full = incremental.normalized_with_load_times(raw, cutoffs[-1], cutoffs)
     assert _rows(tables["daily"], DAILY_COLUMNS) == _rows(daily_transactions(full), DAILY_COLUMNS)
     assert _rows(tables["users"], USER_COLUMNS) == _rows(user_profiles(full), USER_COLUMNS)
@@ -110,7 +110,7 @@ def test_a_stopped_refresh_can_run_again(spark, scratch_dir, monkeypatch, stop_a
     cutoffs = ["2024-01-08 02:00:00", "2024-01-08 06:00:00"]
     early = F.col("created_at") < F.lit(cutoffs[0]).cast("timestamp_ntz")
     store = TableStore(spark, scratch_dir)
-    first = incremental.refresh_affected(store, raw.filter(early), raw.filter(early), cutoffs[0], cutoffs[:1])
+    first = incremental.refresh_affected(store, raw.filter(early), cutoffs[0], cutoffs[:1])
     before = _rows(first["daily"], DAILY_COLUMNS)
     writes = []
 
@@ -126,16 +126,29 @@ def test_a_stopped_refresh_can_run_again(spark, scratch_dir, monkeypatch, stop_a
         for name in ("put", "publish"):
             patch.setattr(DatedTables, name, stopping(getattr(DatedTables, name)))
         with pytest.raises(InterruptedError):
-            incremental.refresh_affected(store, raw, raw.filter(~early), cutoffs[1], cutoffs)
+            incremental.refresh_affected(store, raw.filter(~early), cutoffs[1], cutoffs)
     if stop_after < 4:
         assert _rows(incremental.warehouse_tables(store).read("daily"), DAILY_COLUMNS) == before
-    tables = incremental.refresh_affected(store, raw, raw.filter(~early), cutoffs[1], cutoffs)
+    tables = incremental.refresh_affected(store, raw.filter(~early), cutoffs[1], cutoffs)
     full = incremental.normalized_with_load_times(raw, cutoffs[1], cutoffs)
     assert _rows(tables["normalized"], NORMALIZED_COLUMNS) == _rows(full, NORMALIZED_COLUMNS)
     assert _rows(tables["daily"], DAILY_COLUMNS) == _rows(daily_transactions(full), DAILY_COLUMNS)
     assert _rows(tables["users"], USER_COLUMNS) == _rows(user_profiles(full), USER_COLUMNS)
 
 
+def test_a_repeated_load_changes_nothing_and_older_versions_lose(spark, scratch_dir):
+    raw, run = _timeline(spark), "2024-01-08 06:00:00"
+    store = TableStore(spark, scratch_dir)
+    # The newest rows come first, so versions of t1 to t3 arrive late; t2's winner is invalid.
+    late = F.col("source_id") < "s06"
+    incremental.refresh_affected(store, raw.filter(~late), run, [run])
+    for _ in range(2):
+        tables = incremental.refresh_affected(store, raw.filter(late), run, [run])
+        full = incremental.normalized_with_load_times(raw, run, [run])
+        assert _rows(tables["normalized"], NORMALIZED_COLUMNS) == _rows(full, NORMALIZED_COLUMNS)
+        assert _rows(tables["users"], USER_COLUMNS) == _rows(user_profiles(full), USER_COLUMNS)
+
+
 def test_merge_refresh_keeps_stale_rows_and_never_deletes(spark):
     raw = _timeline(spark)
     cutoff = "2024-01-08 02:00:00"
@@ -193,13 +206,13 @@ def test_refresh_equals_rebuild_for_any_cutoffs(spark, minutes):
     cutoffs.append("2024-01-08 06:00:00")
     store = TableStore(spark, tempfile.mkdtemp(prefix="fraudlake-refresh-"))
     first = raw.filter(F.col("created_at") < F.lit(cutoffs[0]).cast("timestamp_ntz"))
-    incremental.refresh_affected(store, first, first, cutoffs[0], cutoffs[:1])
+    incremental.refresh_affected(store, first, cutoffs[0], cutoffs[:1])
     for i in range(1, len(cutoffs)):
         lo = F.lit(cutoffs[i - 1]).cast("timestamp_ntz")
         hi = F.lit(cutoffs[i]).cast("timestamp_ntz")
         seen = raw.filter(F.col("created_at") < hi) if i < len(cutoffs) - 1 else raw
         tables = incremental.refresh_affected(
-            store, seen, seen.filter(F.col("created_at") >= lo), cutoffs[i], cutoffs[: i + 1])
+            store, seen.filter(F.col("created_at") >= lo), cutoffs[i], cutoffs[: i + 1])
     full = incremental.normalized_with_load_times(raw, cutoffs[-1], cutoffs)
     assert _rows(tables["daily"], DAILY_COLUMNS) == _rows(daily_transactions(full), DAILY_COLUMNS)
     assert _rows(tables["users"], USER_COLUMNS) == _rows(user_profiles(full), USER_COLUMNS)
