@@ -188,6 +188,17 @@ def _count_if(cond: Column) -> Column:
     return F.when(cond, F.lit(1)).otherwise(F.lit(0)).cast("long")
 
 
+def store_history(history: DataFrame, path: str) -> DataFrame:
+    """Add reports to the history table at ``path`` and return all of it.
+
+    Each run date is a partition: reports of a date that the table has replace
+    it, and all other dates stay.
+    """
+    rows = history.hint("rebalance", "run_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    rows.partitionBy("run_date").parquet(path)
+    return history.sparkSession.read.schema(history.schema).parquet(path).select(*history.columns)
+
+
 def quality_history(spark: SparkSession, raw: DataFrame, first: str, last: str) -> DataFrame:
     """Rules, passed rules and pass rate per snapshot date and layer, in work
     proportional to the rows (see the module notes).

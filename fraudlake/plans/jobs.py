@@ -33,7 +33,7 @@ from fraudlake.plans import history as history_plan
 from fraudlake.plans import incremental, ingest, pipeline, replay
 from fraudlake.plans.layers import DEFAULT_PUBLISHED, Layers
 from fraudlake.schemas import DOCUMENT_SCHEMA, RAW_SCHEMA
-from fraudlake.session import configure, new_workspace
+from fraudlake.session import configure, named_workspace, new_workspace
 from fraudlake.sources import generate, relational
 from fraudlake.sources.store import AppendOnlyTable, TableStore
 from fraudlake.sources.tables import read_documents, read_raw, read_table, table_path
@@ -532,12 +532,12 @@ HISTORY_LAST = "2026-04-01 00:00:00"
 
 
 def quality_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rule pass rate per daily snapshot and layer, stored as a history table."""
+    """Rule pass rate per daily snapshot and layer, added to the stored history of these tables."""
     configure(spark)
-    store = _store(spark, "quality_history")
-    history = history_plan.quality_history(spark, read_raw(spark, data_dir),
-                                           HISTORY_FIRST, HISTORY_LAST)
-    return store.write(history, "quality_history", ["run_date"])
+    history = history_plan.quality_history(spark, read_raw(spark, data_dir), HISTORY_FIRST, HISTORY_LAST)
+    stored = history_plan.store_history(history, named_workspace(spark, "quality_history", data_dir))
+    # The month's runs, cut from the table that the next call changes.
+    return stored.filter(F.col("run_date").between(HISTORY_FIRST[:10], HISTORY_LAST[:10])).checkpoint()
 
 
 def run_transform(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -570,7 +570,7 @@ def fraud_scoring_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_marts_relational(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both marts written to a relational store; the fraud mart read back.
+    """Both marts written to a relational store and read back; returns the fraud mart as stored.
 
     The store here is an embedded database inside this Spark process, in the
     job's folder; pass a server URL to :func:`relational.roundtrip` to publish
@@ -578,8 +578,8 @@ def export_marts_relational(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     layers = _layers(spark, data_dir, "export_marts_relational")
     url = f"jdbc:derby:{new_workspace(spark, 'export_marts_relational')}/marts;create=true"
-    relational.roundtrip(layers.summary, url, "TRANSACTION_SUMMARY")
-    return relational.roundtrip(layers.fraud_analysis, url, "FRAUD_ANALYSIS")
+    relational.roundtrip(layers.summary, url, "TRANSACTION_SUMMARY", split_by="total_transactions")
+    return relational.roundtrip(layers.fraud_analysis, url, "FRAUD_ANALYSIS", split_by="total_transactions")
 
 
 # -- fraud breakdowns -----------------------------------------------------------------------

@@ -7,6 +7,7 @@ path that every executor can reach).  It is set when the session is built.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -51,6 +52,11 @@ def shared_dir(spark: SparkSession) -> str:
     return found
 
 
+def named_workspace(spark: SparkSession, job: str, data_dir: str) -> str:
+    """The folder that all runs of a job over one data folder share."""
+    return f"{shared_dir(spark)}/{WORKSPACE_NAME}/{job}/{hashlib.sha256(data_dir.rstrip('/').encode()).hexdigest()[:32]}"
+
+
 def new_workspace(spark: SparkSession, job: str) -> str:
     """A fresh folder for one job run under the shared checkpoint folder."""
     return f"{shared_dir(spark)}/{WORKSPACE_NAME}/{job}/{uuid.uuid4().hex}"

@@ -132,20 +132,19 @@ class LoadResult:
     audit: DataFrame
 
 
-def load_audit(conformed: DataFrame, inserted: int) -> DataFrame:
+def load_audit(docs: DataFrame, quarantined: int, inserted: int) -> DataFrame:
     """offered, offered_fraud, quarantined, inserted, skipped for one load.
 
-    ``inserted`` is the row count of the appended batch.
+    ``docs`` are the offered documents, of which one column is read; the two
+    counts come from the stored misfits and the appended batch.
     """
-    offered = conformed.agg(
-        F.count(F.lit(1)).alias("offered"),
-        F.count_if(F.col("_offered_fraud")).alias("offered_fraud"),
-        F.count_if(F.size("reasons") > 0).alias("quarantined"),
-    )
-    return offered.select(
-        "offered", "offered_fraud", "quarantined",
+    return docs.agg(
+        F.count(F.lit(1)).alias("offered"), F.count_if(F.col("is_fraud")).alias("offered_fraud"),
+    ).select(
+        "offered", "offered_fraud",
+        F.lit(quarantined).cast("bigint").alias("quarantined"),
         F.lit(inserted).cast("bigint").alias("inserted"),
-        (F.col("offered") - F.col("quarantined") - F.lit(inserted)).cast("bigint").alias("skipped"),
+        (F.col("offered") - F.lit(quarantined) - F.lit(inserted)).cast("bigint").alias("skipped"),
     )
 
 
@@ -156,16 +155,10 @@ def load_documents(docs: DataFrame, raw: AppendOnlyTable, quarantine: AppendOnly
     The anti join reads the raw table without ``batch_id`` itself, so a
     replay of the same batch id rewrites the same rows instead of losing them.
     """
-    # The conformed batch feeds the key range, the append, the quarantine and
-    # the audit; it is persisted for those actions (and recomputed from its
-    # lineage if an executor is lost).
-    conformed = conform_raw(encode_raw(extract_since(docs, since)), run_ts).persist()
-    try:
-        fits, misfits = split_misfits(conformed)
-        appended = raw.append(new_rows(fits, raw.read(exclude_batch=batch_id)), batch_id)
-        stored_misfits = quarantine.append(misfits, batch_id) if quarantine is not None else misfits
-        audit = load_audit(conformed, appended.count()).collect()
-    finally:
-        conformed.unpersist()
-    spark = docs.sparkSession
-    return LoadResult(appended, stored_misfits, spark.createDataFrame(audit, AUDIT_SCHEMA))
+    offered = extract_since(docs, since)
+    # Rows that fit and misfits are written in a pass each: nothing of the batch is kept in memory.
+    fits, misfits = split_misfits(conform_raw(encode_raw(offered), run_ts))
+    appended = raw.append(new_rows(fits, raw.read(exclude_batch=batch_id)), batch_id)
+    stored_misfits = quarantine.append(misfits, batch_id) if quarantine is not None else misfits
+    audit = load_audit(offered, stored_misfits.count(), appended.count()).collect()
+    return LoadResult(appended, stored_misfits, docs.sparkSession.createDataFrame(audit, AUDIT_SCHEMA))

@@ -79,7 +79,7 @@ def test_time_filter_drops_null_times(spark, scratch_dir):
 
 def test_empty_batch_audit_is_all_zero(spark):
     empty = spark.createDataFrame([], DOCUMENT_SCHEMA)
-    row = load_audit(conform_raw(encode_raw(empty), RUN_TS), 0).collect()[0].asDict()
+    row = load_audit(empty, 0, 0).collect()[0].asDict()
     assert set(row.values()) == {0}
 
 

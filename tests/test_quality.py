@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fraudlake.operators import quality
 from fraudlake.plans import pipeline
-from fraudlake.plans.history import quality_history, quality_history_by_rebuild
+from fraudlake.plans.history import quality_history, quality_history_by_rebuild, store_history
 from fraudlake.plans.layers import Layers
 from fraudlake.sources.store import TableStore
 from fraudlake.sources.tables import read_raw
@@ -132,3 +132,16 @@ def test_additive_history_sees_planted_failures(spark):
     assert fast == slow
     assert fast[(2, "raw")] == 3 and fast[(3, "raw")] == 2
     assert fast[(3, "staged")] == 16 and fast[(4, "staged")] == 15
+
+
+def test_history_keeps_earlier_dates_and_one_report_per_date(spark, scratch_dir):
+    def report(day, passed):
+        return spark.createDataFrame([(dt.date(2026, 3, day), layer, 5, passed) for layer in ("raw", "daily")], "run_date date, layer string, rules long, passed long")
+
+    path = f"{scratch_dir}/history"
+    store_history(report(1, 3), path)
+    store_history(report(2, 4).union(report(3, 5)), path)
+    stored = store_history(report(2, 1), path)
+    assert stored.columns == ["run_date", "layer", "rules", "passed"]
+    assert sorted((row.run_date.day, row.layer, row.passed) for row in stored.collect()) == [
+        (1, "daily", 3), (1, "raw", 3), (2, "daily", 1), (2, "raw", 1), (3, "daily", 5), (3, "raw", 5)]

@@ -93,3 +93,16 @@ def test_relational_roundtrip_is_exact_and_replaces(spark, small_dir, scratch_di
     back = relational.roundtrip(mart, url, "FRAUD_ANALYSIS")
     assert [(f.name, f.dataType) for f in back.schema] == [(f.name, f.dataType) for f in mart.schema]
     assert sorted(back.collect(), key=repr) == sorted(mart.collect(), key=repr)
+
+
+def test_export_reads_by_ranges_and_fails_if_rows_are_missing(spark, scratch_dir, monkeypatch):
+    rows = spark.createDataFrame([(i if i % 7 else None, f"é{i}") for i in range(100)], "n long, name string")
+    url = f"jdbc:derby:{scratch_dir}/db;create=true"
+    back = relational.roundtrip(rows, url, "NAMES", split_by="n")
+    assert back.rdd.getNumPartitions() == 4
+    assert sorted(back.collect(), key=repr) == sorted(rows.collect(), key=repr)
+    assert relational.roundtrip(rows.limit(0), url, "NAMES", split_by="n").collect() == []
+    write = relational.write_table
+    monkeypatch.setattr(relational, "write_table", lambda df, *rest: write(df.limit(99), *rest))
+    with pytest.raises(ValueError, match="99 rows after 100"):
+        relational.roundtrip(rows, url, "NAMES")
