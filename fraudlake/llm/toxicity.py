@@ -17,12 +17,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from fraudlake.llm.shingles import word_hashes
-from fraudlake.llm.texts import map_slices, slices, stored, text_rows
+from fraudlake.llm.texts import map_slices, sent_if_small, slices, stored, text_rows
 
 #: Absolute discount; texts that must hold a word before it tells the classes apart.
 DISCOUNT, LEAST_TEXTS = 0.75, 3
 #: Bits that address the scoring table, and rows it is collected in.
 TABLE_BITS, BLOCK_BITS = 22, 6
+#: Bytes of a label and its id.
+LABEL_BYTES = 12
 #: A word this much likelier (natural logarithm) in toxic texts is a strong sign.
 STRONG = 3.0
 #: Text punctuation that is no part of a word.
@@ -139,7 +141,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     With one class only, every text scores the same.
     """
     marked = labels.filter(labels[label_col].isin(0, 1)).groupBy(labels[id_col].cast("long").alias("id")).agg(F.max(label_col).cast("int").alias("toxic"))
-    labelled = stored(_words(text_rows(docs, id_col, text_col)).join(marked, "id").select("id", "text", "toxic"))
+    # Few labels are sent to the texts, which then need not be shuffled.
+    labelled = stored(_words(text_rows(docs, id_col, text_col).join(sent_if_small(marked, F.lit(LABEL_BYTES)), "id")).select("id", "text", "toxic"))
     differences = _difference_table(labelled)
     signals = map_slices(labelled.select("id", "text"), _signals(differences), "id long, mean double, share double, strong double")
     return ToxicityModel(differences, _calibrate(signals.join(labelled.select("id", "toxic"), "id")))
