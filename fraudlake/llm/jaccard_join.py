@@ -30,8 +30,6 @@ CELLS, BLOCKS, PARTIALS = 1 << 20, 64, 64
 WORDS = 8
 #: Bytes of sets that a task keeps while it verifies pairs.
 KEPT_BYTES = 64 << 20
-#: First n-grams of a prefix that go with each of them, to find where a pair first meets.
-HEAD = 64
 
 
 def _sum_blocks(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
@@ -168,9 +166,9 @@ def _open_pairs(shared: DataFrame, groups: DataFrame, percent: int) -> DataFrame
     # Most shared n-grams lie within one component by now, and only few rows must carry what the filters need.
     mixed = placed.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count_if(F.col("component").isNull()).alias("unknown")).filter("unknown > 0 or low <> high")
     sides = placed.drop("component").join(mixed.select("token"), "token", "left_semi").join(groups, "lead")
-    a, b = _sides(stored(sides), "token", "lead", "size", "at", "bits", "component", "head")
-    # A pair may share many n-grams of its prefixes, all in the same order; it is made at the first. Beyond the heads, "distinct" sees to it.
-    met = F.get(F.array_intersect("head_a", "head_b"), F.lit(0))
+    # Where the n-grams before are the same too, a pair was made there already, as both prefixes have one order.
+    sides = sides.withColumn("before", F.lag("token").over(Window.partitionBy("lead").orderBy("at")))
+    a, b = _sides(stored(sides), "token", "lead", "size", "at", "bits", "component", "before")
     return a.join(
         b,
         (F.col("token_a") == F.col("token_b"))
@@ -178,7 +176,7 @@ def _open_pairs(shared: DataFrame, groups: DataFrame, percent: int) -> DataFrame
         & F.coalesce(F.col("component_a") != F.col("component_b"), F.lit(True))
         & (F.least(F.col("size_a") - F.col("at_a"), F.col("size_b") - F.col("at_b")) >= _needed(percent))
         & _may_be_similar(percent)
-        & F.coalesce(met == F.col("token_a"), F.lit(True)),
+        & F.coalesce(F.col("before_a") != F.col("before_b"), F.lit(True)),
     ).select("lead_a", "lead_b").distinct()
 
 
@@ -219,7 +217,7 @@ def ngram_jaccard_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str
     placed = classes.select("lead", "rep").join(found, F.col("rep") == F.col("node"), "left").select("lead", "rep", F.coalesce("component", "rep").alias("component")).checkpoint()
     # A group has a component and bits of its own only where all its classes agree.
     whole = placed.groupBy("lead").agg(F.count("*").alias("classes"), F.min("component").alias("low"), F.max("component").alias("high"))
-    groups = leads.join(whole, "lead").select("lead", "size", F.when(F.col("classes") == 1, F.col("bits")).alias("bits"), F.when(F.col("low") == F.col("high"), F.col("low")).alias("component"), F.slice("prefix", 1, HEAD).alias("head"))
+    groups = leads.join(whole, "lead").select("lead", "size", F.when(F.col("classes") == 1, F.col("bits")).alias("bits"), F.when(F.col("low") == F.col("high"), F.col("low")).alias("component"))
     within = groups.filter("component is null").select(F.col("lead").alias("lead_a"), F.col("lead").alias("lead_b"))
     a, b = (side.withColumnRenamed(f"rep_{name}", name) for side, name in zip(_sides(placed, "lead", "rep", "component"), "ab", strict=True))
     rest = _open_pairs(shared, groups, percent).union(within).join(a, "lead_a").join(b, "lead_b").filter("component_a <> component_b and (lead_a <> lead_b or a < b)")
