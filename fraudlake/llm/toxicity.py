@@ -1,102 +1,200 @@
 """A toxicity score from class-conditional Kneser-Ney language models.
 
-Two models give the probability of each word in toxic and in ordinary texts.
-They subtract a discount from every count and give the freed mass to a
-distribution that both share: a word's share of all (word, text) pairs, so that
-a word repeated in one text counts once. A text's score is the difference of its
-two log-likelihoods per word, calibrated to a probability on the labelled texts.
+Two models give the probability of each word after the word before it, in toxic
+and in ordinary texts. Each subtracts a discount from the counts of word pairs
+and gives the freed mass to the words of its class, counted by how many
+different words they follow. Their discount in turn goes to a distribution that
+both classes share: in how many texts of the whole corpus a word occurs. So rare
+expressions say little, however they are spread over the labelled texts. A
+text's score is the difference of its two log-likelihoods per word, calibrated
+to a probability on labelled texts that the models have not counted.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
-from fraudlake.llm.shingles import word_hashes
+from fraudlake.llm.shingles import mix, word_hashes
 from fraudlake.llm.texts import map_slices, sent_if_small, slices, stored, text_rows
 
-#: Absolute discount; texts that must hold a word before it tells the classes apart.
-DISCOUNT, LEAST_TEXTS = 0.75, 3
-#: Bits that address the scoring table, and rows it is collected in.
-TABLE_BITS, BLOCK_BITS = 22, 6
+#: Absolute discount of counts where too few of them are 1 and 2 to estimate it.
+DISCOUNT = 0.75
+#: Labelled texts that the models are fitted to, about; with more labels, an even sample by hashed id.
+FITTED_TEXTS = 10_000
+#: Parts of the labelled texts that are set aside in turn for the calibration.
+PARTS = 4
 #: Bytes of a label and its id.
 LABEL_BYTES = 12
-#: A word this much likelier (natural logarithm) in toxic texts is a strong sign.
-STRONG = 3.0
+#: A word this much likelier (natural logarithm) in toxic texts, whatever stands before it, is a strong sign by what exceeds this.
+STRONG = 2.5
+#: What stands before the first word of a text.
+START = np.uint64(1)
 #: Text punctuation that is no part of a word.
 _PUNCTUATION = r"[!-/:-@\[-`{-~¡¿«»„“”‚‘’…]+"
+_CLASSES = ("toxic", "ordinary")
+#: What a text is scored by.
+SIGNALS = "id long, mean double, share double, strong double"
 
 
 @dataclass(frozen=True)
-class ToxicityModel:
-    """Log-likelihood differences per hashed word, and the weights of the calibration."""
+class LanguageModels:
+    """Log-probability differences (toxic less ordinary), looked up by sorted hashes.
+
+    ``after`` is what a word adds to the difference of an unknown successor.
+    """
 
+    words: np.ndarray
     differences: np.ndarray
+    after: np.ndarray
+    pairs: np.ndarray
+    pair_differences: np.ndarray
+
+    def score(self, words: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The difference for every word of some texts, after the word before it and alone.
+
+        Words of no labelled text count for neither class.
+        """
+        if not len(self.words):
+            return np.zeros(len(words)), np.zeros(len(words))
+        at, known = _find(self.words, words)
+        alone = np.where(known, self.differences[at], 0)
+        before = _before(words, starts)
+        context, known_context = _find(self.words, before)
+        backed_off = alone + np.where(known & known_context, self.after[context], 0)
+        pair, known_pair = _find(self.pairs, _pair(before, words))
+        return np.where(known_pair, self.pair_differences[pair], backed_off), alone
+
+
+@dataclass(frozen=True)
+class ToxicityModel:
+    """The two language models, and the weights of the calibration."""
+
+    models: LanguageModels
     weights: tuple[float, ...]
 
 
+def _find(table: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where values stand in a sorted table, and whether they do."""
+    at = np.minimum(np.searchsorted(table, values), len(table) - 1)
+    return at, table[at] == values
+
+
+def _before(words: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The word before each word of some texts."""
+    before = np.roll(words, 1)
+    before[starts[:-1][starts[:-1] < starts[1:]]] = START
+    return before
+
+
+def _pair(before: np.ndarray, words: np.ndarray) -> np.ndarray:
+    return mix(before * np.uint64(0x9E3779B97F4A7C15) + words)
+
+
 def _words(rows: DataFrame) -> DataFrame:
     return rows.withColumn("text", F.regexp_replace(F.lower("text"), _PUNCTUATION, " "))
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Occurrences of each word by class, and texts that hold it, summed over a batch."""
+def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every word of the labelled texts with the word before it."""
     for batch in batches:
-        words, toxic, first = [], [], []
         for part in slices(batch):
-            hashes, starts = word_hashes(part.column("text"))
-            owner = np.repeat(np.arange(part.num_rows), np.diff(starts))
-            order = np.lexsort((owner, hashes))
-            hashes, owner = hashes[order], owner[order]
-            words.append(hashes)
-            toxic.append(part.column("toxic").to_numpy(zero_copy_only=False)[owner])
-            new = np.ones(len(hashes), bool)
-            new[1:] = (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1])
-            first.append(new)
-        if words and sum(map(len, words)):
-            values, at = np.unique(np.concatenate(words), return_inverse=True)
-            label = np.concatenate(toxic)
-            sums = [np.bincount(at, weights, len(values)).astype(np.int64) for weights in (label == 1, label == 0, np.concatenate(first))]
-            yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), *map(pa.array, sums)], ["word", "toxic", "ordinary", "texts"])
-
-
-def _difference_table(labelled: DataFrame) -> np.ndarray:
-    """Difference of the two models' log-probabilities for every known word, by hash."""
-    counts = stored(labelled.mapInArrow(_count_words, "word long, toxic long, ordinary long, texts long").groupBy("word").agg(*(F.sum(c).alias(c) for c in ("toxic", "ordinary", "texts"))))
-    kinds = ("toxic", "ordinary")
-    totals = counts.agg(*(F.sum(k).alias(k) for k in kinds), *(F.count(F.when(F.col(k) > 0, 1)).alias(f"{k}_words") for k in kinds), F.sum("texts").alias("texts")).first()
-    table = np.zeros(1 << TABLE_BITS, np.float32)
+            words, starts = word_hashes(part.column("text"))
+            of_text = [np.repeat(part.column(name).to_numpy(zero_copy_only=False), np.diff(starts)) for name in ("toxic", "part")]
+            columns = [_before(words, starts).view(np.int64), words.view(np.int64), *of_text]
+            yield pa.RecordBatch.from_arrays([pa.array(column) for column in columns], ["before", "word", "toxic", "part"])
+
+
+def _pair_counts(labelled: DataFrame) -> DataFrame:
+    """Occurrences of each pair of successive words per class and part of the labelled texts."""
+    found = labelled.select("text", "toxic", "part").mapInArrow(_occurrences, "before long, word long, toxic int, part int")
+    return found.groupBy("before", "word", "part").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("ordinary"))
+
+
+def _summed(counts: DataFrame) -> DataFrame:
+    """Occurrences of each pair in all given parts."""
+    return stored(counts.groupBy("before", "word").agg(*(F.sum(c).alias(c) for c in _CLASSES)))
+
+
+def _texts_with(vocabulary: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """In how many texts of a task each word of a sorted vocabulary occurs."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts = np.zeros(len(vocabulary), np.int64)
+        for batch in batches:
+            for part in slices(batch):
+                words, starts = word_hashes(part.column("text"))
+                at, known = _find(vocabulary, words)
+                owner = np.repeat(np.arange(part.num_rows), np.diff(starts))
+                np.add.at(texts, np.unique(owner[known] * len(vocabulary) + at[known]) % len(vocabulary), 1)
+        met = np.flatnonzero(texts)
+        yield pa.RecordBatch.from_arrays([pa.array(vocabulary[met].view(np.int64)), pa.array(texts[met])], ["word", "texts"])
+
+    return count
+
+
+def _shared_counts(docs: DataFrame, counts: DataFrame) -> DataFrame:
+    """In how many texts of the whole corpus each counted word occurs."""
+    vocabulary = np.sort(counts.select("word").distinct().toArrow().column("word").to_numpy().view(np.uint64))
+    if not len(vocabulary):
+        return counts.select("word", F.lit(0).cast("long").alias("texts"))
+    return stored(docs.select("text").mapInArrow(_texts_with(vocabulary), "word long, texts long").groupBy("word").agg(F.sum("texts").alias("texts")))
+
+
+def _discounts(rows: DataFrame, columns: dict[str, str]) -> dict[str, float]:
+    """The usual estimate of each class's discount: the share of ones among ones and twice the twos."""
+    found = rows.agg(*(F.count(F.when(F.col(name) == n, 1)).alias(f"{c}_{n}") for c, name in columns.items() for n in (1, 2))).first()
+    return {c: found[f"{c}_1"] / (found[f"{c}_1"] + 2 * found[f"{c}_2"]) if found[f"{c}_1"] and found[f"{c}_2"] else DISCOUNT for c in columns}
+
+
+def _language_models(counts: DataFrame, shared: DataFrame) -> LanguageModels:
+    """Both models from the occurrences of word pairs per class (``before, word, toxic, ordinary``)."""
+    kinds = [F.count(F.when(F.col(c) > 0, 1)).alias(f"{c}_kinds") for c in _CLASSES]
+    contexts = counts.groupBy(F.col("before").alias("context")).agg(*(F.sum(c).alias(f"{c}_all") for c in _CLASSES), *kinds)
+    discount = _discounts(counts, {c: c for c in _CLASSES})
+    left = {c: F.when(F.col(f"{c}_all") > 0, discount[c] * F.col(f"{c}_kinds") / F.col(f"{c}_all")).otherwise(1.0) for c in _CLASSES}
+    contexts = contexts.select("context", *(f"{c}_all" for c in _CLASSES), *(left[c].alias(f"{c}_left") for c in _CLASSES))
+    words = counts.groupBy("word").agg(*kinds).join(shared, "word")
+    word_discount = _discounts(words, {c: f"{c}_kinds" for c in _CLASSES})
+    totals = words.agg(F.sum("texts").alias("texts"), *(F.sum(f"{c}_kinds").alias(c) for c in _CLASSES), *(F.count(F.when(F.col(f"{c}_kinds") > 0, 1)).alias(f"{c}_words") for c in _CLASSES)).first()
     if not totals.toxic or not totals.ordinary:
-        return table
-    shared = F.col("texts") / totals.texts
-    log = {k: F.log((F.greatest(F.col(k) - DISCOUNT, F.lit(0.0)) + DISCOUNT * totals[f"{k}_words"] * shared) / totals[k]) for k in kinds}
-    cell = F.shiftrightunsigned("word", 64 - TABLE_BITS)
-    known = counts.filter(F.col("texts") >= LEAST_TEXTS).select(cell.alias("cell"), (log["toxic"] - log["ordinary"]).alias("difference"), "texts")
-    # Words that share a cell are rare; the one in most texts has it. So the table's size never grows.
-    cells = known.groupBy("cell").agg(F.max(F.struct("texts", "difference")).alias("best")).select("cell", F.col("best.difference").cast("float").alias("difference"))
+        return LanguageModels(*(np.empty(0, kind) for kind in (np.uint64, np.float32, np.float32, np.uint64, np.float32)))
+
+    def alone(c: str) -> Column:
+        spread = word_discount[c] * totals[f"{c}_words"] * F.col("texts") / totals.texts
+        return (F.greatest(F.col(f"{c}_kinds") - word_discount[c], F.lit(0.0)) + spread) / totals[c]
+
+    def after_context(c: str) -> Column:
+        seen = F.when(F.col(f"{c}_all") > 0, F.greatest(F.col(c) - discount[c], F.lit(0.0)) / F.col(f"{c}_all")).otherwise(0.0)
+        return seen + F.col(f"{c}_left") * F.col(f"{c}_alone")
 
-    def block(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        part = np.zeros(1 << (TABLE_BITS - BLOCK_BITS), np.float32)
-        part[rows.column("cell").to_numpy() % len(part)] = rows.column("difference").to_numpy()
-        return pa.table({"block": pa.array([key[0].as_py()], pa.int64()), "values": [part.tobytes()]})
+    def difference(of: Callable[[str], Column]) -> Column:
+        return (F.log(of("toxic")) - F.log(of("ordinary"))).cast("float")
 
-    blocks = cells.withColumn("block", F.shiftright("cell", TABLE_BITS - BLOCK_BITS)).groupBy("block").applyInArrow(block, "block long, values binary")
-    for row in blocks.collect():
-        table.reshape(1 << BLOCK_BITS, -1)[row.block] = np.frombuffer(bytes(row["values"]), np.float32)
-    return table
+    words = words.select("word", *(alone(c).alias(f"{c}_alone") for c in _CLASSES))
+    known = words.join(contexts, F.col("word") == F.col("context"), "full").select(
+        F.coalesce("word", "context").alias("word"), F.coalesce(difference(lambda c: F.col(f"{c}_alone")), F.lit(0.0)).cast("float").alias("difference"), F.coalesce(difference(lambda c: F.col(f"{c}_left")), F.lit(0.0)).cast("float").alias("after")
+    )
+    pairs = counts.join(contexts, F.col("before") == F.col("context")).join(words, "word").select("before", "word", difference(after_context).alias("difference"))
+    known, pairs = known.toArrow(), pairs.toArrow()
+    hashes = known.column("word").to_numpy().view(np.uint64)
+    keys = _pair(pairs.column("before").to_numpy().view(np.uint64), pairs.column("word").to_numpy().view(np.uint64))
+    order, pair_order = np.argsort(hashes), np.argsort(keys)
+    return LanguageModels(hashes[order], *(known.column(name).to_numpy()[order] for name in ("difference", "after")), keys[pair_order], pairs.column("difference").to_numpy()[pair_order])
 
 
-def _signals(differences: np.ndarray) -> Callable[[pa.RecordBatch], pa.RecordBatch]:
-    """Per text: the log-likelihood difference per word, and the share and number of strong signs."""
+def _signals(models: LanguageModels) -> Callable[[pa.RecordBatch], pa.RecordBatch]:
+    """Per text: the log-likelihood difference per word, and the strong signs per word and in all."""
 
     def work(part: pa.RecordBatch) -> pa.RecordBatch:
         words, starts = word_hashes(part.column("text"))
-        found = differences[(words >> np.uint64(64 - TABLE_BITS)).astype(np.int64)]
-        sums = [np.concatenate(([0.0], np.cumsum(values, dtype=np.float64))) for values in (found, found > STRONG)]
+        found, alone = models.score(words, starts)
+        sums = [np.concatenate(([0.0], np.cumsum(values, dtype=np.float64))) for values in (found, np.maximum(alone - STRONG, 0))]
         total, strong = (values[starts[1:]] - values[starts[:-1]] for values in sums)
         length = np.maximum(np.diff(starts), 1)
         return pa.RecordBatch.from_arrays([part.column("id"), pa.array(total / length), pa.array(np.sqrt(strong / length)), pa.array(np.log1p(strong))], ["id", "mean", "share", "strong"])
@@ -104,7 +202,7 @@ def _signals(differences: np.ndarray) -> Callable[[pa.RecordBatch], pa.RecordBat
     return work
 
 
-def _probability(weights: tuple[float, ...], columns: tuple[str, ...] = ("mean", "share", "strong")) -> F.Column:
+def _probability(weights: tuple[float, ...], columns: tuple[str, ...] = ("mean", "share", "strong")) -> Column:
     linear = F.lit(weights[0])
     for weight, column in zip(weights[1:], columns, strict=True):
         linear = linear + F.lit(weight) * F.col(column)
@@ -112,7 +210,12 @@ def _probability(weights: tuple[float, ...], columns: tuple[str, ...] = ("mean",
 
 
 def _calibrate(signals: DataFrame, steps: int = 12) -> tuple[float, ...]:
-    """Logistic weights by Newton's method; each step sums small matrices over all labelled texts."""
+    """Logistic weights by Newton's method; each step sums small matrices over all labelled texts.
+
+    No signal of toxicity may count against it: the models know the texts that
+    they have counted far better than others, so a negative weight would turn on
+    the texts labelled ordinary.
+    """
     inputs = [F.lit(1.0), F.col("mean"), F.col("share"), F.col("strong")]
     weights = np.zeros(len(inputs))
     signals = signals.cache()
@@ -127,25 +230,47 @@ def _calibrate(signals: DataFrame, steps: int = 12) -> tuple[float, ...]:
         for (i, j), value in zip(pairs, row[len(inputs) :], strict=True):
             curve[i, j] += value
             curve[j, i] = curve[i, j]
-        step = np.linalg.solve(curve, slope)
-        weights = weights + step
-        if np.abs(step).max() < 1e-4:
+        free = (weights > 0) | (slope > 0)
+        free[0] = True
+        before = weights
+        weights = np.zeros(len(inputs))
+        weights[free] = before[free] + np.linalg.solve(curve[np.ix_(free, free)], slope[free])
+        weights[1:] = np.maximum(weights[1:], 0)
+        if np.abs(weights - before).max() < 1e-4:
             break
     signals.unpersist()
     return tuple(map(float, weights))
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> ToxicityModel:
-    """Learn from all texts of ``docs`` that ``labels`` marks 1 (toxic) or 0; null labels do not count.
+def _even_sample(labels: DataFrame, size: int) -> DataFrame:
+    """About ``size`` labels, chosen by hashed id; all of them, if there are no more."""
+    steps = 1 << 30
+    share = size / max(labels.count(), size)
+    return labels.filter(F.pmod(F.xxhash64(F.lit("fitted"), "id"), F.lit(steps)) < int(share * steps))
+
+
+def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", fitted_texts: int = FITTED_TEXTS) -> ToxicityModel:
+    """Learn from texts of ``docs`` that ``labels`` marks 1 (toxic) or 0; null labels do not count.
 
-    With one class only, every text scores the same.
+    Word pairs are counted in about ``fitted_texts`` labelled texts, which bounds
+    the models; the counts that both classes share come from all of ``docs``.
+    The calibration scores each quarter of the labelled texts with models of the
+    other three. With one class only, every text scores the same.
     """
     marked = labels.filter(labels[label_col].isin(0, 1)).groupBy(labels[id_col].cast("long").alias("id")).agg(F.max(label_col).cast("int").alias("toxic"))
+    texts = text_rows(docs, id_col, text_col)
     # Few labels are sent to the texts, which then need not be shuffled.
-    labelled = stored(_words(text_rows(docs, id_col, text_col).join(sent_if_small(marked, F.lit(LABEL_BYTES)), "id")).select("id", "text", "toxic"))
-    differences = _difference_table(labelled)
-    signals = map_slices(labelled.select("id", "text"), _signals(differences), "id long, mean double, share double, strong double")
-    return ToxicityModel(differences, _calibrate(signals.join(labelled.select("id", "toxic"), "id")))
+    labelled = _words(texts.join(sent_if_small(_even_sample(marked, fitted_texts), F.lit(LABEL_BYTES)), "id"))
+    part = F.pmod(F.xxhash64(F.lit("part"), "id"), F.lit(PARTS)).cast("int")
+    labelled = stored(labelled.select("id", "text", "toxic", part.alias("part")))
+    counts = stored(_pair_counts(labelled))
+    shared = _shared_counts(_words(texts), counts)
+    signals = []
+    for n in range(PARTS):
+        models = _language_models(_summed(counts.filter(F.col("part") != n)), shared)
+        signals.append(stored(map_slices(labelled.filter(F.col("part") == n).select("id", "text"), _signals(models), SIGNALS)))
+    weights = _calibrate(reduce(DataFrame.union, signals).join(labelled.select("id", "toxic"), "id"))
+    return ToxicityModel(_language_models(_summed(counts), shared), weights)
 
 
 def toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -154,5 +279,5 @@ def toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3, id_c
     Null and empty texts get the score of a text without any sign.
     """
     rows = _words(text_rows(docs, id_col, text_col))
-    signals = map_slices(rows, _signals(model.differences), "id long, mean double, share double, strong double")
+    signals = map_slices(rows, _signals(model.models), SIGNALS)
     return signals.select(F.col("id").alias(id_col), _probability(model.weights).alias("score")).withColumn("predicted", (F.col("score") >= threshold).cast("int"))

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,7 +16,8 @@ import corpus_pipeline
 from fraudlake.llm.components import connected_components
 from fraudlake.llm.main_text import main_texts, page_text
 from fraudlake.llm.topk import top_k
-from fraudlake.llm.toxicity import fit_toxicity, toxicity
+from fraudlake.llm.shingles import word_hashes
+from fraudlake.llm.toxicity import _language_models, _pair_counts, _shared_counts, _summed, fit_toxicity, toxicity
 
 
 def test_page_text_is_the_article():
@@ -48,6 +52,45 @@ def test_toxicity_on_held_out_labels(spark):
     assert right / scored.predicted.sum() > 0.85
 
 
+def plain_differences(labelled: list[tuple[str, int]], corpus: list[str], text: str) -> list[float]:
+    """Both Kneser-Ney models, word by word."""
+    pairs = [Counter(), Counter()]
+    for words, toxic in ((t.split(), toxic) for t, toxic in labelled):
+        pairs[toxic].update(zip(["<start>", *words], words, strict=False))
+    vocabulary = {word for counts in pairs for _, word in counts}
+    texts = Counter(word for t in corpus for word in set(t.split()) & vocabulary)
+
+    def discount(counts: list[int]) -> float:
+        ones, twos = counts.count(1), counts.count(2)
+        return ones / (ones + 2 * twos) if ones and twos else 0.75
+
+    def probability(toxic: int, before: str, word: str) -> float:
+        counts = pairs[toxic]
+        follows = Counter(w for _, w in counts)
+        less = discount(list(follows.values()))
+        alone = (max(follows[word] - less, 0) + less * len(follows) * texts[word] / texts.total()) / len(counts)
+        after = [n for (first, _), n in counts.items() if first == before]
+        if not after:
+            return alone
+        less = discount(list(counts.values()))
+        return (max(counts[before, word] - less, 0) + less * len(after) * alone) / sum(after)
+
+    words = text.split()
+    return [math.log(probability(1, *pair) / probability(0, *pair)) if pair[1] in vocabulary else 0.0 for pair in zip(["<start>", *words], words, strict=False)]
+
+
+def test_language_models_equal_a_plain_version(spark):
+    draw = random.Random(8)
+    texts = [" ".join(draw.choices("abcdefghij", weights=range(1, 11), k=draw.randint(1, 12))) for _ in range(40)]
+    labelled = [(text, i % 3 == 0) for i, text in enumerate(texts[:25])]
+    counts = _summed(_pair_counts(spark.createDataFrame([(text, int(toxic), i % 4) for i, (text, toxic) in enumerate(labelled)], "text string, toxic int, part int")))
+    models = _language_models(counts, _shared_counts(spark.createDataFrame([(text,) for text in texts], "text string"), counts))
+    for text in [*texts, "a unknown b", "j j j"]:
+        found, _ = models.score(*word_hashes(pa.array([text])))
+        # A word after an unknown one is judged as if nothing stood before it.
+        assert found == pytest.approx(plain_differences(labelled, texts, text), abs=1e-4)
+
+
 def test_toxicity_without_labels_or_texts(spark):
     docs = spark.createDataFrame([(1, None), (2, ""), (3, "some words")], "doc_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, toxic int")
