@@ -37,7 +37,6 @@ STRONG = 2.5
 START = np.uint64(1)
 #: Text punctuation that is no part of a word.
 _PUNCTUATION = r"[!-/:-@\[-`{-~¡¿«»„“”‚‘’…]+"
-_CLASSES = ("toxic", "ordinary")
 #: What a text is scored by.
 SIGNALS = "id long, mean double, share double, strong double"
 
@@ -100,29 +99,71 @@ def _words(rows: DataFrame) -> DataFrame:
     return rows.withColumn("text", F.regexp_replace(F.lower("text"), _PUNCTUATION, " "))
 
 
-def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every word of the labelled texts with the word before it."""
+def _vocabulary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct words of each run of texts."""
     for batch in batches:
         for part in slices(batch):
-            words, starts = word_hashes(part.column("text"))
-            of_text = [np.repeat(part.column(name).to_numpy(zero_copy_only=False), np.diff(starts)) for name in ("toxic", "part")]
-            columns = [_before(words, starts).view(np.int64), words.view(np.int64), *of_text]
-            yield pa.RecordBatch.from_arrays([pa.array(column) for column in columns], ["before", "word", "toxic", "part"])
+            words, _ = word_hashes(part.column("text"))
+            yield pa.RecordBatch.from_arrays([pa.array(np.unique(words).view(np.int64))], ["word"])
 
 
-def _pair_counts(labelled: DataFrame) -> DataFrame:
-    """Occurrences of each pair of successive words per class and part of the labelled texts."""
-    found = labelled.select("text", "toxic", "part").mapInArrow(_occurrences, "before long, word long, toxic int, part int")
-    return found.groupBy("before", "word", "part").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("ordinary"))
+def _occurrences(vocabulary: np.ndarray) -> Callable[[pa.RecordBatch], pa.RecordBatch]:
+    """How often each pair of successive words occurs in some labelled texts, per class and part.
 
+    A pair is the places of both words in the sorted vocabulary, in one number.
+    """
+
+    def work(part: pa.RecordBatch) -> pa.RecordBatch:
+        words, starts = word_hashes(part.column("text"))
+        pairs = np.searchsorted(vocabulary, _before(words, starts)) << 32 | np.searchsorted(vocabulary, words)
+        group = np.repeat(2 * part.column("part").to_numpy() + part.column("toxic").to_numpy(), np.diff(starts))
+        order = np.lexsort((group, pairs))
+        pairs, group = pairs[order], group[order]
+        first = np.flatnonzero(np.concatenate((np.ones(min(len(pairs), 1), bool), (pairs[1:] != pairs[:-1]) | (group[1:] != group[:-1]))))
+        columns = [pairs[first].astype(np.int64), group[first].astype(np.int8), np.diff(np.append(first, len(pairs))).astype(np.int32)]
+        return pa.RecordBatch.from_arrays([pa.array(column) for column in columns], ["pair", "group", "n"])
+
+    return work
 
-def _summed(counts: DataFrame) -> DataFrame:
-    """Occurrences of each pair in all given parts."""
-    return stored(counts.groupBy("before", "word").agg(*(F.sum(c).alias(c) for c in _CLASSES)))
+
+@dataclass(frozen=True)
+class PairCounts:
+    """Occurrences of word pairs (places of both words in ``vocabulary``) by group: twice the part, plus 1 in toxic texts.
+
+    ``texts`` is in how many texts of the whole corpus each word occurs.
+    """
+
+    vocabulary: np.ndarray
+    texts: np.ndarray
+    pairs: np.ndarray
+    rows: np.ndarray
+    groups: np.ndarray
+    counts: np.ndarray
+
+    def of_class(self, toxic: int, without: int | None) -> np.ndarray:
+        """Occurrences of each pair in the texts of a class, one part left out."""
+        chosen = (self.groups % 2 == toxic) & (self.groups // 2 != (-1 if without is None else without))
+        return np.bincount(self.rows[chosen], self.counts[chosen], len(self.pairs))
+
+
+def _pair_counts(docs: DataFrame, labelled: DataFrame) -> PairCounts:
+    """Count the word pairs of the labelled texts, and the texts of ``docs`` with each of their words.
+
+    The labelled texts are a sample of bounded size, so their counts fit the driver.
+    """
+    words = labelled.select("text").mapInArrow(_vocabulary, "word long").distinct().toArrow().column("word").to_numpy()
+    vocabulary = np.union1d(words.view(np.uint64), START)
+    texts = np.zeros(len(vocabulary), np.int64)
+    shared = docs.select("text").mapInArrow(_texts_with(vocabulary), "word int, texts long").groupBy("word").agg(F.sum("texts").alias("texts")).toArrow()
+    texts[shared.column("word").to_numpy()] = shared.column("texts").to_numpy()
+    found = map_slices(labelled.select("text", "toxic", "part"), _occurrences(vocabulary), "pair long, group byte, n int")
+    found = found.groupBy("pair", "group").agg(F.sum("n").cast("int").alias("n")).toArrow()
+    pairs, rows = np.unique(found.column("pair").to_numpy(), return_inverse=True)
+    return PairCounts(vocabulary, texts, pairs, rows.astype(np.int32), found.column("group").to_numpy(), found.column("n").to_numpy())
 
 
 def _texts_with(vocabulary: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """In how many texts of a task each word of a sorted vocabulary occurs."""
+    """In how many texts of a task each word of a sorted vocabulary occurs, by its place there."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = np.zeros(len(vocabulary), np.int64)
@@ -133,59 +174,44 @@ def _texts_with(vocabulary: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]],
                 owner = np.repeat(np.arange(part.num_rows), np.diff(starts))
                 np.add.at(texts, np.unique(owner[known] * len(vocabulary) + at[known]) % len(vocabulary), 1)
         met = np.flatnonzero(texts)
-        yield pa.RecordBatch.from_arrays([pa.array(vocabulary[met].view(np.int64)), pa.array(texts[met])], ["word", "texts"])
+        yield pa.RecordBatch.from_arrays([pa.array(met.astype(np.int32)), pa.array(texts[met])], ["word", "texts"])
 
     return count
 
 
-def _shared_counts(docs: DataFrame, counts: DataFrame) -> DataFrame:
-    """In how many texts of the whole corpus each counted word occurs."""
-    vocabulary = np.sort(counts.select("word").distinct().toArrow().column("word").to_numpy().view(np.uint64))
-    if not len(vocabulary):
-        return counts.select("word", F.lit(0).cast("long").alias("texts"))
-    return stored(docs.select("text").mapInArrow(_texts_with(vocabulary), "word long, texts long").groupBy("word").agg(F.sum("texts").alias("texts")))
-
+def _discount(counts: np.ndarray) -> float:
+    """The usual estimate of a discount: the share of ones among ones and twice the twos."""
+    ones, twos = np.count_nonzero(counts == 1), np.count_nonzero(counts == 2)
+    return ones / (ones + 2 * twos) if ones and twos else DISCOUNT
 
-def _discounts(rows: DataFrame, columns: dict[str, str]) -> dict[str, float]:
-    """The usual estimate of each class's discount: the share of ones among ones and twice the twos."""
-    found = rows.agg(*(F.count(F.when(F.col(name) == n, 1)).alias(f"{c}_{n}") for c, name in columns.items() for n in (1, 2))).first()
-    return {c: found[f"{c}_1"] / (found[f"{c}_1"] + 2 * found[f"{c}_2"]) if found[f"{c}_1"] and found[f"{c}_2"] else DISCOUNT for c in columns}
 
-
-def _language_models(counts: DataFrame, shared: DataFrame) -> LanguageModels:
-    """Both models from the occurrences of word pairs per class (``before, word, toxic, ordinary``)."""
-    kinds = [F.count(F.when(F.col(c) > 0, 1)).alias(f"{c}_kinds") for c in _CLASSES]
-    contexts = counts.groupBy(F.col("before").alias("context")).agg(*(F.sum(c).alias(f"{c}_all") for c in _CLASSES), *kinds)
-    discount = _discounts(counts, {c: c for c in _CLASSES})
-    left = {c: F.when(F.col(f"{c}_all") > 0, discount[c] * F.col(f"{c}_kinds") / F.col(f"{c}_all")).otherwise(1.0) for c in _CLASSES}
-    contexts = contexts.select("context", *(f"{c}_all" for c in _CLASSES), *(left[c].alias(f"{c}_left") for c in _CLASSES))
-    words = counts.groupBy("word").agg(*kinds).join(shared, "word")
-    word_discount = _discounts(words, {c: f"{c}_kinds" for c in _CLASSES})
-    totals = words.agg(F.sum("texts").alias("texts"), *(F.sum(f"{c}_kinds").alias(c) for c in _CLASSES), *(F.count(F.when(F.col(f"{c}_kinds") > 0, 1)).alias(f"{c}_words") for c in _CLASSES)).first()
-    if not totals.toxic or not totals.ordinary:
+def _language_models(found: PairCounts, without: int | None = None) -> LanguageModels:
+    """Both models from the pairs of all parts, or of all but one."""
+    size = len(found.vocabulary)
+    classes = [found.of_class(toxic, without) for toxic in (1, 0)]
+    if not all(counts.any() for counts in classes):
         return LanguageModels(*(np.empty(0, kind) for kind in (np.uint64, np.float32, np.float32, np.uint64, np.float32)))
-
-    def alone(c: str) -> Column:
-        spread = word_discount[c] * totals[f"{c}_words"] * F.col("texts") / totals.texts
-        return (F.greatest(F.col(f"{c}_kinds") - word_discount[c], F.lit(0.0)) + spread) / totals[c]
-
-    def after_context(c: str) -> Column:
-        seen = F.when(F.col(f"{c}_all") > 0, F.greatest(F.col(c) - discount[c], F.lit(0.0)) / F.col(f"{c}_all")).otherwise(0.0)
-        return seen + F.col(f"{c}_left") * F.col(f"{c}_alone")
-
-    def difference(of: Callable[[str], Column]) -> Column:
-        return (F.log(of("toxic")) - F.log(of("ordinary"))).cast("float")
-
-    words = words.select("word", *(alone(c).alias(f"{c}_alone") for c in _CLASSES))
-    known = words.join(contexts, F.col("word") == F.col("context"), "full").select(
-        F.coalesce("word", "context").alias("word"), F.coalesce(difference(lambda c: F.col(f"{c}_alone")), F.lit(0.0)).cast("float").alias("difference"), F.coalesce(difference(lambda c: F.col(f"{c}_left")), F.lit(0.0)).cast("float").alias("after")
-    )
-    pairs = counts.join(contexts, F.col("before") == F.col("context")).join(words, "word").select("before", "word", difference(after_context).alias("difference"))
-    known, pairs = known.toArrow(), pairs.toArrow()
-    hashes = known.column("word").to_numpy().view(np.uint64)
-    keys = _pair(pairs.column("before").to_numpy().view(np.uint64), pairs.column("word").to_numpy().view(np.uint64))
-    order, pair_order = np.argsort(hashes), np.argsort(keys)
-    return LanguageModels(hashes[order], *(known.column(name).to_numpy()[order] for name in ("difference", "after")), keys[pair_order], pairs.column("difference").to_numpy()[pair_order])
+    met = classes[0] + classes[1] > 0
+    before, word = found.pairs[met] >> 32, found.pairs[met] & 0xFFFFFFFF
+    known = np.bincount(word, minlength=size) > 0
+    texts = np.where(known, found.texts, 0)
+    differences, after, pair_differences = np.zeros(size), np.zeros(size), np.zeros(len(word))
+    for sign, counts in zip((1, -1), classes, strict=True):
+        counts = counts[met]
+        seen = counts > 0
+        total, successors = np.bincount(before, counts, size), np.bincount(before[seen], minlength=size)
+        # How many different words stand before each word.
+        kinds = np.bincount(word[seen], minlength=size)
+        discount, word_discount = _discount(counts), _discount(kinds)
+        left = np.where(total > 0, discount * successors / np.maximum(total, 1), 1)
+        alone = (np.maximum(kinds - word_discount, 0) + word_discount * np.count_nonzero(kinds) * texts / texts.sum()) / kinds.sum()
+        pair_differences += sign * np.log(np.maximum(counts - discount, 0) / np.maximum(total[before], 1) + left[before] * alone[word])
+        differences[known] += sign * np.log(alone[known])
+        after += sign * np.log(left)
+    keys = _pair(found.vocabulary[before], found.vocabulary[word])
+    order = np.argsort(keys)
+    known[before] = True
+    return LanguageModels(found.vocabulary[known], differences[known].astype(np.float32), after[known].astype(np.float32), keys[order], pair_differences[order].astype(np.float32))
 
 
 def _signals(models: LanguageModels) -> Callable[[pa.RecordBatch], pa.RecordBatch]:
@@ -263,14 +289,13 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     labelled = _words(texts.join(sent_if_small(_even_sample(marked, fitted_texts), F.lit(LABEL_BYTES)), "id"))
     part = F.pmod(F.xxhash64(F.lit("part"), "id"), F.lit(PARTS)).cast("int")
     labelled = stored(labelled.select("id", "text", "toxic", part.alias("part")))
-    counts = stored(_pair_counts(labelled))
-    shared = _shared_counts(_words(texts), counts)
+    counts = _pair_counts(_words(texts), labelled)
     signals = []
     for n in range(PARTS):
-        models = _language_models(_summed(counts.filter(F.col("part") != n)), shared)
+        models = _language_models(counts, without=n)
         signals.append(stored(map_slices(labelled.filter(F.col("part") == n).select("id", "text"), _signals(models), SIGNALS)))
     weights = _calibrate(reduce(DataFrame.union, signals).join(labelled.select("id", "toxic"), "id"))
-    return ToxicityModel(_language_models(_summed(counts), shared), weights)
+    return ToxicityModel(_language_models(counts), weights)
 
 
 def toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
