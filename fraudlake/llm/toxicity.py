@@ -14,14 +14,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
 from fraudlake.llm.shingles import mix, word_hashes
-from fraudlake.llm.texts import map_slices, sent_if_small, slices, stored, text_rows
+from fraudlake.llm.texts import map_slices, sent_if_small, slices, text_rows
 
 #: Absolute discount of counts where too few of them are 1 and 2 to estimate it.
 DISCOUNT = 0.75
@@ -99,67 +98,70 @@ def _words(rows: DataFrame) -> DataFrame:
     return rows.withColumn("text", F.regexp_replace(F.lower("text"), _PUNCTUATION, " "))
 
 
-def _vocabulary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The distinct words of each run of texts."""
-    for batch in batches:
-        for part in slices(batch):
-            words, _ = word_hashes(part.column("text"))
-            yield pa.RecordBatch.from_arrays([pa.array(np.unique(words).view(np.int64))], ["word"])
+def _word_lists(part: pa.RecordBatch) -> pa.RecordBatch:
+    """Each labelled text as the hashes of its words."""
+    words, starts = word_hashes(part.column("text"))
+    lists = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(words.view(np.int64)))
+    return pa.RecordBatch.from_arrays([lists, part.column("toxic"), part.column("part")], ["words", "toxic", "part"])
 
 
-def _occurrences(vocabulary: np.ndarray) -> Callable[[pa.RecordBatch], pa.RecordBatch]:
-    """How often each pair of successive words occurs in some labelled texts, per class and part.
+@dataclass(frozen=True)
+class LabelledTexts:
+    """The sample of labelled texts that the models are fitted to: word hashes one after another, and where each text starts."""
 
-    A pair is the places of both words in the sorted vocabulary, in one number.
-    """
+    words: np.ndarray
+    starts: np.ndarray
+    toxic: np.ndarray
+    part: np.ndarray
 
-    def work(part: pa.RecordBatch) -> pa.RecordBatch:
-        words, starts = word_hashes(part.column("text"))
-        pairs = np.searchsorted(vocabulary, _before(words, starts)) << 32 | np.searchsorted(vocabulary, words)
-        group = np.repeat(2 * part.column("part").to_numpy() + part.column("toxic").to_numpy(), np.diff(starts))
-        order = np.lexsort((group, pairs))
-        pairs, group = pairs[order], group[order]
-        first = np.flatnonzero(np.concatenate((np.ones(min(len(pairs), 1), bool), (pairs[1:] != pairs[:-1]) | (group[1:] != group[:-1]))))
-        columns = [pairs[first].astype(np.int64), group[first].astype(np.int8), np.diff(np.append(first, len(pairs))).astype(np.int32)]
-        return pa.RecordBatch.from_arrays([pa.array(column) for column in columns], ["pair", "group", "n"])
+    def of_part(self, number: int) -> LabelledTexts:
+        chosen = self.part == number
+        lengths = np.diff(self.starts)
+        return LabelledTexts(self.words[np.repeat(chosen, lengths)], np.concatenate(([0], np.cumsum(lengths[chosen]))), self.toxic[chosen], self.part[chosen])
 
-    return work
+
+def _collected(labelled: DataFrame) -> LabelledTexts:
+    """The words of all given texts; there are about ``FITTED_TEXTS`` of them, whatever the size of the corpus."""
+    rows = map_slices(labelled.select("text", "toxic", "part"), _word_lists, "words array<long>, toxic int, part int").toArrow()
+    lists = [chunk for chunk in rows.column("words").chunks if len(chunk)]
+    words = np.concatenate([chunk.flatten().to_numpy() for chunk in lists] or [np.empty(0, np.int64)])
+    lengths = np.concatenate([chunk.value_lengths().to_numpy() for chunk in lists] or [np.empty(0, np.int64)])
+    return LabelledTexts(words.view(np.uint64), np.concatenate(([0], np.cumsum(lengths, dtype=np.int64))), rows.column("toxic").to_numpy(), rows.column("part").to_numpy())
 
 
 @dataclass(frozen=True)
 class PairCounts:
-    """Occurrences of word pairs (places of both words in ``vocabulary``) by group: twice the part, plus 1 in toxic texts.
+    """Every occurrence of a word pair in the labelled texts, and in how many texts of the whole corpus each word occurs.
 
-    ``texts`` is in how many texts of the whole corpus each word occurs.
+    A pair is the places of both words in the sorted ``vocabulary``, in one
+    number. ``rows`` has each occurrence's place in the sorted ``pairs``.
     """
 
     vocabulary: np.ndarray
     texts: np.ndarray
     pairs: np.ndarray
     rows: np.ndarray
-    groups: np.ndarray
-    counts: np.ndarray
+    toxic: np.ndarray
+    part: np.ndarray
 
     def of_class(self, toxic: int, without: int | None) -> np.ndarray:
         """Occurrences of each pair in the texts of a class, one part left out."""
-        chosen = (self.groups % 2 == toxic) & (self.groups // 2 != (-1 if without is None else without))
-        return np.bincount(self.rows[chosen], self.counts[chosen], len(self.pairs))
+        chosen = self.toxic == toxic
+        if without is not None:
+            chosen &= self.part != without
+        return np.bincount(self.rows[chosen], minlength=len(self.pairs))
 
 
-def _pair_counts(docs: DataFrame, labelled: DataFrame) -> PairCounts:
-    """Count the word pairs of the labelled texts, and the texts of ``docs`` with each of their words.
-
-    The labelled texts are a sample of bounded size, so their counts fit the driver.
-    """
-    words = labelled.select("text").mapInArrow(_vocabulary, "word long").distinct().toArrow().column("word").to_numpy()
-    vocabulary = np.union1d(words.view(np.uint64), START)
+def _pair_counts(docs: DataFrame, sample: LabelledTexts) -> PairCounts:
+    """Count the word pairs of the sample, and the texts of ``docs`` with each of its words."""
+    vocabulary = np.union1d(sample.words, START)
     texts = np.zeros(len(vocabulary), np.int64)
     shared = docs.select("text").mapInArrow(_texts_with(vocabulary), "word int, texts long").groupBy("word").agg(F.sum("texts").alias("texts")).toArrow()
     texts[shared.column("word").to_numpy()] = shared.column("texts").to_numpy()
-    found = map_slices(labelled.select("text", "toxic", "part"), _occurrences(vocabulary), "pair long, group byte, n int")
-    found = found.groupBy("pair", "group").agg(F.sum("n").cast("int").alias("n")).toArrow()
-    pairs, rows = np.unique(found.column("pair").to_numpy(), return_inverse=True)
-    return PairCounts(vocabulary, texts, pairs, rows.astype(np.int32), found.column("group").to_numpy(), found.column("n").to_numpy())
+    places = [np.searchsorted(vocabulary, words) for words in (_before(sample.words, sample.starts), sample.words)]
+    pairs, rows = np.unique(places[0] << 32 | places[1], return_inverse=True)
+    lengths = np.diff(sample.starts)
+    return PairCounts(vocabulary, texts, pairs, rows.astype(np.int32), *(np.repeat(values.astype(np.int8), lengths) for values in (sample.toxic, sample.part)))
 
 
 def _texts_with(vocabulary: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -214,16 +216,20 @@ def _language_models(found: PairCounts, without: int | None = None) -> LanguageM
     return LanguageModels(found.vocabulary[known], differences[known].astype(np.float32), after[known].astype(np.float32), keys[order], pair_differences[order].astype(np.float32))
 
 
-def _signals(models: LanguageModels) -> Callable[[pa.RecordBatch], pa.RecordBatch]:
+def _text_signals(models: LanguageModels, words: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
     """Per text: the log-likelihood difference per word, and the strong signs per word and in all."""
+    found, alone = models.score(words, starts)
+    sums = [np.concatenate(([0.0], np.cumsum(values, dtype=np.float64))) for values in (found, np.maximum(alone - STRONG, 0))]
+    # Sums over a text without strong signs may differ by a rounding error.
+    total, strong = (np.where(np.diff(starts) > 0, values[starts[1:]] - values[starts[:-1]], 0) for values in sums)
+    strong, length = np.maximum(strong, 0), np.maximum(np.diff(starts), 1)
+    return [total / length, np.sqrt(strong / length), np.log1p(strong)]
 
+
+def _signals(models: LanguageModels) -> Callable[[pa.RecordBatch], pa.RecordBatch]:
     def work(part: pa.RecordBatch) -> pa.RecordBatch:
-        words, starts = word_hashes(part.column("text"))
-        found, alone = models.score(words, starts)
-        sums = [np.concatenate(([0.0], np.cumsum(values, dtype=np.float64))) for values in (found, np.maximum(alone - STRONG, 0))]
-        total, strong = (values[starts[1:]] - values[starts[:-1]] for values in sums)
-        length = np.maximum(np.diff(starts), 1)
-        return pa.RecordBatch.from_arrays([part.column("id"), pa.array(total / length), pa.array(np.sqrt(strong / length)), pa.array(np.log1p(strong))], ["id", "mean", "share", "strong"])
+        found = _text_signals(models, *word_hashes(part.column("text")))
+        return pa.RecordBatch.from_arrays([part.column("id"), *map(pa.array, found)], ["id", "mean", "share", "strong"])
 
     return work
 
@@ -235,36 +241,27 @@ def _probability(weights: tuple[float, ...], columns: tuple[str, ...] = ("mean",
     return 1 / (1 + F.exp(-linear))
 
 
-def _calibrate(signals: DataFrame, steps: int = 12) -> tuple[float, ...]:
-    """Logistic weights by Newton's method; each step sums small matrices over all labelled texts.
+def _calibrate(signals: np.ndarray, toxic: np.ndarray, steps: int = 12) -> tuple[float, ...]:
+    """Logistic weights of the signals (a row per labelled text) by Newton's method.
 
     No signal of toxicity may count against it: the models know the texts that
     they have counted far better than others, so a negative weight would turn on
     the texts labelled ordinary.
     """
-    inputs = [F.lit(1.0), F.col("mean"), F.col("share"), F.col("strong")]
-    weights = np.zeros(len(inputs))
-    signals = signals.cache()
-    for _ in range(steps):
-        p = _probability(tuple(map(float, weights)))
-        spread = p * (1 - p)
-        pairs = [(i, j) for i in range(len(inputs)) for j in range(i, len(inputs))]
-        row = signals.agg(*(F.sum((F.col("toxic") - p) * x) for x in inputs), *(F.sum(spread * inputs[i] * inputs[j]) for i, j in pairs)).first()
-        if row[0] is None:
-            break
-        slope, curve = np.array(row[: len(inputs)]) - 0.01 * weights, np.eye(len(inputs)) * 0.01
-        for (i, j), value in zip(pairs, row[len(inputs) :], strict=True):
-            curve[i, j] += value
-            curve[j, i] = curve[i, j]
+    inputs = np.column_stack((np.ones(len(signals)), signals))
+    weights = np.zeros(inputs.shape[1])
+    for _ in range(steps if len(signals) else 0):
+        p = 1 / (1 + np.exp(-inputs @ weights))
+        slope = inputs.T @ (toxic - p) - 0.01 * weights
+        curve = (inputs.T * (p * (1 - p))) @ inputs + 0.01 * np.eye(len(weights))
         free = (weights > 0) | (slope > 0)
         free[0] = True
         before = weights
-        weights = np.zeros(len(inputs))
+        weights = np.zeros(len(before))
         weights[free] = before[free] + np.linalg.solve(curve[np.ix_(free, free)], slope[free])
         weights[1:] = np.maximum(weights[1:], 0)
         if np.abs(weights - before).max() < 1e-4:
             break
-    signals.unpersist()
     return tuple(map(float, weights))
 
 
@@ -279,7 +276,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     """Learn from texts of ``docs`` that ``labels`` marks 1 (toxic) or 0; null labels do not count.
 
     Word pairs are counted in about ``fitted_texts`` labelled texts, which bounds
-    the models; the counts that both classes share come from all of ``docs``.
+    the models and what the driver reads; the counts that both classes share come from all of ``docs``.
     The calibration scores each quarter of the labelled texts with models of the
     other three. With one class only, every text scores the same.
     """
@@ -288,13 +285,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     # Few labels are sent to the texts, which then need not be shuffled.
     labelled = _words(texts.join(sent_if_small(_even_sample(marked, fitted_texts), F.lit(LABEL_BYTES)), "id"))
     part = F.pmod(F.xxhash64(F.lit("part"), "id"), F.lit(PARTS)).cast("int")
-    labelled = stored(labelled.select("id", "text", "toxic", part.alias("part")))
-    counts = _pair_counts(_words(texts), labelled)
-    signals = []
-    for n in range(PARTS):
-        models = _language_models(counts, without=n)
-        signals.append(stored(map_slices(labelled.filter(F.col("part") == n).select("id", "text"), _signals(models), SIGNALS)))
-    weights = _calibrate(reduce(DataFrame.union, signals).join(labelled.select("id", "toxic"), "id"))
+    sample = _collected(labelled.withColumn("part", part))
+    counts = _pair_counts(_words(texts), sample)
+    tested = [sample.of_part(n) for n in range(PARTS)]
+    signals = [np.column_stack(_text_signals(_language_models(counts, without=n), left_out.words, left_out.starts)) for n, left_out in enumerate(tested)]
+    weights = _calibrate(np.concatenate(signals), np.concatenate([left_out.toxic for left_out in tested]))
     return ToxicityModel(_language_models(counts), weights)
 
 

@@ -17,7 +17,7 @@ from fraudlake.llm.components import connected_components
 from fraudlake.llm.main_text import main_texts, page_text
 from fraudlake.llm.topk import top_k
 from fraudlake.llm.shingles import word_hashes
-from fraudlake.llm.toxicity import _language_models, _pair_counts, fit_toxicity, toxicity
+from fraudlake.llm.toxicity import _collected, _language_models, _pair_counts, fit_toxicity, toxicity
 
 
 def test_page_text_is_the_article():
@@ -84,7 +84,7 @@ def test_language_models_equal_a_plain_version(spark):
     texts = [" ".join(draw.choices("abcdefghij", weights=range(1, 11), k=draw.randint(1, 12))) for _ in range(40)]
     labelled = [(text, i % 3 == 0) for i, text in enumerate(texts[:25])]
     parts = spark.createDataFrame([(text, int(toxic), i % 4) for i, (text, toxic) in enumerate(labelled)], "text string, toxic int, part int")
-    counts = _pair_counts(spark.createDataFrame([(text,) for text in texts], "text string"), parts)
+    counts = _pair_counts(spark.createDataFrame([(text,) for text in texts], "text string"), _collected(parts))
     for without in (None, 0, 3):
         models = _language_models(counts, without)
         kept = [row for i, row in enumerate(labelled) if i % 4 != without]
