@@ -23,22 +23,29 @@ from fraudlake.llm.texts import map_slices, sent_if_small, slices, stored
 
 #: An element is template if at least this share of so many pages (at least) has its text.
 TEMPLATE_SHARE, TEMPLATE_PAGES = 0.9, 5
+#: A page whose own text is a smaller share than this is a copy of its host's reference page.
+COPY_SHARE = 0.05
 #: Elements nested deeper count as children of the last one within.
 DEEPEST = 100
 
 _MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(?P<close>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attributes>(?:[^>"']|"[^"]*"|'[^']*')*+)>|<[!?/][^>]*>""", re.S)
 _ATTRIBUTE = re.compile(r"""([^\s=/>"']+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
+_DIGITS = re.compile(r"\d+")
 _NOT_SHOWN = re.compile(r"display\s*:\s*none", re.I)
 #: Elements whose content is no text.
 RAW = frozenset("script style noscript template textarea title svg math iframe object canvas".split())
 #: Elements that are part of a line of text; all others start a new block.
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-#: Elements, and words in class names, ids and roles, of parts that are no article. A word does not count where most of the article is.
+#: Elements, and words in class names, ids and roles, of parts that are no article.
 OTHER_PARTS = frozenset("nav footer aside form button select dialog head menu".split())
 OTHER_NAMES = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments cookie cookies consent disclaimer disqus footer menu modal nav navbar navigation newsletter notice pagination popup promo promoted related replies search share sharing sidebar social sponsored subscribe toolbar widget".split()
 )
+#: Words for reader comments, which are left out even where they hold or are marked as articles.
+COMMENT_NAMES = frozenset("comment comments disqus replies".split())
+#: A name with such a word, like no-sidebar or with-ads, tells what surrounds an element, not what it is.
+_ABOUT_OTHERS = frozenset("no not with without has open closed enabled disabled".split())
 #: Elements that an element of the same group closes.
 _SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
@@ -51,6 +58,13 @@ def _names_and_hidden(attributes: str) -> tuple[str, bool]:
     return " ".join(value for name, value in found if value and name in ("class", "id", "role")).lower(), hidden
 
 
+@lru_cache(4096)
+def _named_parts(names: str) -> frozenset[str]:
+    """The words in an element's names that say which other part of a page it is."""
+    words = (set(re.split(r"[_-]+", name)) for name in names.split())
+    return frozenset().union(*(found for found in words if _ABOUT_OTHERS.isdisjoint(found))) & OTHER_NAMES
+
+
 class Page:
     """The elements of a page in order (parent, label) and its text blocks (element, text)."""
 
@@ -100,13 +114,16 @@ class Page:
             parent = stack[-1][0]
             if len(stack) < DEEPEST:
                 names, hidden = _names_and_hidden(match["attributes"] or "")
+                named = _named_parts(names) if tag not in ("html", "body", "main") else frozenset()
+                comments = not COMMENT_NAMES.isdisjoint(named)
                 article = self.article[parent] or tag in ("article", "main")
                 whole = tag in ("html", "body", "article", "main")
-                other = tag in OTHER_PARTS or (tag == "header" and not article) or (hidden and not whole)
+                other = tag in OTHER_PARTS or (tag == "header" and not article) or (hidden and not whole) or comments
                 self.parents.append(parent)
-                self.labels.append(f"{tag}.{names}".replace("\n", " ") if names else tag)
+                # Numbers in names, as in post-17, differ between pages of one template.
+                self.labels.append(f"{tag}.{_DIGITS.sub('', names)}".replace("\n", " ") if names else tag)
                 self.other.append(self.other[parent] or other)
-                self.named.append(not whole and not OTHER_NAMES.isdisjoint(re.split(r"[\s_-]+", names)))
+                self.named.append(self.named[parent] or (bool(named) and not whole))
                 self.article.append(article)
                 parent = len(self.parents) - 1
             stack.append((parent, tag))
@@ -115,21 +132,15 @@ class Page:
             end_block()
 
     def article_blocks(self, constant: set[int]) -> list[tuple[int, str]]:
-        """The blocks that are neither in ``constant`` elements nor in other parts; those of marked articles only, if there are any."""
-        blocks = [(node, text) for node, text in self.blocks if not self.other[node] and node not in constant]
-        if any(self.article[node] for node, _ in blocks):
-            blocks = [(node, text) for node, text in blocks if self.article[node]]
-        if not any(self.named):
-            return blocks
-        sizes = [0] * len(self.parents)
-        for node, text in blocks:
-            sizes[node] += len(text)
-        for node in range(len(sizes) - 1, 0, -1):
-            sizes[self.parents[node]] += sizes[node]
-        left_out = [False] * len(sizes)
-        for node in range(1, len(sizes)):
-            left_out[node] = left_out[self.parents[node]] or (self.named[node] and 2 * sizes[node] <= sizes[0])
-        return [(node, text) for node, text in blocks if not left_out[node]]
+        """The blocks that are neither in ``constant`` elements nor in other parts; those of marked articles only, if there are any.
+
+        The text of a marked article is never template. If all marked articles lie
+        in elements named like other parts, those names belong to wrappers.
+        """
+        blocks = [(node, text) for node, text in self.blocks if not self.other[node]]
+        if marked := [(node, text) for node, text in blocks if self.article[node]]:
+            return [(node, text) for node, text in marked if not self.named[node]] or marked
+        return [(node, text) for node, text in blocks if node not in constant and not self.named[node]]
 
     def skeleton(self) -> tuple[str, list[int]]:
         """The tree with runs of equal siblings as one element, as text, and each element's place in it."""
@@ -154,6 +165,13 @@ class Page:
                 places[child] = found[key]
         return "\n".join(rows), places
 
+    def sizes(self, places: list[int], size: int) -> list[int]:
+        """How many characters of text each element of the skeleton has."""
+        found = [0] * size
+        for node, text in self.blocks:
+            found[places[node]] += len(text)
+        return found
+
     def texts(self, places: list[int], size: int) -> list[int]:
         """A hash of the text in each element of the skeleton; 0 where it has none."""
         found: dict[int, list[str]] = {}
@@ -204,13 +222,15 @@ def align(page: str, reference: str) -> dict[int, int]:
 
 
 def _outline(part: pa.RecordBatch) -> pa.RecordBatch:
-    skeletons, texts = [], []
+    skeletons, texts, sizes = [], [], []
     for source in part.column("text").to_pylist():
         page = Page(source)
         skeleton, places = page.skeleton()
         skeletons.append(skeleton)
         texts.append(page.texts(places, skeleton.count("\n") + 1))
-    return pa.RecordBatch.from_arrays([part.column("id"), part.column("host"), pa.array(skeletons, pa.string()), pa.array(texts, pa.list_(pa.int64()))], ["id", "host", "skeleton", "texts"])
+        sizes.append(page.sizes(places, skeleton.count("\n") + 1))
+    columns = [pa.array(skeletons, pa.string()), pa.array(texts, pa.list_(pa.int64())), pa.array(sizes, pa.list_(pa.int32()))]
+    return pa.RecordBatch.from_arrays([part.column("id"), part.column("host"), *columns], ["id", "host", "skeleton", "texts", "sizes"])
 
 
 def _agreement(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -218,12 +238,15 @@ def _agreement(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         met, same = Counter(), Counter()
         for row in batch.to_pylist():
-            # A copy of the reference page says nothing about what is template.
-            if row["texts"] != row["reference_texts"]:
-                for a, b in align(row["skeleton"], row["reference"]).items():
-                    if row["reference_texts"][b]:
+            texts, reference, sizes = row["texts"], row["reference_texts"], row["sizes"]
+            matched = align(row["skeleton"], row["reference"])
+            shared = sum(sizes[a] for a, b in matched.items() if texts[a] == reference[b])
+            # A copy of the reference page, but for a counter or a date, says nothing about what is template.
+            if sum(sizes) - shared > COPY_SHARE * sum(sizes):
+                for a, b in matched.items():
+                    if reference[b]:
                         met[row["host"], b] += 1
-                        same[row["host"], b] += row["texts"][a] == row["reference_texts"][b]
+                        same[row["host"], b] += texts[a] == reference[b]
         keys = list(met)
         yield pa.RecordBatch.from_arrays(
             [pa.array([k[0] for k in keys], pa.string()), pa.array([k[1] for k in keys], pa.int32()), pa.array([met[k] for k in keys], pa.int64()), pa.array([same[k] for k in keys], pa.int64())], ["host", "element", "met", "same"]
@@ -258,14 +281,14 @@ def main_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
     """
     host = F.coalesce(F.lower(F.regexp_extract(url_col, r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
     rows = pages.select(pages[id_col].cast("long").alias("id"), pages[url_col].alias("url"), host.alias("host"), F.coalesce(html_col, F.lit("")).alias("text"))
-    outlines = stored(map_slices(rows.select("id", "host", "text"), _outline, "id long, host string, skeleton string, texts array<long>"))
+    outlines = stored(map_slices(rows.select("id", "host", "text"), _outline, "id long, host string, skeleton string, texts array<long>, sizes array<int>"))
     # A page with its host's most frequent outline stands for the host; of equally frequent ones the shortest, so aligning stays cheap.
     shapes = outlines.groupBy("host", "skeleton").agg(F.count("*").alias("pages"), F.min(F.struct("id", "texts")).alias("first"))
     usual = shapes.groupBy("host").agg(F.min(F.struct(-F.col("pages"), F.length("skeleton"), "skeleton", F.col("first.texts").alias("texts"))).alias("page"))
     references = usual.select("host", F.col("page.skeleton").alias("reference"), F.col("page.texts").alias("reference_texts"))
     # Sent to the pages where that is possible, so that a host with many pages is no single task.
     references = sent_if_small(references, F.octet_length("reference") + 8 * F.size("reference_texts"))
-    agreement = outlines.join(references, "host").select("host", "skeleton", "texts", "reference", "reference_texts").mapInArrow(_agreement, "host string, element int, met long, same long")
+    agreement = outlines.join(references, "host").select("host", "skeleton", "texts", "sizes", "reference", "reference_texts").mapInArrow(_agreement, "host string, element int, met long, same long")
     constant = agreement.groupBy("host", "element").agg(F.sum("met").alias("met"), F.sum("same").alias("same")).filter((F.col("met") >= TEMPLATE_PAGES) & (F.col("same") >= TEMPLATE_SHARE * F.col("met")))
     hashes = constant.join(references, "host").select("host", "reference", F.struct("element", F.col("reference_texts")[F.col("element")].alias("hash")).alias("template"))
     templates = hashes.groupBy("host").agg(F.first("reference").alias("reference"), F.collect_list("template").alias("template"))

@@ -34,6 +34,30 @@ def test_names_around_an_article_do_not_drop_it(attributes):
     assert page_text(f"<div {attributes}><p>the whole text</div><div class=ads>no</div><div aria-hidden=true>no</div>", None, {}) == "the whole text"
 
 
+@pytest.mark.parametrize("comments", ["<div class=comments>{}</div>", "<article class=comment>{}</article>", "<section id=comment-list><article>{}</article></section>"])
+def test_reader_comments_are_left_out_whatever_their_length(comments):
+    comments = comments.format("a long answer " * 50)
+    assert page_text(f"<article>the text{comments}</article>{comments}", None, {}) == "the text"
+    assert page_text(f"<div><p>the text</div>{comments}", None, {}) == "the text"
+
+
+@pytest.mark.parametrize("tag", ["div", "article"])
+def test_an_article_on_many_pages_of_a_host_is_no_template(spark, tag):
+    article = "the same article on every page " * 10
+    pages = [(i, "http://host.example/x", f"<div><{tag}><p>{article}</p></{tag}><p>views {i}</p></div>") for i in range(9)]
+    assert all(article.strip() in row.text for row in main_texts(spark.createDataFrame(pages, "page_id long, url string, html string")).collect())
+
+
+def test_numbered_elements_are_aligned(spark):
+    pages = [(i, "http://host.example/x", f'<div id="post-{i}"><div>Welcome here</div><p>text number {i}</p></div>') for i in range(9)]
+    found = main_texts(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {row.page_id: row.text for row in found} == {i: f"text number {i}" for i in range(9)}
+
+
+def test_no_pages_give_no_texts(spark):
+    assert main_texts(spark.createDataFrame([], "page_id long, url string, html string")).collect() == []
+
+
 def test_constant_elements_of_a_host_are_template(spark):
     pages = [(i, "http://host.example/x", f"<div><div>Welcome here</div><p>text number {i}</p><p>more {i * 7}</p></div>") for i in range(9)]
     pages += [(20, None, None), (21, "", ""), (22, "http://other.example", "<p>alone"), (23, "http://host.example", "<" * 5000)]
