@@ -5,7 +5,8 @@ vectors sorted by that component. For a query the lists are read in parallel
 from the end that scores best; each vector met is scored in full. No unmet
 vector can score more than the sum over all dimensions of query component times
 list value at the current depth; once that bound is below the k-th result, the
-rest of the block is skipped.
+rest of the block is skipped. Vectors that point evenly in all directions keep
+the bound high, so most of their block is met.
 """
 
 from __future__ import annotations
@@ -16,14 +17,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
-#: Vectors in a candidate block, queries in a query block, and the depth of the first look into the lists.
-BLOCK, QUERY_BLOCK, FIRST_DEPTH = 8192, 1024, 8
+#: Vectors in a candidate block and queries in a query block.
+BLOCK, QUERY_BLOCK = 8192, 1024
+#: Depth of the first look into the lists, and how many times deeper each further one goes.
+FIRST_DEPTH, STEP = 8, 4
 
 
 def _scaled(vectors: DataFrame, id_col: str, vector_col: str, scale: int) -> DataFrame:
-    """Ids and whole-number vectors; vectors with missing or non-finite components are left out."""
+    """Ids and whole-number vectors; vectors without components or with missing or non-finite ones are left out."""
     value = F.col(vector_col)
-    usable = value.isNotNull() & ~F.exists(value, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
+    usable = (F.size(value) > 0) & ~F.exists(value, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     return vectors.filter(usable).select(F.col(id_col).cast("long").alias("id"), F.transform(value, lambda x: F.floor(scale * x.cast("double")).cast("long")).alias("vector"))
 
 
@@ -41,31 +44,27 @@ def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, qu
     order = np.argsort(vectors, axis=0, kind="stable")
     lists = np.take_along_axis(vectors, order, axis=0)
     size = len(ids)
-    to_the_end = []
-    for number, (query_id, query) in enumerate(zip(query_ids, queries, strict=True)):
-        used = np.flatnonzero(query)
+    for query_id, query in zip(query_ids, queries, strict=True):
+        # A query of zeros scores 0 with every vector; any one list leads to all of them.
+        used = np.flatnonzero(query) if query.any() else np.zeros(1, np.int64)
         up = query[used] > 0
-        depth = FIRST_DEPTH
-        while len(used) and depth * len(used) < size:
-            rows = np.arange(depth)[:, None]
-            met = np.unique(order[np.where(up, size - 1 - rows, rows), used])
+        unmet = ids != query_id
+        best_ids, best_scores = np.empty(0, np.int64), np.empty(0, np.int64)
+        start, depth = 0, min(FIRST_DEPTH, size)
+        while start < size:
+            rows = np.arange(start, depth)[:, None]
+            met = np.zeros(size, bool)
+            met[order[np.where(up, size - 1 - rows, rows), used]] = True
+            met = np.flatnonzero(met & unmet)
+            unmet[met] = False
             # Float arithmetic is exact here: whole numbers stay far below 2**53.
             scores = (vectors[met] @ query).astype(np.int64)
-            other = ids[met] != query_id
-            best_ids, best_scores = _best(ids[met][other], scores[other], k)
+            best_ids, best_scores = _best(np.concatenate((best_ids, ids[met])), np.concatenate((best_scores, scores)), k)
             bound = lists[np.where(up, size - depth, depth - 1), used] @ query[used]
-            if len(best_scores) == k and bound < best_scores[-1]:
-                yield int(query_id), best_ids, best_scores
+            if not unmet.any() or (len(best_scores) == k and bound < best_scores[-1]):
                 break
-            depth *= 16
-        else:
-            to_the_end.append(number)
-    # For the others the lists would be read until nearly all vectors are met, so all are scored at once.
-    for start in range(0, len(to_the_end), 64):
-        numbers = to_the_end[start : start + 64]
-        for number, scores in zip(numbers, (queries[numbers] @ vectors.T).astype(np.int64), strict=True):
-            other = ids != query_ids[number]
-            yield int(query_ids[number]), *_best(ids[other], scores[other], k)
+            start, depth = depth, min(STEP * depth, size)
+        yield int(query_id), best_ids, best_scores
 
 
 def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, scale: int = 256, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
@@ -74,8 +73,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, scale: int = 256,
     Components are turned into whole numbers ``floor(scale * x)`` first, so scores
     are exact. Returns ``query_id, rank, vec_id, score``; ties go to the smaller
     id; fewer than ``k`` rows where there are fewer vectors. Vectors that are null
-    or hold null or non-finite components take no part. All vectors that meet
-    must have the same length.
+    or empty or hold null or non-finite components take no part. Vectors of different
+    lengths have no inner product, so a query meets those of its own length only.
     """
     blocked = lambda rows, size: rows.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(size)).cast("int"))
     candidates, asked = (_scaled(rows, id_col, vector_col, scale) for rows in (vectors, queries))
@@ -93,6 +92,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, scale: int = 256,
     # Every pair of a candidate block and a query block meets in one task of bounded size.
     left = blocked(candidates, blocks).withColumn("query_block", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))))
     right = blocked(asked, query_blocks).withColumnRenamed("block", "query_block").withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    found = left.groupBy("block", "query_block").cogroup(right.groupBy("block", "query_block")).applyInArrow(compare, schema)
+    keys = "block", "query_block", F.size("vector").alias("length")
+    found = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(compare, schema)
     ranked = found.withColumn("rank", F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")))
     return ranked.filter(F.col("rank") <= k).select("query_id", "rank", F.col("vec_id").alias(id_col), "score")

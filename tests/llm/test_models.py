@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from fraudlake.llm.components import connected_components
 from fraudlake.llm.main_text import main_texts, page_text
-from fraudlake.llm.topk import top_k
+from fraudlake.llm import topk
+from fraudlake.llm.topk import search_block, top_k
 from fraudlake.llm.shingles import word_hashes
 from fraudlake.llm.toxicity import _collected, _language_models, _pair_counts, fit_toxicity, toxicity
 
@@ -124,7 +125,10 @@ def test_toxicity_without_labels_or_texts(spark):
     assert {row.score for row in toxicity(docs, fit_toxicity(docs, labels)).collect()} == {0.5}
 
 
-def test_top_k_equals_brute_force(spark):
+@pytest.mark.parametrize("block", [topk.BLOCK, 150])
+def test_top_k_equals_brute_force(spark, monkeypatch, block):
+    monkeypatch.setattr(topk, "BLOCK", block)
+    monkeypatch.setattr(topk, "QUERY_BLOCK", 5)
     draw = np.random.default_rng(3)
     values = draw.normal(size=(700, 8)).round(1)
     values[600:] = values[:100]
@@ -140,6 +144,27 @@ def test_top_k_equals_brute_force(spark):
     assert found == expected
 
 
+def test_the_bound_leaves_most_uneven_vectors_unscored(monkeypatch):
+    draw = np.random.default_rng(5)
+    vectors = np.floor(256 * draw.pareto(1.5, size=(4000, 4)))
+    scored, best = [], topk._best
+    monkeypatch.setattr(topk, "_best", lambda ids, scores, k: scored.append(len(ids)) or best(ids, scores, k))
+    ids = np.arange(4000)
+    for query, found, scores in search_block(ids, vectors, ids[:20], vectors[:20], 5):
+        expected = vectors @ vectors[query]
+        order = [i for i in np.lexsort((ids, -expected)) if i != query][:5]
+        assert (found.tolist(), scores.tolist()) == (order, expected[order].tolist())
+    assert sum(scored) < 0.25 * 20 * 4000
+
+
+def test_top_k_of_vectors_of_several_lengths_and_of_zeros(spark):
+    rows = [(1, [1.0, 1.0]), (2, [2.0, 0.0]), (3, [1.0]), (4, [0.0, 0.0]), (5, [3.0]), (6, [])]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    found = {(r.query_id, r.rank, r.vec_id, r.score // 65536) for r in top_k(vectors, vectors).collect()}
+    assert found == {(1, 1, 2, 2), (1, 2, 4, 0), (2, 1, 1, 2), (2, 2, 4, 0), (4, 1, 1, 0), (4, 2, 2, 0), (3, 1, 5, 3), (5, 1, 3, 3)}
+    assert top_k(vectors.limit(0), vectors.limit(0)).collect() == []
+
+
 def test_components_of_a_long_path_and_a_star(spark):
     nodes = list(range(60))
     random.Random(4).shuffle(nodes)
