@@ -1,10 +1,8 @@
-"""SentencePiece encoding and decoding on the tokenizers library.
+"""SentencePiece encoding and decoding.
 
-The model's protobuf is parsed and rebuilt: its normaliser, the space marker,
-the scores of a unigram model or the merges of a BPE model, and byte fallback.
-Where no piece of the vocabulary spans the end of a word, texts are encoded word
-by word, and words that recur are looked up. A fixed share of what is encoded is
-compared with the SentencePiece library.
+Every text is encoded whole by the SentencePiece library. Where no piece of the
+vocabulary spans the end of a word, long texts go to it in runs of whole words,
+which give the same ids and bound its memory.
 """
 
 from __future__ import annotations
@@ -18,93 +16,60 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 from sentencepiece import sentencepiece_model_pb2
-from tokenizers import Regex, Tokenizer, models, normalizers
 
 from fraudlake.llm.texts import slices, text_rows
 
 MARK = "▁"
-#: Distinct words whose ids a task remembers.
-KEPT_WORDS = 100_000
-#: One in so many newly met words or texts is compared with the SentencePiece library.
-COMPARED = 16
-#: Kinds of pieces, and of models, as the protobuf numbers them.
+#: Characters after which a run of words ends with its last word.
+RUN_CHARS = 1 << 15
+#: Kinds of pieces, as the protobuf numbers them.
 _UNKNOWN, _CONTROL, _BYTE = 2, 3, 6
-_UNIGRAM = 1
-
-
-def rebuild(model_file: bytes) -> Tokenizer:
-    """The tokenizer that a SentencePiece model describes."""
-    model = sentencepiece_model_pb2.ModelProto.FromString(model_file)
-    vocabulary = [(piece.piece, piece.score) for piece in model.pieces]
-    fallback = model.trainer_spec.byte_fallback
-    if model.trainer_spec.model_type == _UNIGRAM:
-        tokenizer = Tokenizer(models.Unigram(vocabulary, model.trainer_spec.unk_id, fallback))
-    else:
-        number = {piece: i for i, (piece, _) in enumerate(vocabulary)}
-        merges = []
-        for piece, score in vocabulary:
-            parts = [(piece[:cut], piece[cut:]) for cut in range(1, len(piece)) if piece[:cut] in number and piece[cut:] in number]
-            merges += [(-score, number[left], number[right], left, right) for left, right in parts]
-        merges = [(left, right) for *_, left, right in sorted(merges)]
-        tokenizer = Tokenizer(models.BPE(number, merges, unk_token=vocabulary[model.trainer_spec.unk_id][0], fuse_unk=True, byte_fallback=fallback))
-    spec = model.normalizer_spec
-    steps = [normalizers.Precompiled(spec.precompiled_charsmap)] if spec.precompiled_charsmap else []
-    if spec.remove_extra_whitespaces:
-        steps += [normalizers.Strip(), normalizers.Replace(Regex(" {2,}"), " ")]
-    if spec.add_dummy_prefix:
-        steps.append(normalizers.Prepend(MARK))
-    tokenizer.normalizer = normalizers.Sequence([*steps, normalizers.Replace(" ", MARK)])
-    return tokenizer
+_WORD_END = re.compile("[^ ](?= )")
 
 
 class PieceCodec:
-    """Encodes texts with the ids that SentencePiece gives.
+    """Encodes texts with the SentencePiece library, and decodes ids by a table of its pieces.
 
-    ``mismatches`` counts words on which the two libraries disagreed.
+    ``mismatches`` counts texts that the library decodes to something else.
     """
 
     def __init__(self, model_file: bytes) -> None:
-        self.reference = sentencepiece.SentencePieceProcessor(model_proto=model_file)
-        self.tokenizer = rebuild(model_file)
         model = sentencepiece_model_pb2.ModelProto.FromString(model_file)
         spec = model.normalizer_spec
-        plain = spec.add_dummy_prefix and not spec.precompiled_charsmap and not spec.remove_extra_whitespaces
+        self.marked = bool(spec.add_dummy_prefix)
+        plain = self.marked and not spec.precompiled_charsmap and not spec.remove_extra_whitespaces
         self.by_word = plain and not any(re.search(f"[^{MARK}]{MARK}", piece.piece) for piece in model.pieces)
         if self.by_word:
-            # Words come with their own space markers.
-            self.tokenizer.normalizer = normalizers.Sequence([])
+            # Runs of words come with their own space markers.
             spec.add_dummy_prefix = False
-            self.reference = sentencepiece.SentencePieceProcessor(model_proto=model.SerializeToString())
-        self.marked = bool(sentencepiece_model_pb2.ModelProto.FromString(model_file).normalizer_spec.add_dummy_prefix)
+        self.library = sentencepiece.SentencePieceProcessor(model_proto=model.SerializeToString())
         special = {_BYTE: lambda piece: bytes([int(piece[3:5], 16)]), _CONTROL: lambda piece: b"", _UNKNOWN: lambda piece: model.trainer_spec.unk_surface.encode()}
         self.values = [special.get(piece.type, lambda text: text.replace(MARK, " ").encode())(piece.piece) for piece in model.pieces]
-        self.known: dict[str, bytes] = {}
         self.mismatches = 0
 
-    def _encode(self, texts: list[str]) -> list[list[int]]:
-        """One batch on all threads; a part of it is compared, and all of it is redone if that differs."""
-        marked = [text.replace(" ", MARK) for text in texts] if self.by_word else texts
-        ids = [encoding.ids for encoding in self.tokenizer.encode_batch_fast(marked, add_special_tokens=False)]
-        wrong = sum(ids[i] != self.reference.encode(texts[i]) for i in range(0, len(texts), COMPARED))
-        self.mismatches += wrong
-        return self.reference.encode(texts) if wrong else ids
+    def _runs(self, text: str) -> Iterator[str]:
+        """The text as the library gets it, cut at ends of words if it is long."""
+        start = 0
+        if self.by_word and text:
+            text = f" {text}".replace(MARK, " ")
+            while end := _WORD_END.search(text, start + RUN_CHARS):
+                yield text[start : end.end()]
+                start = end.end()
+        yield text[start:]
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """Ids of each text; words that were not met before go to the library as one batch."""
-        if not self.by_word:
-            return [np.array(ids, np.int32) for ids in self._encode(texts)]
-        # Each word stands for the same word after one space; further spaces belong to it.
-        parts = []
-        for text in texts:
-            text = f" {text}".replace(MARK, " ") if text else ""
-            parts.append([word[1:] for word in re.findall(" +[^ ]*", text)] if "  " in text else text.split(" ")[1:])
-        if len(self.known) > KEPT_WORDS:
-            self.known.clear()
-        known = self.known
-        new = list(set().union(*parts).difference(known))
-        for word, ids in zip(new, self._encode([f" {word}" for word in new]) if new else [], strict=True):
-            known[word] = np.array(ids, np.int32).tobytes()
-        return [np.frombuffer(b"".join([known[word] for word in words]), np.int32) for words in parts]
+        """Ids of each text."""
+        return [np.concatenate([np.array(self.library.encode(run), np.int32) for run in self._runs(text)]) for text in texts]
+
+    def is_exact(self, ids: np.ndarray, text: str) -> bool:
+        """Whether ids stand for just this text; where they do not, the library has the last word."""
+        found = self.decode(ids)
+        if found == text:
+            return True
+        by_library = self.library.decode(ids.tolist())
+        by_library = by_library[1:] if self.by_word and by_library.startswith(" ") else by_library
+        self.mismatches += by_library != found
+        return by_library == text
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that ids stand for: pieces in a row, byte pieces as UTF-8, without the first marker."""
@@ -114,7 +79,7 @@ class PieceCodec:
 
 @lru_cache(maxsize=1)
 def _codec(model_file: bytes) -> PieceCodec:
-    """Kept between the tasks of a worker, with the words it knows."""
+    """Kept between the tasks of a worker."""
     return PieceCodec(model_file)
 
 
@@ -123,8 +88,7 @@ def encoded_pieces(docs: DataFrame, model_file: bytes, id_col: str = "doc_id", t
 
     Returns the id, ``pieces`` (the ids, none for null and empty texts),
     ``n_pieces`` and ``exact`` (whether the decoded ids give the text again).
-    ``model_file`` is the content of a SentencePiece model. Where the rebuilt
-    tokenizer and the SentencePiece library disagree, the latter's ids count.
+    ``model_file`` is the content of a SentencePiece model.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,7 +99,7 @@ def encoded_pieces(docs: DataFrame, model_file: bytes, id_col: str = "doc_id", t
                 ids = codec.encode(texts)
                 sizes = np.array([len(values) for values in ids])
                 lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)).astype(np.int32)), pa.array(np.concatenate(ids)))
-                exact = [codec.decode(values) == text for values, text in zip(ids, texts, strict=True)]
+                exact = [codec.is_exact(values, text) for values, text in zip(ids, texts, strict=True)]
                 yield pa.RecordBatch.from_arrays([part.column("id"), lists, pa.array(sizes, pa.int64()), pa.array(exact)], ["id", "pieces", "n_pieces", "exact"])
 
     return text_rows(docs, id_col, text_col).mapInArrow(run, "id long, pieces array<int>, n_pieces long, exact boolean").withColumnRenamed("id", id_col)
