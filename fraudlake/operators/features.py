@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudlake.functions import as_double
+from fraudlake.operators.rolling import DAY, rolling_counts
 
-SECOND, DAY = 1_000_000, 86_400_000_000
+SECOND = 1_000_000
 #: Columns whose first use by a user is a feature, with the feature's name.
 FIRST_USES = {"country": "new_country", "device_type": "new_device_type", "merchant_name": "new_merchant"}
 
@@ -37,17 +38,6 @@ def _running(rows: DataFrame, keys: list[str], totals: dict[str, Column]) -> Dat
     return own_day.join(before, [*keys, "day"]).select(*keys, "at", *map(added, totals), F.coalesce("previous", "last_before").alias("previous"))
 
 
-def _last_day(rows: DataFrame) -> DataFrame:
-    """For every time of each user, the number of strictly earlier rows at most 24 hours older."""
-    times = rows.groupBy("user_id", "at").agg(F.count(F.lit(1)).alias("n"))
-    own = F.floor(F.col("at") / DAY)
-    # A day's times also need those of the day before.
-    copies = times.withColumn("own_day", own).withColumn("day", F.explode(F.array(own, own + 1)))
-    window = Window.partitionBy("user_id", "day").orderBy("at").rangeBetween(-DAY, -1)
-    counted = copies.withColumn("prior_24h", F.coalesce(F.sum("n").over(window), F.lit(0)))
-    return counted.filter("day = own_day").select("user_id", "at", "prior_24h")
-
-
 def _first_uses(rows: DataFrame) -> DataFrame:
     """For each user and time, the values that the user had never used before it."""
     uses = F.array(*(F.struct(F.lit(column).alias("kind"), F.col(column).alias("value")) for column in FIRST_USES))
@@ -71,10 +61,11 @@ def transaction_features(normalized: DataFrame) -> DataFrame:
     by_user = _running(rows, ["user_id"], {"prior_transactions": one})
     by_currency = _running(rows, ["user_id", "money"], {"prior_amount": F.sum("amount"), "prior_amounts": one})
     by_currency = by_currency.drop("previous")
+    last_day = rolling_counts(rows, 1, DAY).select("user_id", "at", F.col("held").alias("prior_24h"))
 
     found = (
         rows.join(by_user, ["user_id", "at"])
-        .join(_last_day(rows), ["user_id", "at"])
+        .join(last_day, ["user_id", "at"])
         .join(by_currency, ["user_id", "money", "at"])
         .join(_first_uses(rows), ["user_id", "at"], "left")
     )

@@ -5,27 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-HOUR, DAY = 3_600_000_000, 86_400_000_000
+from fraudlake.operators.rolling import rolling_counts
+
+HOUR = 3_600_000_000
 
 
 def velocity_alerts(normalized: DataFrame, threshold: int = 2) -> DataFrame:
     """One row whenever a user's rolling hour starts to hold more than ``threshold`` rows.
 
     The hour ends at a transaction and includes all rows at that time. A user with
-    a large share of all rows is counted day by day, in parallel: each day also
-    gets the last hour of the day before.
+    a large share of all rows is counted day by day, in parallel.
     """
     at = F.unix_micros(F.col("transaction_timestamp").cast("timestamp"))
-    times = normalized.select("user_id", at.alias("at")).groupBy("user_id", "at").agg(F.count(F.lit(1)).alias("n"))
-    day = F.floor(F.col("at") / DAY)
-    days = times.withColumn("own_day", day).withColumn(
-        "day", F.explode(F.array_distinct(F.array(day, F.floor((F.col("at") + HOUR) / DAY)))))
+    counted = rolling_counts(normalized.select("user_id", at.alias("at")), 0, HOUR - 1).withColumnRenamed("held", "transactions")
+    counted = counted.withColumn("over", F.col("transactions") > threshold)
     by_day = Window.partitionBy("user_id", "day").orderBy("at")
-    counted = (
-        days.withColumn("transactions", F.sum("n").over(by_day.rangeBetween(1 - HOUR, 0)))
-        .filter("day = own_day")
-        .withColumn("over", F.col("transactions") > threshold)
-    )
     # The time before a day's first one lies on an earlier day.
     last = counted.groupBy("user_id", "day").agg(F.max_by("over", "at").alias("last_over"))
     before = last.select("user_id", "day", F.lag("last_over").over(

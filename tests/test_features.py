@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import time
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from fraudlake.operators.features import transaction_features
+from fraudlake.operators.rolling import DAY as DAY_MICROS
+from fraudlake.operators.rolling import rolling_counts
 
 SCHEMA = ("transaction_id string, user_id string, transaction_timestamp timestamp_ntz, amount decimal(15,2), "
           "currency string, country string, device_type string, merchant_name string, is_fraud boolean")
@@ -51,3 +55,12 @@ def test_later_rows_change_no_earlier_feature(spark):
     early = [row for row in rows if row[2] <= until]
     whole, part = (transaction_features(spark.createDataFrame(some, SCHEMA)).collect() for some in (rows, early))
     assert {row for row in whole if row.transaction_timestamp <= until} == set(part)
+
+
+def test_counts_of_a_span_do_not_slow_down_with_the_rows_it_holds(spark):
+    # Every row is within a day of all others: looking at each pair would take minutes.
+    rows = spark.range(300_000).select(F.lit("busy").alias("user_id"), (F.col("id") * 1000 + 5).alias("at"))
+    began = time.monotonic()
+    found = rolling_counts(rows, 1, DAY_MICROS).agg(F.count("held"), F.sum("held"), F.max("held")).first()
+    assert tuple(found) == (300_000, 299_999 * 150_000, 299_999)
+    assert time.monotonic() - began < 60
