@@ -28,6 +28,8 @@ DISCOUNT = 0.75
 FITTED_TEXTS = 10_000
 #: Parts of the labelled texts that are set aside in turn for the calibration.
 PARTS = 4
+#: Word pairs whose probabilities are worked out at once.
+BLOCK_PAIRS = 1 << 18
 #: Bytes of a label and its id.
 LABEL_BYTES = 12
 #: A word this much likelier (natural logarithm) in toxic texts, whatever stands before it, is a strong sign by what exceeds this.
@@ -131,16 +133,17 @@ def _collected(labelled: DataFrame) -> LabelledTexts:
 
 @dataclass(frozen=True)
 class PairCounts:
-    """Every occurrence of a word pair in the labelled texts, and in how many texts of the whole corpus each word occurs.
+    """How often each word pair occurs in each class and part of the labelled texts, and in how many texts of the whole corpus each word does.
 
     A pair is the places of both words in the sorted ``vocabulary``, in one
-    number. ``rows`` has each occurrence's place in the sorted ``pairs``.
+    number. ``rows`` has the place in the sorted ``pairs`` that each of the ``counts`` belongs to.
     """
 
     vocabulary: np.ndarray
     texts: np.ndarray
     pairs: np.ndarray
     rows: np.ndarray
+    counts: np.ndarray
     toxic: np.ndarray
     part: np.ndarray
 
@@ -149,7 +152,7 @@ class PairCounts:
         chosen = self.toxic == toxic
         if without is not None:
             chosen &= self.part != without
-        return np.bincount(self.rows[chosen], minlength=len(self.pairs))
+        return np.bincount(self.rows[chosen], self.counts[chosen], len(self.pairs)).astype(np.int32)
 
 
 def _pair_counts(docs: DataFrame, sample: LabelledTexts) -> PairCounts:
@@ -158,10 +161,20 @@ def _pair_counts(docs: DataFrame, sample: LabelledTexts) -> PairCounts:
     texts = np.zeros(len(vocabulary), np.int64)
     shared = docs.select("text").mapInArrow(_texts_with(vocabulary), "word int, texts long").groupBy("word").agg(F.sum("texts").alias("texts")).toArrow()
     texts[shared.column("word").to_numpy()] = shared.column("texts").to_numpy()
-    places = [np.searchsorted(vocabulary, words) for words in (_before(sample.words, sample.starts), sample.words)]
-    pairs, rows = np.unique(places[0] << 32 | places[1], return_inverse=True)
-    lengths = np.diff(sample.starts)
-    return PairCounts(vocabulary, texts, pairs, rows.astype(np.int32), *(np.repeat(values.astype(np.int8), lengths) for values in (sample.toxic, sample.part)))
+    # One number for both words, the class and the part, sorted in place: the sample is the largest thing in memory.
+    found = np.searchsorted(vocabulary, _before(sample.words, sample.starts))
+    found *= len(vocabulary)
+    found += np.searchsorted(vocabulary, sample.words)
+    found *= 2 * PARTS
+    found += np.repeat((sample.toxic * PARTS + sample.part).astype(np.int8), np.diff(sample.starts))
+    found.sort()
+    first = np.flatnonzero(np.diff(found, prepend=-1))
+    counts, found = np.diff(first, append=len(found)).astype(np.int32), found[first]
+    group = (found % (2 * PARTS)).astype(np.int8)
+    found //= 2 * PARTS
+    new = np.diff(found, prepend=-1) > 0
+    before, word = np.divmod(found[new], len(vocabulary))
+    return PairCounts(vocabulary, texts, before << 32 | word, np.cumsum(new, dtype=np.int32) - 1, counts, group // PARTS, group % PARTS)
 
 
 def _texts_with(vocabulary: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -194,7 +207,7 @@ def _language_models(found: PairCounts, without: int | None = None) -> LanguageM
     if not all(counts.any() for counts in classes):
         return LanguageModels(*(np.empty(0, kind) for kind in (np.uint64, np.float32, np.float32, np.uint64, np.float32)))
     met = classes[0] + classes[1] > 0
-    before, word = found.pairs[met] >> 32, found.pairs[met] & 0xFFFFFFFF
+    before, word = (found.pairs[met] >> 32).astype(np.int32), (found.pairs[met] & 0xFFFFFFFF).astype(np.int32)
     known = np.bincount(word, minlength=size) > 0
     texts = np.where(known, found.texts, 0)
     differences, after, pair_differences = np.zeros(size), np.zeros(size), np.zeros(len(word))
@@ -207,7 +220,10 @@ def _language_models(found: PairCounts, without: int | None = None) -> LanguageM
         discount, word_discount = _discount(counts), _discount(kinds)
         left = np.where(total > 0, discount * successors / np.maximum(total, 1), 1)
         alone = (np.maximum(kinds - word_discount, 0) + word_discount * np.count_nonzero(kinds) * texts / texts.sum()) / kinds.sum()
-        pair_differences += sign * np.log(np.maximum(counts - discount, 0) / np.maximum(total[before], 1) + left[before] * alone[word])
+        for start in range(0, len(word), BLOCK_PAIRS):
+            at = slice(start, start + BLOCK_PAIRS)
+            first, second = before[at], word[at]
+            pair_differences[at] += sign * np.log(np.maximum(counts[at] - discount, 0) / np.maximum(total[first], 1) + left[first] * alone[second])
         differences[known] += sign * np.log(alone[known])
         after += sign * np.log(left)
     keys = _pair(found.vocabulary[before], found.vocabulary[word])
@@ -286,10 +302,15 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     labelled = _words(texts.join(sent_if_small(_even_sample(marked, fitted_texts), F.lit(LABEL_BYTES)), "id"))
     part = F.pmod(F.xxhash64(F.lit("part"), "id"), F.lit(PARTS)).cast("int")
     sample = _collected(labelled.withColumn("part", part))
+    # What the collected rows took is of no more use to Arrow.
+    pa.default_memory_pool().release_unused()
     counts = _pair_counts(_words(texts), sample)
-    tested = [sample.of_part(n) for n in range(PARTS)]
-    signals = [np.column_stack(_text_signals(_language_models(counts, without=n), left_out.words, left_out.starts)) for n, left_out in enumerate(tested)]
-    weights = _calibrate(np.concatenate(signals), np.concatenate([left_out.toxic for left_out in tested]))
+    signals, toxic = [], []
+    for n in range(PARTS):
+        left_out = sample.of_part(n)
+        signals.append(np.column_stack(_text_signals(_language_models(counts, without=n), left_out.words, left_out.starts)))
+        toxic.append(left_out.toxic)
+    weights = _calibrate(np.concatenate(signals), np.concatenate(toxic))
     return ToxicityModel(_language_models(counts), weights)
 
 

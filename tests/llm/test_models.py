@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -18,7 +19,7 @@ from fraudlake.llm.main_text import main_texts, page_text
 from fraudlake.llm import topk
 from fraudlake.llm.topk import search_block, top_k
 from fraudlake.llm.shingles import word_hashes
-from fraudlake.llm.toxicity import _collected, _language_models, _pair_counts, fit_toxicity, toxicity
+from fraudlake.llm.toxicity import LabelledTexts, _collected, _language_models, _pair_counts, fit_toxicity, toxicity
 
 
 def test_page_text_is_the_article():
@@ -119,6 +120,19 @@ def test_language_models_equal_a_plain_version(spark):
             assert found == pytest.approx(plain_differences(kept, texts, text), abs=1e-4)
 
 
+def test_counting_word_pairs_takes_little_memory(spark):
+    draw, texts = np.random.default_rng(3), 1000
+    words = draw.integers(2, 300, 1_000_000).astype(np.uint64)
+    sample = LabelledTexts(words, np.arange(texts + 1) * 1000, np.arange(texts, dtype=np.int32) % 2, np.arange(texts, dtype=np.int32) % 4)
+    docs = spark.createDataFrame([("",)], "text string")
+    tracemalloc.start()
+    counts = _pair_counts(docs, sample)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert counts.of_class(0, None).sum() + counts.of_class(1, None).sum() == len(words)
+    assert peak < 50 * len(words)
+
+
 def test_toxicity_without_labels_or_texts(spark):
     docs = spark.createDataFrame([(1, None), (2, ""), (3, "some words")], "doc_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, toxic int")
