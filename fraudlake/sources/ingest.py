@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fraudlake.functions import timestamp_lit
+from fraudlake.operators.repeats import split_repeated
 from fraudlake.schemas import QUARANTINE_SCHEMA, RAW_SCHEMA, RAW_TEXT_LIMITS
 from fraudlake.sources.store import AppendOnlyTable
 
@@ -158,7 +159,12 @@ def load_documents(docs: DataFrame, raw: AppendOnlyTable, quarantine: AppendOnly
     offered = extract_since(docs, since)
     # Rows that fit and misfits are written in a pass each: nothing of the batch is kept in memory.
     fits, misfits = split_misfits(conform_raw(encode_raw(offered), run_ts))
-    appended = raw.append(new_rows(fits, raw.read(exclude_batch=batch_id)), batch_id)
+    in_range = key_range_filter(offered.select(F.col("doc_id").alias("source_id")), "source_id")
+    stored = raw.read(exclude_batch=batch_id).select("source_id").filter(F.lit(False) if in_range is None else in_range)
+    # Documents whose id occurs once in the batch and the table together are new; only the others are compared.
+    single, several = split_repeated(fits, F.col("source_id"), stored)
+    fresh = single.unionAll(several.dropDuplicates(["source_id"]).join(stored, "source_id", "left_anti"))
+    appended = raw.append(fresh, batch_id)
     stored_misfits = quarantine.append(misfits, batch_id) if quarantine is not None else misfits
     audit = load_audit(offered, stored_misfits.count(), appended.count()).collect()
     return LoadResult(appended, stored_misfits, docs.sparkSession.createDataFrame(audit, AUDIT_SCHEMA))
